@@ -76,3 +76,10 @@ def double_to_places(col: Column, places: int) -> Column:
     floating-point arithmetic, then rounded.
     """
     return F.round(col.cast("decimal(30,10)"), places).cast(f"decimal(12,{places})")
+
+
+def fraction(num: Column, den: Column, places: int) -> Column:
+    """round(num / den, places) half away from zero for integral ``num`` and ``den``, exactly."""
+    units = num.cast("decimal(38,0)") * F.lit(10**places)
+    q = _round_ratio(units, den.cast("decimal(38,0)"))
+    return (q.cast("decimal(38,0)") / F.lit(10**places)).cast(f"decimal(12,{places})")

@@ -52,3 +52,10 @@ def assert_matches(df, location: str, sql: str) -> int:
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ; only in spark: {extra}\n only in duckdb: {missing}")
     return sum(want.values())
+
+
+def at_day(sql: str, day: str) -> str:
+    """The reference SQL with its report date fixed to ``day`` instead of the last date in the data."""
+    marker = "max(createddate) AS report_d"
+    assert marker in sql
+    return sql.replace(marker, f"DATE '{day}' AS report_d")
