@@ -30,3 +30,26 @@ def test_matches_reference_sql(spark, request, which, func, sql):
     location = request.getfixturevalue(which)
     n = assert_matches(func(spark, location), location, sql)
     assert n > 0
+
+
+def test_ride_level_detail(spark, sf001, odd_dir):
+    from farewise.plans import extracts as E
+
+    for loc in (sf001, odd_dir):
+        assert assert_matches(E.ride_level_detail(spark, loc), loc, E.RIDE_LEVEL_DETAIL_SQL) > 0
+
+
+def test_audit_ride_gaps_has_no_scope_filter(spark, sf001):
+    from farewise.plans import extracts as E
+    from farewise.plans.context import FareData
+
+    data = FareData(spark, sf001)
+    # Ride ids listed twice, and an id that does not exist (made up for the test).
+    some = [r.rideid for r in data.tables.details.select("rideid").orderBy("rideid").limit(40).collect()]
+    ids = spark.createDataFrame([(i,) for i in some + some[:5] + ["ffffffffffffffffffffffff"]], "rideid string")
+    out = E.audit_ride_gaps(data, ids)
+    rows = out.collect()
+    assert len(rows) == len({r.rideid for r in rows})
+    assert {r.rideid for r in rows} <= set(some)
+    audit = E.ride_audit(data, ids)
+    assert audit.count() == len(rows)
