@@ -8,9 +8,10 @@ Join strategy, in Spark terms:
 * details, upfront and receipts are one row per ride and are joined on
   ``rideid``; all three shuffle once on that key, which is unique, so the join
   never skews.
-* quotes are matched on ``(rideid, lower(service))`` and reduced to one per
-  ride with a window partitioned by the same two keys, so the window reuses
-  the join's partitioning instead of shuffling again.
+* quotes are matched on ``rideid`` with the service compared as a join
+  filter, and reduced to one per ride with a window partitioned by
+  ``rideid``; the join, the window and the spine joins therefore share one
+  hash partitioning by ride id.
 """
 
 from __future__ import annotations
@@ -116,20 +117,27 @@ def matching_quotes(rides: DataFrame, quotes: DataFrame) -> DataFrame:
 
     ``rides`` needs ``rideid`` and ``request_service``.  Repeated quote rows
     each give a row; a ride with a NULL service matches nothing.
+
+    The join key is ``rideid`` alone and the service match is a join filter
+    (not a second key), so the join's output stays hash-partitioned by ride
+    id: the latest-quote window and the later joins to the ride spine reuse
+    that partitioning instead of shuffling again.  Ride ids are unique on the
+    ride side, so a one-key join cannot skew.
     """
-    keys = rides.select("rideid", F.lower(F.col("request_service")).alias("svc_key"))
-    return keys.join(quotes_prefixed(quotes), ["rideid", "svc_key"])
+    keys = rides.select(F.col("rideid").alias("_rid"), F.lower(F.col("request_service")).alias("_svc"))
+    q = quotes_prefixed(quotes)
+    same_service = F.coalesce(q["svc_key"] == keys["_svc"], F.lit(False))
+    return keys.join(q, (keys["_rid"] == q["rideid"]) & same_service).drop("_rid", "_svc")
 
 
 def latest_quote(rides: DataFrame, quotes: DataFrame) -> DataFrame:
     """The quote each ride was charged against: latest time (NULL counts earliest), ties to the smallest id.
 
-    The window is partitioned by ``(rideid, svc_key)``, the join's own keys;
-    a ride has one requested service, so this is one group per ride and
-    needs no further shuffle.  Exact repeated quote rows are identical, so
-    which copy survives does not matter.
+    Exact repeated quote rows are identical, so which copy survives does not
+    matter.  ``row_number() = 1`` is planned as a per-partition group limit
+    before the final window.
     """
-    w = Window.partitionBy("rideid", "svc_key").orderBy(
+    w = Window.partitionBy("rideid").orderBy(
         F.col("pc_actualdatetime").desc_nulls_last(), F.col("pc_uniqueid").asc_nulls_last()
     )
     return (
@@ -149,9 +157,9 @@ def rides_with_quote(
 ) -> DataFrame:
     """The spine joined to its quote: the latest one (``dedupe``) or every matching one.
 
-    Quotes are chosen from a narrow projection of the in-scope rides, so only
-    ride keys and quote columns take part in the quote shuffle; the chosen
-    quote then joins the wide spine on ``rideid``.
+    The quote is chosen from a narrow projection of the in-scope rides, so the
+    window sorts only ride keys and quote columns; the chosen quote is already
+    partitioned by ride id and joins the spine without another shuffle.
     """
     spine = ride_spine(tables, start, end, cfg)
     keys = market_rides(tables, start, end, cfg)

@@ -25,6 +25,10 @@ def as_date(value: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(value)
 
 
+# Date span of each location, per Spark application.
+_SPANS: dict[tuple[str, str], tuple] = {}
+
+
 class FareData:
     """The ride tables of one location plus the frames every report derives from them."""
 
@@ -37,9 +41,12 @@ class FareData:
 
     @cached_property
     def span(self) -> tuple[dt.date | None, dt.date | None]:
-        """First and last business date of ride_details (one small aggregate)."""
-        row = self.tables.details.agg(F.min("createddate"), F.max("createddate")).first()
-        return row[0], row[1]
+        """First and last business date of ride_details (one small aggregate, once per application)."""
+        key = (self.spark.sparkContext.applicationId, self.location)
+        if key not in _SPANS:
+            row = self.tables.details.agg(F.min("createddate"), F.max("createddate")).first()
+            _SPANS[key] = (row[0], row[1])
+        return _SPANS[key]
 
     def window(self, start=None, end=None) -> tuple[dt.date, dt.date]:
         """A date range; a missing bound defaults to the first or last date in the data."""
@@ -66,10 +73,19 @@ class FareData:
         return self._cache[key]
 
     def persist_scored(self, start, end) -> DataFrame:
-        """Scored rides kept (memory, spilling to disk) for the reports of one run."""
+        """The scored-ride columns kept (memory, spilling to disk) for the reports of one run.
+
+        Only the score columns are kept, not the wide input columns, so the
+        cache stays a fraction of the joined rows.  A lost cached block is
+        recomputed from its lineage.
+        """
         key = ("persisted", start, end)
         if key not in self._cache:
-            self._cache[key] = self.scored(start, end).persist(StorageLevel.MEMORY_AND_DISK)
+            cols = [
+                "rideid", "createddate", "country", "area_code", "upfrontscenario", "pricecheck_shown",
+                "normalized_receipt", "fare_diff", "non_issue", "residual", "issue_type",
+            ]
+            self._cache[key] = self.scored(start, end).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
         return self._cache[key]
 
     def flagged(self, start, end, base: DataFrame | None = None) -> DataFrame:

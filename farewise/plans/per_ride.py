@@ -40,7 +40,7 @@ def scored_rides(spark: SparkSession, location: str, start=None, end=None) -> Da
     """
     data = FareData(spark, location)
     start, end = data.window(start, end)
-    return data.persist_scored(start, end).select(*SCORED_COLUMNS)
+    return data.persist_scored(start, end)
 
 
 def latest_quote(spark: SparkSession, location: str) -> DataFrame:

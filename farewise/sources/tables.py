@@ -20,24 +20,40 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table with its declared schema.
+# Paths whose schema was already checked, per Spark application.
+_CHECKED: set[tuple[str, str]] = set()
+
+
+def check_table(spark: SparkSession, path: str, name: str) -> None:
+    """Fail unless ``path`` holds a table with every declared column of ``name``.
 
-    The file's own schema is checked first (a footer read, no data scan), so a
-    missing table or a missing declared column raises instead of silently
-    turning into an empty result or a column of NULLs.
+    Only the file schema is read (a footer read, no data scan).  A path is
+    checked once per Spark application.
     """
+    key = (spark.sparkContext.applicationId, path)
+    if key in _CHECKED:
+        return
     schema = TABLE_SCHEMAS[name]
-    path = table_path(location, name)
     try:
         found = spark.read.parquet(path).schema
-    except Exception as exc:  # AnalysisException: path does not exist
+    except Exception as exc:
         raise MissingInputError(f"table {name!r} not found at {path}") from exc
     present = {f.name.lower() for f in found.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingInputError(f"table {name!r} lacks declared columns {missing}")
-    return spark.read.schema(schema).parquet(path)
+    _CHECKED.add(key)
+
+
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read one table with its declared schema, after checking that every declared column exists.
+
+    A missing table or column raises instead of silently turning into an
+    empty result or a column of NULLs.
+    """
+    path = table_path(location, name)
+    check_table(spark, path, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
