@@ -42,12 +42,35 @@ def output_path(spark: SparkSession, location: str, table: str) -> str:
     return f"{base.rstrip('/')}/farewise/{tag}/{table}"
 
 
-def write_date_partitions(df: DataFrame, path: str, column: str = "report_date") -> None:
-    """Replace the date partitions present in ``df`` and keep all others (dynamic overwrite)."""
+def write_date_partitions(df: DataFrame, path: str, column: str = "report_date", spread_by: str | None = None) -> None:
+    """Replace the date partitions present in ``df`` and keep all others (dynamic overwrite).
+
+    Report tables are small, so each date goes to one task and one file.  A
+    large table passes ``spread_by`` (a high-cardinality column): rows are
+    range-partitioned on ``(date, spread_by)`` so every task writes an even
+    slice and a busy date is spread over many tasks and files.
+    """
+    if spread_by is None:
+        arranged = df.repartition(column)
+    else:
+        arranged = df.repartitionByRange(column, spread_by)
     (
-        df.repartition(column)
-        .write.mode("overwrite")
+        arranged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used before a job overwrites a table it has just read: the result no longer
+    depends on the files being replaced, and a lost executor recomputes from
+    the checkpoint rather than from the old table.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
