@@ -46,7 +46,7 @@ def lookback_rides(
     )
 
 
-def _hour_bucket(created: Column) -> Column:
+def hour_bucket(created: Column) -> Column:
     return F.coalesce(F.unix_date(F.to_date(created)).cast("bigint") * 24 + F.hour(created), F.lit(_NO_TIME_BUCKET))
 
 
@@ -65,7 +65,7 @@ def previous_ride(rides: DataFrame) -> DataFrame:
         F.col("created").alias("prev_created"),
         F.col("createddate").alias("prev_createddate"),
     )
-    known = rides.filter(F.col("passengerid").isNotNull()).withColumn("_bucket", _hour_bucket(F.col("created")))
+    known = rides.filter(F.col("passengerid").isNotNull()).withColumn("_bucket", hour_bucket(F.col("created")))
     w_in = Window.partitionBy("passengerid", "_bucket").orderBy(
         F.col("created").asc_nulls_first(), F.col("rideid").asc()
     )

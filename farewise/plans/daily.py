@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewise.config import DEFAULT_CONFIG, FareConfig
 from farewise.functions.money import exact_mean, money_sum, rate
 from farewise.functions.text import city_bucket, is_false_text
 from farewise.operators import flags
@@ -43,18 +44,23 @@ def flagged_daily_rides(data: FareData, start: dt.date, end: dt.date) -> DataFra
     """
     lo = start - dt.timedelta(days=data.cfg.alert_lookback_days)
     df = data.with_recovery(data.scored(start, end), lo, end)
-    df = flags.with_multiplier_flags(flags.with_surcharge_flags(df), data.cfg)
     df = data.with_pickup(df, start, end)
-    cum = shock("fare_diff", cfg=data.cfg) & ~F.col("spillover_recovery")
+    return with_daily_flags(df, data.cfg)
+
+
+def with_daily_flags(df: DataFrame, cfg: FareConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The eight daily flags and the city bucket, on scored rides carrying recovery and pickup checks."""
+    df = flags.with_multiplier_flags(flags.with_surcharge_flags(df), cfg)
+    cum = shock("fare_diff", cfg=cfg) & ~F.col("spillover_recovery")
     return df.withColumns(
         {
             "cumulative_shock": cum,
-            "increase_pricing": cum & F.coalesce(F.col("residual") > F.lit(data.cfg.shock_threshold), F.lit(False)),
-            "rounding": (F.abs("fare_diff") > 0) & (F.abs("fare_diff") <= F.lit(data.cfg.shock_threshold)),
+            "increase_pricing": cum & F.coalesce(F.col("residual") > F.lit(cfg.shock_threshold), F.lit(False)),
+            "rounding": (F.abs("fare_diff") > 0) & (F.abs("fare_diff") <= F.lit(cfg.shock_threshold)),
             "surcharge_mismatch": F.col("details_side"),
             "surge_mismatch": F.col("surge_rounded"),
             "pd_mismatch": F.col("pd_rounded"),
-            "city_bucket": city_bucket("country", "area_code", data.cfg),
+            "city_bucket": city_bucket("country", "area_code", cfg),
         }
     )
 

@@ -1,5 +1,12 @@
 """Sources: declared-schema scans of the ride tables and the receipt CSV export."""
 
-from farewise.sources.tables import MissingInputError, RideTables, load_tables, read_table, table_inventory
+from farewise.sources.tables import (
+    MissingInputError,
+    RideTables,
+    load_tables,
+    read_table,
+    read_table_stream,
+    table_inventory,
+)
 
-__all__ = ["MissingInputError", "RideTables", "load_tables", "read_table", "table_inventory"]
+__all__ = ["MissingInputError", "RideTables", "load_tables", "read_table", "read_table_stream", "table_inventory"]

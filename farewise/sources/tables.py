@@ -106,3 +106,15 @@ def table_inventory(spark: SparkSession, location: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files of table ``name`` as a stream, with its declared schema.
+
+    New files dropped into the folder are picked up as they arrive, in any
+    order.  ``max_files_per_trigger`` bounds the size of each micro-batch.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
