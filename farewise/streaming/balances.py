@@ -114,7 +114,7 @@ def passenger_balance_stream(
     date lies in ``[start, end]``; boarding does not matter.
     """
     stream = read_table_stream(data.spark, rides_path, "ride_details", max_files_per_trigger)
-    scoped = in_window(stream, start, end).join(F.broadcast(market_areas(data.tables.areas, data.cfg)), "area_code")
+    scoped = in_window(stream, start, end).join(market_areas(data.tables.areas, data.cfg), "area_code")
     return (
         bucket_links(scoped)
         .writeStream.outputMode("update")

@@ -6,8 +6,9 @@ is already there when the receipt lands, so it is computed once per start of
 the stream and written to the shared folder as the *ride context*.  Each
 micro-batch then only joins its receipts to that table:
 
-* the micro-batch is bounded by ``maxFilesPerTrigger``, so it is the side that
-  is broadcast, and the context table is scanned in place without a shuffle;
+* when the micro-batch is bounded by ``maxFilesPerTrigger`` it is the side
+  that is broadcast, and the context table is scanned in place without a
+  shuffle; without that bound Spark's own size check picks the join;
 * the flags are the batch ones (``plans.daily.with_daily_flags``);
 * counts per ``(createddate, country)`` live in streaming aggregation state,
   one row per day and market, and each batch emits the days it changed, rates
@@ -44,9 +45,15 @@ def ride_context(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
     return offers.with_pickup_check(ctx, data.first_offers(start, end), cfg)
 
 
-def flagged_receipts(context: DataFrame, receipts: DataFrame, data: FareData) -> DataFrame:
-    """Rides of the arriving receipts with the eight daily flags."""
-    arrived = F.broadcast(rides.receipts_renamed(receipts))
+def flagged_receipts(context: DataFrame, receipts: DataFrame, data: FareData, bounded_batch: bool = False) -> DataFrame:
+    """Rides of the arriving receipts with the eight daily flags.
+
+    ``bounded_batch`` says that each micro-batch of receipts has a size limit,
+    which makes it safe to broadcast.
+    """
+    arrived = rides.receipts_renamed(receipts)
+    if bounded_batch:
+        arrived = F.broadcast(arrived)
     df = scoring.with_score(context.join(arrived, "rideid"), data.cfg)
     df = df.withColumn("spillover_recovery", is_recovery(F.col("prev_outs"), F.col("cancellationfine"), data.cfg))
     return with_daily_flags(df, data.cfg)
@@ -70,7 +77,8 @@ def daily_kpi_stream(
     ride_context(data, start, end).write.mode("overwrite").parquet(context_path)
     context = data.spark.read.parquet(context_path)
     receipts = read_table_stream(data.spark, receipts_path, "ride_receipts", max_files_per_trigger)
-    series = with_rates(flagged_receipts(context, receipts, data).groupBy("createddate", "country").agg(*flag_aggs()))
+    flagged = flagged_receipts(context, receipts, data, bounded_batch=max_files_per_trigger is not None)
+    series = with_rates(flagged.groupBy("createddate", "country").agg(*flag_aggs()))
     return (
         series.select("createddate", "country", *series_columns())
         .writeStream.outputMode("update")
