@@ -55,9 +55,13 @@ def previous_ride(rides: DataFrame) -> DataFrame:
 
     ``rides`` needs ``rideid``, ``passengerid``, ``created``, ``createddate`` and
     ``outstandingbalance``.  Returns ``rideid``, ``passengerid``,
-    ``prev_rideid``, ``prev_outstandingbalance``, ``prev_created`` and
-    ``prev_createddate`` (all NULL without a previous ride).  A NULL creation
-    time sorts first; a NULL passenger has no previous ride.
+    ``createddate`` (the ride's own), ``prev_rideid``,
+    ``prev_outstandingbalance``, ``prev_created`` and ``prev_createddate`` (all
+    NULL without a previous ride).  A NULL creation time sorts first; a NULL
+    passenger has no previous ride.
+
+    The in-bucket lag and the bucket's last ride come from one window over one
+    shuffle of the rides; only the per-passenger-hour rows are shuffled again.
     """
     info = F.struct(
         F.col("rideid").alias("prev_rideid"),
@@ -69,11 +73,11 @@ def previous_ride(rides: DataFrame) -> DataFrame:
     w_in = Window.partitionBy("passengerid", "_bucket").orderBy(
         F.col("created").asc_nulls_first(), F.col("rideid").asc()
     )
-    known = known.withColumns({"_info": info, "_prev_in": F.lag(info).over(w_in)})
-
-    bucket_last = known.groupBy("passengerid", "_bucket").agg(
-        F.max_by("_info", F.struct(F.col("created"), F.col("rideid"))).alias("_last")
+    known = known.withColumns(
+        {"_info": info, "_prev_in": F.lag(info).over(w_in), "_last_in": F.lead(F.lit(1)).over(w_in).isNull()}
     )
+
+    bucket_last = known.filter(F.col("_last_in")).select("passengerid", "_bucket", F.col("_info").alias("_last"))
     w_b = Window.partitionBy("passengerid").orderBy(F.col("_bucket").asc())
     carried = bucket_last.select(
         "passengerid", "_bucket", F.lag("_last").over(w_b).alias("_prev_bucket")
@@ -83,10 +87,11 @@ def previous_ride(rides: DataFrame) -> DataFrame:
         "_prev", F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
     )
     fields = ["prev_rideid", "prev_outstandingbalance", "prev_created", "prev_createddate"]
-    linked = out.select("rideid", "passengerid", *[F.col(f"_prev.{f}").alias(f) for f in fields])
+    linked = out.select("rideid", "passengerid", "createddate", *[F.col(f"_prev.{f}").alias(f) for f in fields])
     anonymous = rides.filter(F.col("passengerid").isNull()).select(
         "rideid",
         "passengerid",
+        "createddate",
         F.lit(None).cast("string").alias("prev_rideid"),
         F.lit(None).cast("decimal(12,2)").alias("prev_outstandingbalance"),
         F.lit(None).cast("timestamp_ntz").alias("prev_created"),

@@ -106,12 +106,21 @@ class FareData:
         """Flagged rides with the pickup check: everything the cause ladders read."""
         return self.with_pickup(self.flagged(start, end), start, end)
 
-    def history(self, lo, hi) -> DataFrame:
-        """Previous ride of every market ride with a business date in ``[lo, hi]``."""
-        return spillover.previous_ride(spillover.lookback_rides(self.tables, lo, hi, self.cfg))
+    def history(self, lo, hi, rides_from=None) -> DataFrame:
+        """Previous ride of every market ride with a business date in ``[lo, hi]``.
 
-    def with_recovery(self, df: DataFrame, lo, hi, window_days: int | None = None) -> DataFrame:
-        return spillover.with_recovery(df, self.history(lo, hi), self.cfg, window_days)
+        The search for a previous ride covers all of ``[lo, hi]``; with
+        ``rides_from`` only the rides dated from then on are returned, so a
+        report on a few days does not carry the whole lookback into its join.
+        """
+        prev = spillover.previous_ride(spillover.lookback_rides(self.tables, lo, hi, self.cfg))
+        if rides_from is not None:
+            prev = prev.filter(F.col("createddate") >= F.lit(as_date(rides_from)))
+        return prev
+
+    def with_recovery(self, df: DataFrame, lo, hi, window_days: int | None = None, rides_from=None) -> DataFrame:
+        """Attach the previous balance and recovery flag to ``df``, whose rides are dated ``rides_from`` or later."""
+        return spillover.with_recovery(df, self.history(lo, hi, rides_from), self.cfg, window_days)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------

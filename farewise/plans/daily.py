@@ -43,7 +43,7 @@ def flagged_daily_rides(data: FareData, start: dt.date, end: dt.date) -> DataFra
     are taken over the same ``[start, end]``.
     """
     lo = start - dt.timedelta(days=data.cfg.alert_lookback_days)
-    df = data.with_recovery(data.scored(start, end), lo, end)
+    df = data.with_recovery(data.scored(start, end), lo, end, rides_from=start)
     df = data.with_pickup(df, start, end)
     return with_daily_flags(df, data.cfg)
 

@@ -33,7 +33,7 @@ HEADLINE_COLUMNS = [
 def day_with_recovery(data: FareData, day: dt.date) -> DataFrame:
     """Scored rides of one day with the recovery flag, previous rides searched over the alert lookback."""
     lo = day - dt.timedelta(days=data.cfg.alert_lookback_days)
-    return data.with_recovery(data.scored(day, day), lo, day)
+    return data.with_recovery(data.scored(day, day), lo, day, rides_from=day)
 
 
 def headline(rides: DataFrame, data: FareData) -> DataFrame:
@@ -68,7 +68,9 @@ def headline_range(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
     own date, which is the per-date lookback of the daily headline.
     """
     days = data.cfg.alert_lookback_days
-    rides = data.with_recovery(data.scored(start, end), start - dt.timedelta(days=days), end, window_days=days)
+    rides = data.with_recovery(
+        data.scored(start, end), start - dt.timedelta(days=days), end, window_days=days, rides_from=start
+    )
     return headline(rides, data)
 
 
@@ -131,7 +133,7 @@ def recovery_lag_profile(spark: SparkSession, location: str, start=None, end=Non
     data = FareData(spark, location)
     start, end = data.window(start, end)
     lo = start - dt.timedelta(days=data.cfg.alert_lookback_days)
-    rec = data.with_recovery(data.scored(start, end), lo, end).filter(F.col("spillover_recovery"))
+    rec = data.with_recovery(data.scored(start, end), lo, end, rides_from=start).filter(F.col("spillover_recovery"))
     lag_us = F.timestamp_diff("MICROSECOND", F.col("prev_created"), F.col("created"))
     hour = 3600 * 10**6
     rec = rec.withColumn("_lag", lag_us)

@@ -40,7 +40,7 @@ def ride_context(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
     upfront = t.upfront.filter(F.col("originalestimatefare").isNotNull())
     ctx = keys.join(upfront, "rideid").join(rides.latest_quote(keys, t.quotes), "rideid")
     lo = start - dt.timedelta(days=cfg.alert_lookback_days)
-    prev = data.history(lo, end).select("rideid", "prev_outstandingbalance")
+    prev = data.history(lo, end, rides_from=start).select("rideid", "prev_outstandingbalance")
     ctx = ctx.join(prev, "rideid", "left").withColumn("prev_outs", zero("prev_outstandingbalance"))
     return offers.with_pickup_check(ctx, data.first_offers(start, end), cfg)
 
