@@ -96,6 +96,42 @@ def latest_runs(spark: SparkSession, location: str, start=None, end=None, n: int
     return history.join(latest, "report_date", "left_semi").select(*HEADLINE_COLUMNS)
 
 
+def spillover_baseline(spark: SparkSession, location: str, day=None, days: int = 30) -> DataFrame:
+    """Per market over the ``days`` days up to D: how many gross shocks are recoveries counted twice, and the net rate.
+
+    Each ride's previous ride counts only within the alert lookback before its
+    own date, exactly as the daily headline sees it, so the counts equal the
+    sum of the daily headlines over the window.  One pass, like the backfill.
+    """
+    data = FareData(spark, location)
+    end = data.report_date(day)
+    start = end - dt.timedelta(days=days - 1)
+    lookback = data.cfg.alert_lookback_days
+    rides = data.with_recovery(
+        data.scored(start, end), start - dt.timedelta(days=lookback), end, window_days=lookback, rides_from=start
+    )
+    is_shock = shock("fare_diff", cfg=data.cfg)
+    twice = is_shock & F.col("spillover_recovery")
+    out = rides.groupBy("country").agg(
+        F.count(F.lit(1)).alias("completed_rides"),
+        F.count_if(is_shock).alias("shocks_gross"),
+        F.count_if(twice).alias("shocks_counted_twice"),
+    )
+    out = out.withColumn("shocks_net", F.col("shocks_gross") - F.col("shocks_counted_twice"))
+    return out.select(
+        F.lit(start).alias("window_start"),
+        F.lit(end).alias("window_end"),
+        "country",
+        "completed_rides",
+        "shocks_gross",
+        "shocks_counted_twice",
+        rate(F.col("shocks_counted_twice"), F.col("shocks_gross"), 2).alias("pct_counted_twice"),
+        "shocks_net",
+        rate(F.col("shocks_gross"), F.col("completed_rides"), 2).alias("pct_shock_gross"),
+        rate(F.col("shocks_net"), F.col("completed_rides"), 2).alias("pct_shock_net"),
+    )
+
+
 def net_shocks_caused(data: FareData, day: dt.date) -> DataFrame:
     """Net shocks of one day with the alert's cause."""
     rides = day_with_recovery(data, day)
@@ -257,3 +293,22 @@ SELECT country, count(*)::BIGINT AS recoveries,
   CAST(CAST((2 * max(lag) * 100 + 3600000000) // 7200000000 AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2)) AS max_lag_hours
 FROM lags GROUP BY country"""
 
+
+SPILLOVER_BASELINE_SQL = f"""WITH {_sql_recovered("d.createddate BETWEEN p.report_d - 29 AND p.report_d", "p.report_d - 59", "p.report_d")},
+windowed AS (
+  SELECT * REPLACE (
+    CASE WHEN prev_createddate BETWEEN createddate - 30 AND createddate THEN recovery ELSE false END AS recovery)
+  FROM recovered
+),
+counts AS (
+  SELECT country, count(*)::BIGINT AS completed_rides,
+    count(*) FILTER (WHERE fare_diff > 0.01)::BIGINT AS shocks_gross,
+    count(*) FILTER (WHERE fare_diff > 0.01 AND recovery)::BIGINT AS shocks_counted_twice
+  FROM windowed GROUP BY country
+)
+SELECT p.report_d - 29 AS window_start, p.report_d AS window_end, country, completed_rides, shocks_gross,
+  shocks_counted_twice, {sql_rate("shocks_counted_twice", "shocks_gross", 2)} AS pct_counted_twice,
+  shocks_gross - shocks_counted_twice AS shocks_net,
+  {sql_rate("shocks_gross", "completed_rides", 2)} AS pct_shock_gross,
+  {sql_rate("shocks_gross - shocks_counted_twice", "completed_rides", 2)} AS pct_shock_net
+FROM counts CROSS JOIN params p"""

@@ -19,6 +19,7 @@ CASES = [
     (S.net_cause_mix, S.NET_CAUSE_MIX_SQL),
     (S.spillover_monitor, S.SPILLOVER_MONITOR_SQL),
     (S.recovery_lag_profile, S.RECOVERY_LAG_PROFILE_SQL),
+    (S.spillover_baseline, S.SPILLOVER_BASELINE_SQL),
 ]
 
 
@@ -29,7 +30,7 @@ def test_matches_reference_sql(spark, request, which, func, sql):
     assert_matches(func(spark, location), location, sql)
 
 
-DAY_CASES = [c for c in CASES if c[0] is not S.recovery_lag_profile]
+DAY_CASES = [c for c in CASES if c[0] not in (S.recovery_lag_profile, S.spillover_baseline)]
 
 
 @pytest.mark.parametrize("func,sql", DAY_CASES, ids=[c[0].__name__ for c in DAY_CASES])
@@ -113,3 +114,16 @@ def test_previous_ride_matches_plain_lag_on_hot_passenger(spark):
 def test_recovery_rule(spark, prev, fine, expected):
     df = spark.createDataFrame([(prev and D(prev), fine and D(fine))], "p decimal(12,2), f decimal(12,2)")
     assert df.select(spillover.is_recovery(F.col("p"), F.col("f")).alias("x")).first().x is expected
+
+
+def test_spillover_baseline_is_the_sum_of_daily_headlines(spark, sf001):
+    base = S.spillover_baseline(spark, sf001, "2026-06-30", days=5)
+    out = tempfile.mkdtemp(prefix="backfill-")
+    daily = S.backfill_headline(spark, sf001, start="2026-06-26", end="2026-06-30", output=out)
+    sums = daily.groupBy("country").agg(
+        F.sum("completed_rides").alias("c"), F.sum("shocks_gross").alias("g"),
+        F.sum("spillover_excluded").alias("x"), F.sum("shocks_net").alias("n"),
+    )
+    want = {r.country: (r.c, r.g, r.x, r.n) for r in sums.collect()}
+    got = {r.country: (r.completed_rides, r.shocks_gross, r.shocks_counted_twice, r.shocks_net) for r in base.collect()}
+    assert got == want and all(v[2] > 0 for v in got.values())
