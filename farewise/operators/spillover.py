@@ -9,15 +9,18 @@ A single account can hold a large share of all rides, so a plain
 ``lag().over(partitionBy("passengerid"))`` would put all of that account's
 history into one task.  The lag is therefore split in two levels:
 
-1. rides are grouped by passenger *and hour bucket* of ``created``; within a
-   bucket the previous ride is an ordinary lag;
+1. rides are grouped by passenger *and minute* of ``created``; within a
+   bucket the previous ride is an ordinary lag, so a task holds at most one
+   account's rides of one minute;
 2. for the first ride of a bucket, the previous ride is the last ride of the
    passenger's previous non-empty bucket.  The per-bucket "last ride" table
-   has at most one row per passenger-hour of the lookback (about 1,400 for 59
-   days), so its per-passenger window stays small whatever the skew.
+   has at most one row per passenger-minute of the lookback (about 85,000 for
+   59 days), so its per-passenger window is bounded by time, not by the
+   number of rides the account has.
 
-The bucket is a pure function of ``created`` and never decreases with it, so
-the two levels give exactly the global order.
+The bucket is computed from the wall-clock fields of ``created`` (no time
+zone is applied), so it never decreases as ``created`` grows, and the two
+levels give exactly the global order.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from farewise.functions.money import dec, zero
 from farewise.operators.rides import in_window, market_areas
 from farewise.sources.tables import RideTables
 
-# Bucket of rides without a creation time; they sort before every real hour.
+# Bucket of rides without a creation time; they sort before every real minute.
 _NO_TIME_BUCKET = -(2**62)
 
 
@@ -46,8 +49,10 @@ def lookback_rides(
     )
 
 
-def hour_bucket(created: Column) -> Column:
-    return F.coalesce(F.unix_date(F.to_date(created)).cast("bigint") * 24 + F.hour(created), F.lit(_NO_TIME_BUCKET))
+def minute_bucket(created: Column) -> Column:
+    """Minutes since 1970-01-01 of the wall-clock time ``created``; rides without a time share the lowest bucket."""
+    minutes = F.unix_date(F.to_date(created)).cast("bigint") * 1440 + F.hour(created) * 60 + F.minute(created)
+    return F.coalesce(minutes, F.lit(_NO_TIME_BUCKET))
 
 
 def previous_ride(rides: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def previous_ride(rides: DataFrame) -> DataFrame:
     passenger has no previous ride.
 
     The in-bucket lag and the bucket's last ride come from one window over one
-    shuffle of the rides; only the per-passenger-hour rows are shuffled again.
+    shuffle of the rides; only the per-passenger-minute rows are shuffled again.
     """
     info = F.struct(
         F.col("rideid").alias("prev_rideid"),
@@ -69,7 +74,7 @@ def previous_ride(rides: DataFrame) -> DataFrame:
         F.col("created").alias("prev_created"),
         F.col("createddate").alias("prev_createddate"),
     )
-    known = rides.filter(F.col("passengerid").isNotNull()).withColumn("_bucket", hour_bucket(F.col("created")))
+    known = rides.filter(F.col("passengerid").isNotNull()).withColumn("_bucket", minute_bucket(F.col("created")))
     w_in = Window.partitionBy("passengerid", "_bucket").orderBy(
         F.col("created").asc_nulls_first(), F.col("rideid").asc()
     )

@@ -1,18 +1,18 @@
 """Each ride's previous ride and unpaid balance, kept current as rides stream in.
 
 The batch form (``operators.spillover.previous_ride``) splits a passenger's
-history into hour buckets of ``created`` so that a heavy account is not one
+history into minute buckets of ``created`` so that a heavy account is not one
 task.  The stream keeps the same split:
 
-1. State is keyed by ``(passengerid, hour bucket)`` and holds the rides of that
+1. State is keyed by ``(passengerid, minute bucket)`` and holds the rides of that
    bucket, sorted by ``created`` then ``rideid`` (``applyInPandasWithState``).
    When rides arrive for a bucket, in any order, every ride of the bucket is
    emitted with its predecessor inside the bucket and a flag for the bucket's
-   last ride.  A bucket holds one passenger's rides of one hour, so the state
-   of a key stays small however many rides the account has.
+   last ride.  A bucket holds one passenger's rides of one minute, so the
+   state of a key stays small however many rides the account has.
 2. Reading the table links buckets: the first ride of a bucket takes the last
    ride of the passenger's previous non-empty bucket.  That window runs over
-   one row per passenger-hour, never over all of an account's rides.
+   one row per passenger-minute, never over all of an account's rides.
 
 Rows go to an idempotent changelog; the latest row per ride is current.  A
 NULL passenger has no previous ride and keeps no state.
@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farewise.functions.money import zero
 from farewise.operators.rides import in_window, market_areas
-from farewise.operators.spillover import hour_bucket
+from farewise.operators.spillover import minute_bucket
 from farewise.plans.context import FareData
 from farewise.sources.tables import read_table_stream
 from farewise.streaming.changelog import changelog_sink, current_rows
@@ -92,7 +92,7 @@ def _link_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 def bucket_links(rides: DataFrame) -> DataFrame:
     """Streaming in-bucket links of market rides (``rideid, passengerid, created, outstandingbalance``)."""
     keyed = rides.select(
-        "rideid", "passengerid", "created", "outstandingbalance", hour_bucket(F.col("created")).alias("bucket")
+        "rideid", "passengerid", "created", "outstandingbalance", minute_bucket(F.col("created")).alias("bucket")
     )
     return keyed.groupBy("passengerid", "bucket").applyInPandasWithState(
         _link_bucket, LINK_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
