@@ -8,6 +8,7 @@ several reports of one run read them.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -25,6 +26,45 @@ def as_date(value: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(value)
 
 
+@dataclass(frozen=True)
+class ReportCalendar:
+    """The dates a daily run works with, all derived from the run date ``T``.
+
+    ``report_date`` is ``D = T - 1``; ``day_before``, ``week_before`` and
+    ``four_weeks_before`` are the day, week and 28-day comparison dates; the
+    7-day and 28-day baselines end the day before ``D``; ``digest_start``
+    opens the 29-day digest window; the lookbacks are where the search for a
+    passenger's previous ride starts for the alert and for the summary.
+    """
+
+    run_date: dt.date
+    report_date: dt.date
+    day_before: dt.date
+    week_before: dt.date
+    four_weeks_before: dt.date
+    baseline7_start: dt.date
+    baseline28_start: dt.date
+    baseline_end: dt.date
+    digest_start: dt.date
+    alert_lookback_start: dt.date
+    summary_lookback_start: dt.date
+
+
+def report_calendar(run_date, cfg: FareConfig = DEFAULT_CONFIG) -> ReportCalendar:
+    """Every date of a daily run for run date ``T``; no clock is read."""
+    t = as_date(run_date)
+    d = t - dt.timedelta(days=1)
+
+    def back(n: int) -> dt.date:
+        return d - dt.timedelta(days=n)
+
+    return ReportCalendar(
+        run_date=t, report_date=d, day_before=back(1), week_before=back(7), four_weeks_before=back(28),
+        baseline7_start=back(7), baseline28_start=back(28), baseline_end=back(1), digest_start=back(28),
+        alert_lookback_start=back(cfg.alert_lookback_days), summary_lookback_start=back(cfg.summary_lookback_days),
+    )
+
+
 # Date span of each location, per Spark application.
 _SPANS: dict[tuple[str, str], tuple] = {}
 

@@ -176,7 +176,11 @@ def digest(data: FareData, day: dt.date) -> DataFrame:
 def daily_digest(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Daily digest of the 29 days up to report date D, with gap sums, means and flag counts."""
     data = FareData(spark, location)
-    return digest(data, data.report_date(day))
+    # Published order: newest day first, then area, scenario and issue type.
+    return digest(data, data.report_date(day)).orderBy(
+        F.col("createddate").desc(), F.col("area_code").asc_nulls_last(),
+        F.col("upfrontscenario").asc_nulls_last(), F.col("issue_type").asc_nulls_last(),
+    )
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------

@@ -29,6 +29,14 @@ def ride_level_detail(spark: SparkSession, location: str, day=None) -> DataFrame
     )
 
 
+def ride_id_list(spark: SparkSession, ids: list[str]) -> DataFrame:
+    """The ride ids of a complaint batch as a one-column relation (``rideid``), to pass to the ride audits.
+
+    A repeated id is kept; the audits collapse it, so each ride is shown once.
+    """
+    return spark.createDataFrame([(i,) for i in ids], "rideid string")
+
+
 def audited_rides(data: FareData, ids: DataFrame) -> DataFrame:
     """Listed rides with every input, their chosen quote and score, with no date, market or boarding filter.
 

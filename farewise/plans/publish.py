@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewise.plans.context import FareData, as_date
+from farewise.plans.context import FareData, as_date, report_calendar
 from farewise.plans.daily import digest
 from farewise.plans.spillover import HEADLINE_COLUMNS, day_with_recovery, headline
 from farewise.plans.storage import output_path, write_date_partitions
@@ -34,7 +34,7 @@ def report_day(data: FareData, run_date=None) -> dt.date:
     run_date = as_date(run_date)
     if run_date is None:
         return data.report_date()
-    return run_date - dt.timedelta(days=1)
+    return report_calendar(run_date, data.cfg).report_date
 
 
 def publish_daily_report(

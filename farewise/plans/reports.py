@@ -78,7 +78,10 @@ def daily_channel_summary(spark: SparkSession, location: str, day=None) -> DataF
             cols += [F.when(is_country, c("v1")).alias("cum_trend_t1"), F.when(is_country, c("v2")).alias("cum_trend_t2")]
         if kpi == "pct_increase_pricing":
             cols += [F.when(is_country, c("v1")).alias("res_trend_t1"), F.when(is_country, c("v2")).alias("res_trend_t2")]
-    return wide.select(*cols)
+    # Published order: country rows before city rows, then market and city (a handful of rows).
+    return wide.select(*cols).orderBy(
+        F.col("grain").asc(), F.col("country").asc_nulls_last(), F.col("city_bucket").asc_nulls_first()
+    )
 
 
 def watched_area_history(data: FareData, day: dt.date) -> DataFrame:
@@ -106,7 +109,8 @@ def watchlist_rollup(spark: SparkSession, location: str, day=None) -> DataFrame:
             F.col(f"{k}__dod").alias(f"dod_{name}_pp"), F.col(f"{k}__wow").alias(f"wow_{name}_pp"),
             F.col(f"{k}__mom").alias(f"mom_{name}_pp"),
         ]
-    return wide.select(*cols)
+    # Published order: by market, busiest city first.
+    return wide.select(*cols).orderBy(F.col("country").asc_nulls_last(), F.col("ride_count").desc())
 
 
 def major_shift_list(spark: SparkSession, location: str, day=None) -> DataFrame:

@@ -78,7 +78,7 @@ def shock_quantum_rollup(spark: SparkSession, location: str, start=None, end=Non
         F.when(~all_row, F.col("total_excess")).alias("total_excess_fare"),
         F.when(~all_row, F.col("avg_overcharge")).alias("avg_overcharge"),
         F.when(~all_row, F.col("p90_overcharge")).alias("p90_overcharge"),
-    )
+    ).orderBy(F.col("country").asc_nulls_last())
 
 
 def approx_shock_p90(spark: SparkSession, location: str, start=None, end=None, accuracy: int = 10000) -> DataFrame:
