@@ -1,4 +1,4 @@
-"""An idempotent ``foreachBatch`` sink: one changelog partition per micro-batch, read back as the latest row per key.
+"""Idempotent ``foreachBatch`` sinks: a changelog read as the latest row per key, and an in-place date-partitioned table.
 
 Structured Streaming replays a micro-batch after a failure with the same
 ``batch_id`` and the same input.  Each batch's rows are written into their own
@@ -9,15 +9,24 @@ combines map-side, whatever the number of batches.
 
 The changelog grows with every batch; compacting it is a batch job over the
 same reader (write ``current_rows`` as a table and start a new log).
+
+For small keyed outputs with a date column (a daily series), ``upsert_sink``
+keeps the table itself current instead: each batch's rows replace the rows
+with the same keys inside the date partitions the batch touches, and those
+partitions are rewritten with dynamic overwrite.  Replaying a batch writes the
+same rows again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewise.plans.storage import materialize, write_date_partitions
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -38,6 +47,36 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def upsert_sink(path: str, keys: list[str], date_column: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function merging each batch into the table at ``path`` (partitioned by ``date_column``) on ``keys``.
+
+    Only the date partitions present in the batch are read and rewritten.  The
+    batch is persisted for the merge so the stream's stateful part runs once
+    per batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            try:
+                current = spark.read.parquet(path)
+            except AnalysisException:
+                current = None
+            if current is None:
+                merged = batch
+            else:
+                days = batch.select(date_column).distinct()
+                touched = current.join(days, date_column, "left_semi")
+                kept = touched.join(batch.select(*keys), keys, "left_anti")
+                merged = materialize(kept.unionByName(batch.select(*current.columns)))
+            write_date_partitions(merged, path, date_column)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def run_to_completion(writer, timeout_s: float | None = None) -> None:
     """Start ``writer`` (a ``DataStreamWriter`` with an available-now trigger) and wait until it has drained its input."""
     query = writer.trigger(availableNow=True).start()

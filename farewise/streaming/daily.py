@@ -12,8 +12,11 @@ micro-batch then only joins its receipts to that table:
 * the flags are the batch ones (``plans.daily.with_daily_flags``);
 * counts per ``(createddate, country)`` live in streaming aggregation state,
   one row per day and market, and each batch emits the days it changed, rates
-  included, so a late receipt restates its day;
-* the changelog sink makes a replayed batch replace its own output.
+  included;
+* the output table is partitioned by ``createddate`` and each batch's rows
+  replace the rows of the same day and market in place, so a late receipt
+  restates its day, no day appears twice, and a replayed batch writes the same
+  rows again.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from farewise.functions.money import zero
 from farewise.plans.context import FareData
 from farewise.plans.daily import flag_aggs, series_columns, with_daily_flags, with_rates
 from farewise.sources.tables import read_table_stream
-from farewise.streaming.changelog import changelog_sink, current_rows
+from farewise.streaming.changelog import upsert_sink
 
 
 def ride_context(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
@@ -69,7 +72,7 @@ def daily_kpi_stream(
     end: dt.date,
     max_files_per_trigger: int | None = None,
 ) -> DataStreamWriter:
-    """The configured stream from a folder of receipt files to the daily series changelog.
+    """The configured stream from a folder of receipt files to the daily series table at ``output_path``.
 
     The ride context is (re)written to ``context_path`` first, from the tables
     as they stand.
@@ -83,12 +86,10 @@ def daily_kpi_stream(
         series.select("createddate", "country", *series_columns())
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(changelog_sink(output_path))
+        .foreachBatch(upsert_sink(output_path, ["createddate", "country"], "createddate"))
     )
 
 
 def daily_kpi_table(spark: SparkSession, output_path: str) -> DataFrame:
     """The current row of every day and market seen so far."""
-    return current_rows(spark, output_path, ["createddate", "country"]).select(
-        "createddate", "country", *series_columns()
-    )
+    return spark.read.parquet(output_path).select("createddate", "country", *series_columns())
