@@ -1,4 +1,4 @@
-"""The per-market daily flag series, maintained as receipts arrive.
+"""The daily flag series per market or per city bucket, maintained as receipts arrive.
 
 A ride enters the series when its receipt arrives.  Everything else a ride's
 flags need (details, upfront row, chosen quote, previous ride, first offer)
@@ -31,11 +31,18 @@ from farewise.operators import offers, rides, scoring
 from farewise.operators.spillover import is_recovery
 from farewise.functions.money import zero
 from farewise.plans.context import FareData
-from farewise.plans.daily import flag_aggs, series_columns, with_daily_flags, with_rates
+from farewise.plans.daily import FLAGS, flag_aggs, series_columns, with_daily_flags, with_rates
 from farewise.sources.tables import read_table_stream
 from farewise.streaming.changelog import upsert_sink
 
 
+# Keys and flags of each grain, as in the batch series.
+GRAINS = {
+    "country": (["createddate", "country"], FLAGS),
+    "city": (["createddate", "country", "city_bucket"], FLAGS[1:]),
+}
+
+
 def ride_context(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
     """In-scope rides of ``[start, end]`` with upfront row, chosen quote, previous balance and pickup check."""
     t, cfg = data.tables, data.cfg
@@ -71,25 +78,30 @@ def daily_kpi_stream(
     start: dt.date,
     end: dt.date,
     max_files_per_trigger: int | None = None,
+    grain: str = "country",
 ) -> DataStreamWriter:
     """The configured stream from a folder of receipt files to the daily series table at ``output_path``.
 
-    The ride context is (re)written to ``context_path`` first, from the tables
-    as they stand.
+    ``grain`` is ``country`` (the market series with its spillover rate) or
+    ``city`` (major cities by name, the rest of each market as Others).  The
+    ride context is (re)written to ``context_path`` first, from the tables as
+    they stand.
     """
+    keys, names = GRAINS[grain]
     ride_context(data, start, end).write.mode("overwrite").parquet(context_path)
     context = data.spark.read.parquet(context_path)
     receipts = read_table_stream(data.spark, receipts_path, "ride_receipts", max_files_per_trigger)
     flagged = flagged_receipts(context, receipts, data, bounded_batch=max_files_per_trigger is not None)
-    series = with_rates(flagged.groupBy("createddate", "country").agg(*flag_aggs()))
+    series = with_rates(flagged.groupBy(*keys).agg(*flag_aggs(names)), names)
     return (
-        series.select("createddate", "country", *series_columns())
+        series.select(*keys, *series_columns(names))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(upsert_sink(output_path, ["createddate", "country"], "createddate"))
+        .foreachBatch(upsert_sink(output_path, keys, "createddate"))
     )
 
 
-def daily_kpi_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current row of every day and market seen so far."""
-    return spark.read.parquet(output_path).select("createddate", "country", *series_columns())
+def daily_kpi_table(spark: SparkSession, output_path: str, grain: str = "country") -> DataFrame:
+    """The current row of every day and segment seen so far."""
+    keys, names = GRAINS[grain]
+    return spark.read.parquet(output_path).select(*keys, *series_columns(names))
