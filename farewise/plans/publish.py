@@ -61,5 +61,6 @@ def publish_daily_report(
     dig = digest(data, day).withColumn("report_date", F.lit(day))
     write_date_partitions(dig, digest_path)
 
-    published = spark.read.parquet(headline_path)
+    # An explicit schema reads a day without rides back as no rows rather than failing.
+    published = spark.read.schema(head.schema).parquet(headline_path)
     return published.filter(F.col("report_date") == F.lit(day)).select(*HEADLINE_COLUMNS)

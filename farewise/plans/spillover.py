@@ -84,16 +84,22 @@ def backfill_headline(spark: SparkSession, location: str, start=None, end=None,
     data = FareData(spark, location)
     start, end = data.window(start, end)
     path = output or output_path(spark, location, "headline_history")
-    write_date_partitions(headline_range(data, start, end), path)
-    published = spark.read.parquet(path)
+    rows = headline_range(data, start, end)
+    write_date_partitions(rows, path)
+    # An explicit schema reads an empty result back as empty rather than failing.
+    published = spark.read.schema(rows.schema).parquet(path)
     return published.filter(F.col("report_date").between(F.lit(start), F.lit(end))).select(*HEADLINE_COLUMNS)
 
 
+# Columns of the watch page.
+LATEST_RUN_COLUMNS = ["report_date", "country", "completed_rides", "shocks_net", "pct_shock_net", "excess_fare_net"]
+
+
 def latest_runs(spark: SparkSession, location: str, start=None, end=None, n: int = 3) -> DataFrame:
     """Published headline rows of the ``n`` most recent report dates, for the watch page."""
     history = backfill_headline(spark, location, start, end)
     latest = history.select("report_date").distinct().orderBy(F.col("report_date").desc()).limit(n)
-    return history.join(latest, "report_date", "left_semi").select(*HEADLINE_COLUMNS)
+    return history.join(latest, "report_date", "left_semi").select(*LATEST_RUN_COLUMNS)
 
 
 def spillover_baseline(spark: SparkSession, location: str, day=None, days: int = 30) -> DataFrame:
@@ -256,8 +262,9 @@ windowed AS (
 )
 {_sql_headline("windowed")}"""
 
-LATEST_RUNS_SQL = f"""WITH h AS ({BACKFILL_HEADLINE_SQL.replace("WITH ", "WITH ", 1)})
-SELECT * FROM h WHERE report_date IN (SELECT DISTINCT report_date FROM h ORDER BY report_date DESC LIMIT 3)"""
+LATEST_RUNS_SQL = f"""WITH h AS ({BACKFILL_HEADLINE_SQL})
+SELECT report_date, country, completed_rides, shocks_net, pct_shock_net, excess_fare_net FROM h
+WHERE report_date IN (SELECT DISTINCT report_date FROM h ORDER BY report_date DESC LIMIT 3)"""
 
 SQL_ALERT_CAUSE = """CASE
     WHEN surge_zero_filled OR pd_zero_filled THEN '1_surge_or_pd_mismatch'
