@@ -2,34 +2,32 @@
 
 The batch form (``operators.spillover.previous_ride``) splits a passenger's
 history into minute buckets of ``created`` so that a heavy account is not one
-task.  The stream keeps the same split:
-
-1. State is keyed by ``(passengerid, minute bucket)`` and holds the rides of that
-   bucket, sorted by ``created`` then ``rideid`` (``applyInPandasWithState``).
-   When rides arrive for a bucket, in any order, every ride of the bucket is
-   emitted with its predecessor inside the bucket and a flag for the bucket's
-   last ride.  A bucket holds one passenger's rides of one minute, so the
-   state of a key stays small however many rides the account has.
-2. Reading the table links buckets: the first ride of a bucket takes the last
+task.  The stream keeps the same split, with built-in operators only:
+
+1. Streaming aggregation keyed by ``(passengerid, minute bucket)`` keeps the
+   set of rides of that bucket as state (``collect_set``, so a ride that
+   arrives twice counts once).  Each micro-batch emits the full ride set of
+   every bucket it touched, whatever order the rides arrived in.  A bucket holds
+   one passenger's rides of one minute, so the state of a key stays small
+   however many rides the account has.
+2. For each micro-batch, the touched buckets are exploded and an ordinary
+   window over ``(passengerid, bucket)`` gives every ride its predecessor
+   inside the bucket and marks the bucket's last ride.  These rows go to an
+   idempotent changelog; the latest row per ride is current.
+3. Reading the table links buckets: the first ride of a bucket takes the last
    ride of the passenger's previous non-empty bucket.  That window runs over
    one row per passenger-minute, never over all of an account's rides.
 
-Rows go to an idempotent changelog; the latest row per ride is current.  A
-NULL passenger has no previous ride and keeps no state.
+A NULL passenger has no previous ride.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farewise.functions.money import zero
 from farewise.operators.rides import in_window, market_areas
@@ -38,67 +36,46 @@ from farewise.plans.context import FareData
 from farewise.sources.tables import read_table_stream
 from farewise.streaming.changelog import changelog_sink, current_rows
 
-LINK_SCHEMA = (
-    "rideid string, passengerid string, bucket bigint, outstandingbalance decimal(12,2), "
-    "has_prev_in_bucket boolean, prev_rideid_in_bucket string, prev_balance_in_bucket decimal(12,2), "
-    "last_in_bucket boolean"
-)
-# The bucket's rides as JSON ``[[rideid, created in microseconds, balance], ...]``.
-STATE_SCHEMA = "rides string"
-# Sort position of a ride without a creation time: before every real time.
-_NO_TIME = -(2**62)
-
-
-def _as_micros(created: pd.Series) -> list[int]:
-    out = []
-    for v in created:
-        out.append(_NO_TIME if pd.isna(v) else int(pd.Timestamp(v).value // 1000))
-    return out
-
-
-def _link_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge newly arrived rides into the bucket's sorted rides; emit every ride with its in-bucket predecessor."""
-    passenger, bucket = key
-    rides: dict[str, tuple[int, str | None]] = {}
-    if state.exists:
-        rides.update({i: (t, b) for i, t, b in json.loads(state.get[0])})
-    for pdf in batches:
-        for rid, t, b in zip(pdf["rideid"], _as_micros(pdf["created"]), pdf["outstandingbalance"]):
-            rides[rid] = (t, None if b is None or pd.isna(b) else str(b))
-    ordered = sorted(rides.items(), key=lambda kv: (kv[1][0], kv[0]))
-    if passenger is not None:
-        state.update((json.dumps([[k, t, b] for k, (t, b) in ordered]),))
-
-    def money(s: str | None):
-        return None if s is None else Decimal(s)
-
-    rows = []
-    for i, (rid, (_, bal)) in enumerate(ordered):
-        linked = passenger is not None and i > 0
-        prev_id, prev_bal = (ordered[i - 1][0], ordered[i - 1][1][1]) if linked else (None, None)
-        rows.append(
-            (rid, passenger, bucket, money(bal), linked, prev_id, money(prev_bal),
-             passenger is not None and i == len(ordered) - 1)
-        )
-    yield pd.DataFrame(
-        rows,
-        columns=[
-            "rideid", "passengerid", "bucket", "outstandingbalance", "has_prev_in_bucket",
-            "prev_rideid_in_bucket", "prev_balance_in_bucket", "last_in_bucket",
-        ],
-    )
 
+def bucket_rides(rides: DataFrame) -> DataFrame:
+    """Streaming ride sets per passenger and minute (``rides`` needs ``rideid, passengerid, created, outstandingbalance``)."""
+    ride = F.struct("created", "rideid", "outstandingbalance").alias("ride")
+    keyed = rides.select("passengerid", minute_bucket(F.col("created")).alias("bucket"), ride)
+    return keyed.groupBy("passengerid", "bucket").agg(F.collect_set("ride").alias("rides"))
+
+
+def link_buckets(buckets: DataFrame) -> DataFrame:
+    """Every ride of the given buckets with its predecessor inside the bucket and a last-ride flag.
 
-def bucket_links(rides: DataFrame) -> DataFrame:
-    """Streaming in-bucket links of market rides (``rideid, passengerid, created, outstandingbalance``)."""
-    keyed = rides.select(
-        "rideid", "passengerid", "created", "outstandingbalance", minute_bucket(F.col("created")).alias("bucket")
+    ``buckets`` is a batch of ``(passengerid, bucket, rides)``.
+    """
+    r = buckets.select("passengerid", "bucket", F.explode("rides").alias("r")).select(
+        "passengerid", "bucket", "r.created", "r.rideid", "r.outstandingbalance"
     )
-    return keyed.groupBy("passengerid", "bucket").applyInPandasWithState(
-        _link_bucket, LINK_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    w = Window.partitionBy("passengerid", "bucket").orderBy(F.col("created").asc_nulls_first(), F.col("rideid").asc())
+    known = F.col("passengerid").isNotNull()
+    prev_id = F.lag("rideid").over(w)
+    return r.select(
+        "rideid",
+        "passengerid",
+        "bucket",
+        "outstandingbalance",
+        (known & prev_id.isNotNull()).alias("has_prev_in_bucket"),
+        F.when(known, prev_id).alias("prev_rideid_in_bucket"),
+        F.when(known, F.lag("outstandingbalance").over(w)).alias("prev_balance_in_bucket"),
+        (known & F.lead("rideid").over(w).isNull()).alias("last_in_bucket"),
     )
 
 
+def _link_and_log(output_path: str):
+    log = changelog_sink(output_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(link_buckets(batch), batch_id)
+
+    return write
+
+
 def passenger_balance_stream(
     data: FareData,
     rides_path: str,
@@ -116,10 +93,10 @@ def passenger_balance_stream(
     stream = read_table_stream(data.spark, rides_path, "ride_details", max_files_per_trigger)
     scoped = in_window(stream, start, end).join(market_areas(data.tables.areas, data.cfg), "area_code")
     return (
-        bucket_links(scoped)
+        bucket_rides(scoped)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(changelog_sink(output_path))
+        .foreachBatch(_link_and_log(output_path))
     )
 
 
