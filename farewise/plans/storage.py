@@ -13,6 +13,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -73,4 +74,10 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs its input a second time unless the input is kept; keep it for
+    # the duration of the write only.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
