@@ -11,9 +11,11 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from farewise.operators import offers, spillover
+from farewise.plans import daily as daily_plans
 from farewise.plans.context import FareData
 from farewise.sources.schemas import RIDE_DETAILS, RIDE_EVENTS
 from farewise.streaming import balances
+from farewise.streaming import daily as stream_daily
 from farewise.streaming import offers as stream_offers
 from farewise.streaming.changelog import run_to_completion
 
@@ -102,3 +104,24 @@ def test_first_offer_stream_ignores_order_and_repeats(spark, sf001):
     want = offers.first_offer(offers.offer_events(events, start, end, data.cfg))
     assert _rows(got) == _rows(want)
     assert {r.id: (r.location_lat, r.location_lng) for r in got.collect()} == {"a": (24.8, 46.7), "b": (24.5, 46.9)}
+
+
+def test_daily_series_stream_equals_batch_series(spark, sf001):
+    data = FareData(spark, sf001)
+    start, end = dt.date(2026, 6, 1), dt.date(2026, 6, 20)
+    root = tempfile.mkdtemp(prefix="stream-daily-")
+    split = F.lit(dt.datetime(2026, 6, 12)).cast("timestamp_ntz")
+    newer = F.coalesce(F.col("receipttime") >= split, F.lit(False))
+    receipts = data.tables.receipts
+    # Newer receipts arrive first, then the older ones, so past days are restated.
+    for grain, batch in (("country", daily_plans.daily_country_kpis), ("city", daily_plans.daily_city_kpis)):
+        src, out, ckpt, ctx = (os.path.join(root, grain, n) for n in ("src", "out", "ckpt", "ctx"))
+        for part in (receipts.filter(newer), receipts.filter(~newer)):
+            part.repartition(2).write.mode("append").parquet(src)
+            run_to_completion(stream_daily.daily_kpi_stream(data, src, out, ckpt, ctx, start, end, 1, grain=grain))
+        got = stream_daily.daily_kpi_table(spark, out, grain)
+        want = batch(spark, sf001, start, end)
+        assert got.columns == want.columns
+        assert _rows(got) == _rows(want)
+        keys = ["createddate", "country"] + (["city_bucket"] if grain == "city" else [])
+        assert got.count() == got.select(*keys).distinct().count()
