@@ -9,12 +9,14 @@ not parse as its type keeps its raw text in that column instead of failing the
 job or silently turning into NULLs.
 
 The reader is an ordinary file scan, split across tasks by
-``spark.sql.files.maxPartitionBytes`` like any other; parsed rows and
-quarantined lines are two filters of the same scan.
+``spark.sql.files.maxPartitionBytes`` like any other.  The ingest keeps the
+parsed lines (memory, spilling to disk) while it writes the two outputs, so
+the export is parsed once and both outputs see the same verdict per line.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +77,10 @@ def ingest_receipt_export(
     Both outputs are replaced on every run, so ingesting the same export again
     gives the same two tables.  Returns the published receipt table.
     """
-    lines = read_receipts_csv(spark, csv_path)
-    parsed_receipts(lines).write.mode("overwrite").parquet(table_path)
-    bad_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    lines = read_receipts_csv(spark, csv_path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed_receipts(lines).write.mode("overwrite").parquet(table_path)
+        bad_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        lines.unpersist()
     return spark.read.schema(RIDE_RECEIPTS).parquet(table_path)
