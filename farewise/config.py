@@ -43,6 +43,13 @@ class FareConfig:
     # Underpayment left outstanding instead of a second debit, per market.
     settlement_limit: dict = field(default_factory=lambda: {"SA": Decimal("1.00"), "JO": Decimal("0.10")})
 
+    def __post_init__(self) -> None:
+        # A recovery can come up to 30 days after the balance was left, so a shorter search would
+        # miss recoveries and count them as shocks.
+        for name in ("alert_lookback_days", "summary_lookback_days"):
+            if getattr(self, name) < 30:
+                raise ValueError(f"{name} must be at least 30 days, got {getattr(self, name)}")
+
     def vat(self, country: str) -> Decimal:
         return self.vat_factor.get(country, Decimal("1"))
 
