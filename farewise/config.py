@@ -16,7 +16,7 @@ class FareConfig:
     markets: tuple[str, ...] = ("SA", "JO")
     # Ride VAT factor per market; used to gross up the ex-VAT quote surcharge.
     vat_factor: dict = field(default_factory=lambda: {"SA": Decimal("1.15"), "JO": Decimal("1")})
-    # Currency per market; any other market reports in JOD, as the alert does.
+    # Currency per market; any other market reports in JOD, like the daily headline.
     currency: dict = field(default_factory=lambda: {"SA": "SAR", "JO": "JOD"})
     default_currency: str = "JOD"
     # Major cities of each market, reported by name; the rest of a market is "Others".

@@ -155,7 +155,7 @@ def digest(data: FareData, day: dt.date) -> DataFrame:
     """29 days up to ``day`` by date, area, market, scenario and issue type.
 
     Quotes are not reduced to one per ride here: a ride counts once per
-    matching quote, as the digest has always counted.
+    matching quote, so its counts stay comparable from day to day.
     """
     start = day - dt.timedelta(days=28)
     rides = flags.with_multiplier_flags(data.scored(start, day, dedupe=False), data.cfg)
