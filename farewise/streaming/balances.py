@@ -100,9 +100,9 @@ def passenger_balance_stream(
     )
 
 
-def passenger_balance_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """``rideid, passengerid, prev_rideid, prev_outs`` of every ride seen so far."""
-    links = current_rows(spark, output_path, ["rideid"])
+def passenger_balance_table(spark: SparkSession, output_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """``rideid, passengerid, prev_rideid, prev_outs`` of every ride seen so far (from the newest snapshot, if given)."""
+    links = current_rows(spark, output_path, ["rideid"], snapshot_path)
     lasts = links.filter(F.col("last_in_bucket")).select(
         "passengerid", "bucket", F.col("rideid").alias("_last_id"), F.col("outstandingbalance").alias("_last_bal")
     )

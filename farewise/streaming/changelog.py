@@ -7,8 +7,13 @@ attempt wrote and nothing is counted twice.  The current table is the latest
 row per key over all batches: an aggregate (``max_by`` on ``batch_id``) that
 combines map-side, whatever the number of batches.
 
-The changelog grows with every batch; compacting it is a batch job over the
-same reader (write ``current_rows`` as a table and start a new log).
+The changelog grows with every batch.  ``compact_changelog`` writes the
+current rows up to the last finished batch as a versioned snapshot
+(``<snapshot>/upto=<n>``); readers given the snapshot folder start from the
+newest snapshot and scan only later batches (pruned by ``batch_id``), so the
+cost of a read stops growing with the age of the stream.  Nothing is deleted:
+batch folders at or below a snapshot may be removed by the operator's own
+retention job.
 
 For small keyed outputs with a date column (a daily series), ``upsert_sink``
 keeps the table itself current instead: each batch's rows replace the rows
@@ -39,14 +44,51 @@ def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest row of each key over every batch written to the changelog at ``path``."""
-    log = spark.read.parquet(path)
+SNAPSHOT_COLUMN = "upto"
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _log_with_snapshot(spark: SparkSession, path: str, snapshot_path: str | None) -> DataFrame:
+    """The changelog rows still to read: the newest snapshot (as batch ``n``) and the batches after it."""
+    log = spark.read.parquet(path)
+    if snapshot_path is None:
+        return log
+    try:
+        snaps = spark.read.parquet(snapshot_path)
+    except AnalysisException:
+        return log
+    newest = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if newest is None:
+        return log
+    base = snaps.filter(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN).withColumn(BATCH_COLUMN, F.lit(newest))
+    return log.filter(F.col(BATCH_COLUMN) > newest).unionByName(base.select(*log.columns))
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], snapshot_path: str | None = None) -> DataFrame:
+    """The latest row of each key over the changelog at ``path`` (starting from its newest snapshot, if any)."""
+    return _latest(_log_with_snapshot(spark, path, snapshot_path), keys)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot_path: str) -> int | None:
+    """Write the current rows up to the last batch in the log as ``<snapshot_path>/upto=<n>``; return ``n``.
+
+    Batches a running stream adds meanwhile are above ``n`` and stay in the
+    log.  Returns None when the log is empty.
+    """
+    log = _log_with_snapshot(spark, path, snapshot_path)
+    last = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    current = _latest(log.filter(F.col(BATCH_COLUMN) <= last), keys)
+    current.write.mode("overwrite").parquet(f"{snapshot_path.rstrip('/')}/{SNAPSHOT_COLUMN}={last}")
+    return last
+
+
 def upsert_sink(path: str, keys: list[str], date_column: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging each batch into the table at ``path`` (partitioned by ``date_column``) on ``keys``.
 

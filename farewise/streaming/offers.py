@@ -52,6 +52,6 @@ def first_offer_stream(
     )
 
 
-def first_offer_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current first offer of every ride seen so far."""
-    return current_rows(spark, output_path, ["id"]).select(*OFFER_COLUMNS)
+def first_offer_table(spark: SparkSession, output_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The current first offer of every ride seen so far (from the newest compacted snapshot, if given)."""
+    return current_rows(spark, output_path, ["id"], snapshot_path).select(*OFFER_COLUMNS)

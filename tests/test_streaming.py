@@ -17,7 +17,7 @@ from farewise.sources.schemas import RIDE_DETAILS, RIDE_EVENTS
 from farewise.streaming import balances
 from farewise.streaming import daily as stream_daily
 from farewise.streaming import offers as stream_offers
-from farewise.streaming.changelog import run_to_completion
+from farewise.streaming.changelog import compact_changelog, run_to_completion
 
 
 def _rows(df):
@@ -61,11 +61,14 @@ def test_passenger_balance_stream_handles_out_of_order_rides(spark, sf001):
         ("r13", "p2", "RUH", t(11, 0), dt.date(2026, 6, 2), D("0.10")),
     ]
     root = tempfile.mkdtemp(prefix="stream-balance-")
-    src, out, ckpt = (os.path.join(root, n) for n in ("src", "out", "ckpt"))
-    for batch in (first, second, first):
+    src, out, ckpt, snap = (os.path.join(root, n) for n in ("src", "out", "ckpt", "snap"))
+    for i, batch in enumerate((first, second, first)):
         _details(spark, batch).write.mode("append").parquet(src)
         run_to_completion(balances.passenger_balance_stream(data, src, out, ckpt, day, day, 1))
+        if i == 0:
+            assert compact_changelog(spark, out, ["rideid"], snap) is not None
     got = balances.passenger_balance_table(spark, out)
+    assert _rows(balances.passenger_balance_table(spark, out, snap)) == _rows(got)
 
     everything = _details(spark, first + second).join(
         data.tables.areas.filter(F.col("country_code").isin("SA", "JO")).select("area_code"), "area_code"
@@ -95,12 +98,14 @@ def test_first_offer_stream_ignores_order_and_repeats(spark, sf001):
     ]
     events = spark.createDataFrame(rows, RIDE_EVENTS)
     root = tempfile.mkdtemp(prefix="stream-offer-")
-    src, out, ckpt = (os.path.join(root, n) for n in ("src", "out", "ckpt"))
+    src, out, ckpt, snap = (os.path.join(root, n) for n in ("src", "out", "ckpt", "snap"))
     start, end = dt.date(2026, 6, 1), dt.date(2026, 6, 5)
     for part in (events.filter(F.col("id") != "a"), events.filter(F.col("id") == "a"), events):
         part.write.mode("append").parquet(src)
         run_to_completion(stream_offers.first_offer_stream(spark, src, out, ckpt, start, end, data.cfg, 1))
-    got = stream_offers.first_offer_table(spark, out)
+        compact_changelog(spark, out, ["id"], snap)
+    got = stream_offers.first_offer_table(spark, out, snap)
+    assert _rows(stream_offers.first_offer_table(spark, out)) == _rows(got)
     want = offers.first_offer(offers.offer_events(events, start, end, data.cfg))
     assert _rows(got) == _rows(want)
     assert {r.id: (r.location_lat, r.location_lng) for r in got.collect()} == {"a": (24.8, 46.7), "b": (24.5, 46.9)}
