@@ -70,8 +70,9 @@ def quote_identity(spark: SparkSession, location: str, start=None, end=None) ->
 def quote_fanout(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Rows of the quote join at each step: ride-id join, service match, one quote per ride.
 
-    Quotes are counted per ride and per ride and service before joining, so
-    the check never materialises the fanned-out join itself.
+    Quotes are counted per ride and service before joining (one scan of the
+    quote table, combined map-side), and the per-ride counts are summed from
+    those, so the check never materialises the fanned-out join itself.
     """
     data = FareData(spark, location)
     start, end = data.window(start, end)
@@ -79,8 +80,8 @@ def quote_fanout(spark: SparkSession, location: str, start=None, end=None) -> Da
         "rideid", "country", F.lower("request_service").alias("svc_key")
     )
     q = data.tables.quotes.filter(F.col("rideid").isNotNull())
-    by_ride = q.groupBy("rideid").agg(F.count(F.lit(1)).alias("_n_id"))
     by_service = q.groupBy("rideid", F.lower("servicefilter").alias("svc_key")).agg(F.count(F.lit(1)).alias("_n_svc"))
+    by_ride = by_service.groupBy("rideid").agg(F.sum("_n_svc").alias("_n_id"))
     df = spine.join(by_ride, "rideid", "left").join(by_service, ["rideid", "svc_key"], "left")
     per = df.groupBy("country").agg(
         F.count(F.lit(1)).alias("rides_in_scope"),
