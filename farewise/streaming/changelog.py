@@ -78,9 +78,12 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot_
     """Write the current rows up to the last batch in the log as ``<snapshot_path>/upto=<n>``; return ``n``.
 
     Batches a running stream adds meanwhile are above ``n`` and stay in the
-    log.  Returns None when the log is empty.
+    log.  Returns None when no batch has been written yet.
     """
-    log = _log_with_snapshot(spark, path, snapshot_path)
+    try:
+        log = _log_with_snapshot(spark, path, snapshot_path)
+    except AnalysisException:
+        return None
     last = log.agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None:
         return None
