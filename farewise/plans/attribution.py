@@ -11,7 +11,7 @@ from farewise.config import CAUSE_VERDICT, TICKETED_CAUSES
 from farewise.functions.money import avg_money, money_sum, rate
 from farewise.operators import causes
 from farewise.operators.scoring import shock
-from farewise.plans.context import FareData, sql_mean, sql_rate
+from farewise.plans.context import FareData, sql_mean, sql_rate, open_data
 from farewise.plans.per_ride import caused_shocks, sql_caused_ctes
 
 
@@ -21,7 +21,7 @@ def _share(count: str, *part: str) -> Column:
 
 def cause_mix(spark: SparkSession, location: str, start=None, end=None, mode: str = "strict") -> DataFrame:
     """Shocks by market and cause: rides, share of market, mean and total gap and the sum of each gap part."""
-    df = caused_shocks(FareData(spark, location), start, end, mode)
+    df = caused_shocks(open_data(spark, location), start, end, mode)
     per = df.groupBy("country", "cause_bucket").agg(
         F.count(F.lit(1)).alias("rides"),
         avg_money(F.col("fare_diff"), 2).alias("avg_gap"),
@@ -39,14 +39,14 @@ def cause_mix(spark: SparkSession, location: str, start=None, end=None, mode: st
 
 def combined_cause_counts(spark: SparkSession, location: str, start=None, end=None, mode: str = "strict") -> DataFrame:
     """Cause counts and shares across both markets together; counts only, since currencies differ."""
-    df = caused_shocks(FareData(spark, location), start, end, mode)
+    df = caused_shocks(open_data(spark, location), start, end, mode)
     per = df.groupBy("cause_bucket").agg(F.count(F.lit(1)).alias("rides"))
     return per.select("cause_bucket", "rides", _share("rides").alias("pct_of_all"))
 
 
 def precedence_sensitivity(spark: SparkSession, location: str, start=None, end=None, mode: str = "strict") -> DataFrame:
     """How cause counts move when the fine and waiting-time causes outrank the technical ones."""
-    df = caused_shocks(FareData(spark, location), start, end, mode)
+    df = caused_shocks(open_data(spark, location), start, end, mode)
     df = causes.with_cause(df, causes.CONTRACT_FIRST_LADDER, name="cause_alt")
     return df.groupBy("country", F.col("cause_bucket").alias("cause_default"), F.col("cause_alt")).agg(
         F.count(F.lit(1)).alias("rides")
@@ -63,7 +63,7 @@ def verdict_column(cause: Column) -> Column:
 
 def verdict_coverage(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Strict shocks by verdict (suspected bug, legitimate, disclosure gap, unknown) and how many are under a ticket."""
-    df = caused_shocks(FareData(spark, location), start, end, "strict")
+    df = caused_shocks(open_data(spark, location), start, end, "strict")
     df = df.withColumn("verdict", verdict_column(F.col("cause_bucket")))
     per = df.groupBy("country", "verdict").agg(
         F.count(F.lit(1)).alias("rides"),
@@ -74,7 +74,7 @@ def verdict_coverage(spark: SparkSession, location: str, start=None, end=None) -
 
 def bucket_partition_check(spark: SparkSession, location: str, start=None, end=None, mode: str = "strict") -> DataFrame:
     """Check that causes partition the shocks per market, and that rounding is empty among strict shocks."""
-    df = caused_shocks(FareData(spark, location), start, end, mode)
+    df = caused_shocks(open_data(spark, location), start, end, mode)
     per = df.groupBy("country").agg(
         F.count(F.lit(1)).alias("shocks"),
         F.count("cause_bucket").alias("bucketed"),
@@ -100,7 +100,7 @@ def _day_members(data: FareData, day: dt.date) -> DataFrame:
 
 def explain_movement(spark: SparkSession, location: str, day=None, base_day=None) -> DataFrame:
     """How ride counts, shares and mean gaps moved between two days by issue type, scenario, cause and area."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     base_day = day - dt.timedelta(days=1) if base_day is None else data.report_date(base_day)
     both = _day_members(data, day).unionByName(_day_members(data, base_day))

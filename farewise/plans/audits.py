@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farewise.functions.money import dec, money_sum, r2, zero
 from farewise.functions.text import is_true_text, vat_factor
 from farewise.operators import rides
-from farewise.plans.context import FareData, sql_scored_ctes
+from farewise.plans.context import sql_scored_ctes, open_data
 
 BANDS = ("a_low", "a_high", "b_low", "b_high")
 
@@ -24,7 +24,7 @@ def _band_cols(band: str) -> tuple[str, str]:
 
 def threshold_audit(spark: SparkSession, location: str) -> DataFrame:
     """Every stored band boundary against ``appliedestimatetime x 60 x (1 + pct/100)`` seconds, 1 s tolerance."""
-    up = FareData(spark, location).tables.upfront
+    up = open_data(spark, location).tables.upfront
     aggs = []
     for band in BANDS:
         value, pct = _band_cols(band)
@@ -61,7 +61,7 @@ def derived_scenario() -> Column:
 
 def scenario_audit(spark: SparkSession, location: str) -> DataFrame:
     """Re-derive each ride's upfront scenario and cross-count it with the stored label."""
-    up = FareData(spark, location).tables.upfront
+    up = open_data(spark, location).tables.upfront
     df = up.select(F.lower("upfrontscenario").alias("stored"), derived_scenario().alias("derived"))
     per = df.groupBy("stored", "derived").agg(F.count(F.lit(1)).alias("rides"))
     return per.withColumn("agrees", F.coalesce(F.col("stored") == F.lower("derived"), F.lit(False)))
@@ -69,7 +69,7 @@ def scenario_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def additional_time_audit(spark: SparkSession, location: str) -> DataFrame:
     """Recompute additional minutes and value above band A (no fixed threshold) and count stored disagreements."""
-    up = FareData(spark, location).tables.upfront
+    up = open_data(spark, location).tables.upfront
     cand = up.filter(
         (F.col("actualtime") * 60 > F.col("timethreshholdsahighvalue")) & ~is_true_text("appliedfixedtimethresholdapplied")
     )
@@ -97,7 +97,7 @@ def expected_distance_path() -> Column:
 
 def charging_path_audit(spark: SparkSession, location: str) -> DataFrame:
     """Expected charging distance and time path outside band A, cross-counted with the stored sources."""
-    up = FareData(spark, location).tables.upfront
+    up = open_data(spark, location).tables.upfront
     scen = F.lower("upfrontscenario")
     df = up.filter(scen.isin("withinb", "beyondb")).select(
         scen.alias("scenario"),
@@ -121,7 +121,7 @@ def min_fare_from_formula(col: Column) -> Column:
 
 def quote_audit(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Diagnostic: does each charged quote equal max(base fare x surge, minimum fare) x PD x VAT?"""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = data.scored(start, end).withColumn("_min", min_fare_from_formula(F.col("taximeterformula")))
     expected = r2(
@@ -142,7 +142,7 @@ def quote_audit(spark: SparkSession, location: str, start=None, end=None) -> Dat
 
 def charge_audit(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Ride value against (taximeter + additional time) x surge x PD, and charging fare against ride value plus VAT."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = data.scored(start, end)
     expected = r2(
@@ -164,7 +164,7 @@ def settlement_path(spark: SparkSession, location: str) -> DataFrame:
     Payments are reduced to one row per ride (map-side) before joining the
     receipts, so a ride with several payment rows is never multiplied.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     t = data.tables
     base = rides.details_renamed(t.details).join(rides.market_areas(t.areas, data.cfg), "area_code").join(
         t.receipts.select("rideid", "totalamountwithtax"), "rideid"

@@ -72,11 +72,23 @@ _SPANS: dict[tuple[str, str], tuple] = {}
 class FareData:
     """The ride tables of one location plus the frames every report derives from them."""
 
-    def __init__(self, spark: SparkSession, location: str, cfg: FareConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        cfg: FareConfig = DEFAULT_CONFIG,
+        tables: RideTables | None = None,
+    ):
+        """Tables are read from the Parquet folder ``location``, unless ``tables`` are given.
+
+        With ``tables`` (for example from ``sources.load_catalog_tables``),
+        ``location`` only names the data set: it keys the cached date span and
+        the default output folders of jobs.
+        """
         self.spark = spark
         self.location = location
         self.cfg = cfg
-        self.tables: RideTables = load_tables(spark, location)
+        self.tables: RideTables = tables if tables is not None else load_tables(spark, location)
         self._cache: dict[tuple, DataFrame] = {}
 
     @cached_property
@@ -163,6 +175,14 @@ class FareData:
         return spillover.with_recovery(df, self.history(lo, hi, rides_from), self.cfg, window_days)
 
 
+def open_data(spark: SparkSession, source, cfg: FareConfig = DEFAULT_CONFIG) -> "FareData":
+    """The ride data of a report: ``source`` is a Parquet folder, or a ``FareData`` already built
+    (for example over catalog tables, ``FareData(spark, "name", tables=load_catalog_tables(...))``)."""
+    if isinstance(source, FareData):
+        return source
+    return FareData(spark, source, cfg)
+
+
 # Reference SQL (DuckDB) ------------------------------------------------------------------
 #
 # The SQL below states the same rules independently of the DataFrame code, as

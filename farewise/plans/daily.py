@@ -24,6 +24,7 @@ from farewise.plans.context import (
     sql_previous_ride_cte,
     sql_rate,
     sql_scored_ctes,
+    open_data,
 )
 from farewise.plans.per_ride import SQL_PICKUP_CTE
 
@@ -95,7 +96,7 @@ def country_and_city_series(data: FareData, start: dt.date, end: dt.date) -> Dat
 
 def daily_country_kpis(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Per market and day: ride count and count and rate of the eight fare-integrity flags."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     rides = flagged_daily_rides(data, start, end)
     out = with_rates(rides.groupBy("createddate", "country").agg(*flag_aggs()))
@@ -104,7 +105,7 @@ def daily_country_kpis(spark: SparkSession, location: str, start=None, end=None)
 
 def daily_city_kpis(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """The daily flag series per city bucket: major cities by name, the rest of each market as Others."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     rides = flagged_daily_rides(data, start, end)
     out = with_rates(rides.groupBy("createddate", "country", "city_bucket").agg(*flag_aggs(FLAGS[1:])), FLAGS[1:])
@@ -143,7 +144,7 @@ def area_series(scored: DataFrame) -> DataFrame:
 
 def daily_area_kpis(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Daily gross KPIs per area: issue and scenario counts, scaled rides, mean gap, pricing residual, six rates."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return area_series(data.scored(start, end))
 
@@ -175,7 +176,7 @@ def digest(data: FareData, day: dt.date) -> DataFrame:
 
 def daily_digest(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Daily digest of the 29 days up to report date D, with gap sums, means and flag counts."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     # Published order: newest day first, then area, scenario and issue type.
     return digest(data, data.report_date(day)).orderBy(
         F.col("createddate").desc(), F.col("area_code").asc_nulls_last(),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewise.operators import flags, rides, scoring
-from farewise.plans.context import FareData, sql_scored_ctes
+from farewise.plans.context import FareData, sql_scored_ctes, open_data
 
 
 def ride_level_detail(spark: SparkSession, location: str, day=None) -> DataFrame:
@@ -17,7 +17,7 @@ def ride_level_detail(spark: SparkSession, location: str, day=None) -> DataFrame
     A NULL quote value or receipt total stays NULL here, so the gap is NULL
     and the row is ``unclassified``; repeated quote rows each give a row.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     start = day - dt.timedelta(days=28)
     df = rides.rides_with_quote(data.tables, start, day, data.cfg, dedupe=False)

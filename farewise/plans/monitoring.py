@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farewise.operators.history import long_series, with_history
 from farewise.plans import daily
-from farewise.plans.context import FareData
+from farewise.plans.context import FareData, open_data
 from farewise.plans.daily import KPIS, sql_flag_select, sql_flagged_ctes
 
 
@@ -31,28 +31,28 @@ def country_history(data: FareData, day: dt.date, kpis=KPIS) -> DataFrame:
 
 def period_deltas(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Day, week and 28-day change of each market KPI rate on report date D, by calendar date."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     return country_history(data, day).select("country", "kpi", "value", "dod", "wow", "mom")
 
 
 def major_shift(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Market KPI rates on D above their mean over the previous seven calendar days."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     return country_history(data, day).select("country", "kpi", "value", "avg7", "major_shift")
 
 
 def sigma_exception(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Market KPI rates on D above their 28-day mean plus two sample standard deviations."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     return country_history(data, day).select("country", "kpi", "value", "avg28", "sd28", "threshold", "exception")
 
 
 def trend_strip(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Cumulative and residual shock rates of the two days before D, per market, for the report header."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     hist = country_history(data, day, ("pct_cumulative_shock", "pct_increase_pricing"))
 
@@ -69,7 +69,7 @@ def trend_strip(spark: SparkSession, location: str, day=None) -> DataFrame:
 
 def spillover_watch(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Daily spillover recovery rate per market on D against its mean over the prior seven days."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     hist = country_history(data, day, ("pct_spillover_recovery",))
     return hist.select(
@@ -95,7 +95,7 @@ def exceptions_of_series(series: DataFrame) -> DataFrame:
 
 def exception_digest(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Every market or city KPI on D that broke its 28-day two-sigma threshold."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     out = exceptions_of_series(report_series(data, day)).filter(F.col("createddate") == F.lit(day))
     return out.drop("createddate")
@@ -108,7 +108,7 @@ def investigation_leads(spark: SparkSession, location: str, start=None, end=None
     exceptions come from the same windows, so a range of report dates costs
     one pass over the rides.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     series = daily.country_and_city_series(data, start - dt.timedelta(days=28), end)
     exc = exceptions_of_series(series).filter(F.col("createddate").between(F.lit(start), F.lit(end)))

@@ -18,6 +18,7 @@ from farewise.plans.context import (
     FareData,
     sql_previous_ride_cte,
     sql_scored_ctes,
+    open_data,
 )
 from farewise.sources.tables import table_inventory
 
@@ -38,14 +39,14 @@ def scored_rides(spark: SparkSession, location: str, start=None, end=None) -> Da
     The scored rides are persisted so that further reports on the same
     ``FareData`` reuse them instead of joining the tables again.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return data.persist_scored(start, end)
 
 
 def latest_quote(spark: SparkSession, location: str) -> DataFrame:
     """For every ride (no date, area or boarding filter), the quote it was charged against."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     chosen = rides.latest_quote(data.tables.details, data.tables.quotes)
     return chosen.select(
         "rideid",
@@ -59,7 +60,7 @@ def latest_quote(spark: SparkSession, location: str) -> DataFrame:
 
 def gap_decomposition(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Each ride's gap split into ride value, hailing fee, surcharge and non-issue parts, with the identity check."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     from farewise.operators.scoring import with_components
 
@@ -70,7 +71,7 @@ def gap_decomposition(spark: SparkSession, location: str, start=None, end=None)
 
 def multiplier_mismatch(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Surge and PD multiplier mismatch of each ride under the rounded, tolerance and zero-filled rules."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = flags.with_multiplier_flags(data.scored(start, end), data.cfg)
     return df.select(
@@ -80,35 +81,35 @@ def multiplier_mismatch(spark: SparkSession, location: str, start=None, end=None
 
 def surcharge_mismatch(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Charged against quoted surcharge on withinA rides at destination, from the ride and the receipt side."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return flags.with_surcharge_flags(data.scored(start, end)).select("rideid", "details_side", "receipt_side")
 
 
 def first_offer_location(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Each ride's first valid driver offer, skipping impossible or missing coordinates."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return data.first_offers(start, end)
 
 
 def pickup_mismatch(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Distance from the quoted pickup pin to the first offer, flagged above 100 metres."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return data.with_pickup(data.scored(start, end), start, end).select("rideid", "distance_m", "pickup_mismatch")
 
 
 def previous_balance(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Each market ride's previous ride by the same passenger and the balance it left unpaid."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return spillover.previous_balance(spillover.lookback_rides(data.tables, start, end, data.cfg))
 
 
 def trip_flags(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Scaled distance, dropoff elsewhere, additional time and silent re-estimate per ride."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return flags.with_trip_flags(data.scored(start, end)).select(
         "rideid", "scaled", "not_at_dest", "additional_time", "reestimated"
@@ -117,13 +118,13 @@ def trip_flags(spark: SparkSession, location: str, start=None, end=None) -> Data
 
 def time_checks(spark: SparkSession, location: str) -> DataFrame:
     """Expected additional-time value, minutes over estimate and actual seconds for every upfront row."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     return flags.time_checks(data.tables.upfront)
 
 
 def ride_cause(spark: SparkSession, location: str, start=None, end=None, mode: str = "strict") -> DataFrame:
     """One of eight exclusive causes for each fare-shock ride, first matching rule wins."""
-    return caused_shocks(FareData(spark, location), start, end, mode).select("rideid", "fare_diff", "cause_bucket")
+    return caused_shocks(open_data(spark, location), start, end, mode).select("rideid", "fare_diff", "cause_bucket")
 
 
 def caused_shocks(data: FareData, start, end, mode: str = "strict", ladder=causes.DEFAULT_LADDER) -> DataFrame:

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewise.plans.context import FareData, as_date, report_calendar
+from farewise.plans.context import FareData, as_date, report_calendar, open_data
 from farewise.plans.daily import digest
 from farewise.plans.spillover import HEADLINE_COLUMNS, day_with_recovery, headline
 from farewise.plans.storage import output_path, write_date_partitions
@@ -50,7 +50,7 @@ def publish_daily_report(
     (``spark.checkpoint.dir``).  The returned rows are read back from the
     published table, so they are exactly what downstream readers see.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = report_day(data, run_date)
     headline_path = headline_path or output_path(spark, location, "daily_headline")
     digest_path = digest_path or output_path(spark, location, "daily_digest")

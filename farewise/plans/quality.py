@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farewise.functions.money import rate, zero
 from farewise.operators import rides
 from farewise.operators.scoring import shock
-from farewise.plans.context import FareData, sql_rate, sql_scored_ctes
+from farewise.plans.context import sql_rate, sql_scored_ctes, open_data
 
 RECEIPT_ITEMS = (
     "ridevalue", "surcharge", "intercitysurcharge", "cancellationfine", "ridehailingsurcharge", "waitingcharges",
@@ -26,7 +26,7 @@ RECEIPT_ITEM_VAT = {
 
 def receipt_identity(spark: SparkSession, location: str) -> DataFrame:
     """Pass rates of 'line items add up to the normalized total' and 'subtotal less discount is the total'."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     t = data.tables
     area = t.details.select("rideid", "area_code").join(
         t.areas.select("area_code", F.col("country_code").alias("country")), "area_code"
@@ -52,7 +52,7 @@ def receipt_identity(spark: SparkSession, location: str) -> DataFrame:
 
 def quote_identity(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Pass rates of 'quote value is the original estimate' and 'quote vat is the receipt hailing fee with VAT'."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = data.scored(start, end)
     value_ok = F.coalesce(F.col("pc_value") == F.col("originalestimatefare"), F.lit(False))
@@ -74,7 +74,7 @@ def quote_fanout(spark: SparkSession, location: str, start=None, end=None) -> Da
     quote table, combined map-side), and the per-ride counts are summed from
     those, so the check never materialises the fanned-out join itself.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     spine = rides.ride_spine(data.tables, start, end, data.cfg).select(
         "rideid", "country", F.lower("request_service").alias("svc_key")
@@ -94,7 +94,7 @@ def quote_fanout(spark: SparkSession, location: str, start=None, end=None) -> Da
 
 def null_money_profile(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Per area: NULL money inputs before they count as 0, and whether the area had any shock."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = data.scored(start, end)
     nulls = {

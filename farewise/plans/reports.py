@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farewise.operators.history import with_history
 from farewise.plans import daily
-from farewise.plans.context import FareData
+from farewise.plans.context import FareData, open_data
 from farewise.plans.daily import AREA_KPIS, KPIS, area_series
 
 # Report names of each KPI's columns: (delta stem, 7-day mean, shift flag, exception stem, ride-count column).
@@ -50,7 +50,7 @@ def _wide(hist: DataFrame, keys: list[str], kpis, stats) -> DataFrame:
 
 def daily_channel_summary(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Main daily report: market and city rows for D with seven KPIs, deltas, 7-day shift, 28-day exceptions, trend, spillover."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     hist = summary_history(data, day)
     counts = [n[4] for n in SUMMARY_NAMES.values() if n[4]]
@@ -95,7 +95,7 @@ def watched_area_history(data: FareData, day: dt.date) -> DataFrame:
 
 def watchlist_rollup(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Eight watched cities on D: six gross KPIs, each with its 7-day mean and shift flag and day, week, 28-day deltas."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     hist = watched_area_history(data, day)
     stats = ("value", "avg7", "major_shift", "dod", "wow", "mom")
@@ -115,7 +115,7 @@ def watchlist_rollup(spark: SparkSession, location: str, day=None) -> DataFrame:
 
 def major_shift_list(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Watched cities and KPIs whose rate on D is above the previous seven days' mean, with baseline and deltas."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     hist = watched_area_history(data, day)
     return hist.filter(F.col("value") > F.col("avg7")).select("area_code", "country", "kpi", "value", "avg7", "dod", "wow")
@@ -130,7 +130,7 @@ def kpi_grid(spark: SparkSession, location: str, day=None) -> DataFrame:
     Total is the market row itself, not a mean of cities; a major city without
     rides on D shows 0.0.  ``warning`` is the market's 7-day shift flag.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     hist = summary_history(data, day)
     label = F.when(F.col("grain") == "country", F.lit("Total")).otherwise(F.col("city_bucket"))

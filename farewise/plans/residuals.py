@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farewise.functions.money import avg_money, dec, money_sum, zero
 from farewise.functions.text import is_true_text, lower_eq
 from farewise.operators.scoring import shock
-from farewise.plans.context import FareData, sql_mean, sql_scored_ctes
+from farewise.plans.context import FareData, sql_mean, sql_scored_ctes, open_data
 
 PARTS = ("fare_diff", "d_ridevalue", "d_hailing", "d_surcharge", "non_issue")
 
@@ -40,7 +40,7 @@ def _identity() -> Column:
 
 def residual_decomposition(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Strict shocks by market, scenario and dropoff: part sums, shares, identity check and trip context counts."""
-    df = _shocks(FareData(spark, location), start, end)
+    df = _shocks(open_data(spark, location), start, end)
     per = df.groupBy("country", "upfrontscenario", "dropoff").agg(
         F.count(F.lit(1)).alias("shock_rides"),
         *_part_sums(),
@@ -62,7 +62,7 @@ def residual_decomposition(spark: SparkSession, location: str, start=None, end=N
 
 def residual_drilldown(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """The residual decomposition with area and charging sources added to the keys."""
-    df = _shocks(FareData(spark, location), start, end)
+    df = _shocks(open_data(spark, location), start, end)
     keys = ["country", "area_code", "upfrontscenario", "dropoff", "chargingdistancesource", "chargingtimesource"]
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("shock_rides"), *_part_sums(), _identity())
 
@@ -90,7 +90,7 @@ def explanation_column() -> Column:
 
 def explain_ride_value(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Each strict shock whose ride value moved, with its first documented explanation, totalled per explanation."""
-    df = _shocks(FareData(spark, location), start, end).filter(F.abs("d_ridevalue") > dec("0.01"))
+    df = _shocks(open_data(spark, location), start, end).filter(F.abs("d_ridevalue") > dec("0.01"))
     return df.groupBy("country", explanation_column().alias("explanation")).agg(
         F.count(F.lit(1)).alias("rides"), money_sum(F.col("d_ridevalue")).alias("sum_d_ridevalue")
     )
@@ -98,7 +98,7 @@ def explain_ride_value(spark: SparkSession, location: str, start=None, end=None)
 
 def unexplained_within_a(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """withinA rides dropped at destination whose ride value still moved, split by silent re-estimate."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = data.flagged(start, end)
     df = df.filter(lower_eq("upfrontscenario", "withina") & is_true_text("dropoffatdestination") & (F.abs("d_ridevalue") > dec("0.01")))
@@ -111,7 +111,7 @@ def unexplained_within_a(spark: SparkSession, location: str, start=None, end=Non
 
 def decomposition_identity(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Per market: rides whose gap differs from the sum of its parts, and the size of the differences."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     df = data.flagged(start, end)
     return df.groupBy("country").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farewise.config import ISSUE_TYPES
 from farewise.functions.money import avg_money, double_to_places, exact_mean, money_sum, rate
 from farewise.operators.scoring import shock
-from farewise.plans.context import FareData, sql_mean, sql_rate, sql_scored_ctes
+from farewise.plans.context import sql_mean, sql_rate, sql_scored_ctes, open_data
 
 
 def _group_issue(scored: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _group_issue(scored: DataFrame) -> DataFrame:
 
 def issue_summary(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Rides and gap size per market and issue type over a window (the report uses 30 days)."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return _group_issue(data.scored(start, end))
 
@@ -51,21 +51,21 @@ def quantum_aggs(places: int = 2, money_places: int | None = None, zero_total: b
 
 def shock_quantum(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Per market: completed rides, shocks, rate, total, mean and P90 overcharge, positive rounding gaps."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return data.scored(start, end).groupBy("country").agg(*quantum_aggs())
 
 
 def shock_quantum_by_day_area(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Shock sizing per business date and area."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     return data.scored(start, end).groupBy("createddate", "area_code", "country").agg(*quantum_aggs())
 
 
 def shock_quantum_rollup(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Shock sizing per market at four decimals, plus an all-market row that adds counts but withholds money."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     aggs = quantum_aggs(places=4, zero_total=False)
     out = data.scored(start, end).rollup("country").agg(*aggs, F.grouping("country").alias("_all"))
@@ -87,7 +87,7 @@ def approx_shock_p90(spark: SparkSession, location: str, start=None, end=None, a
     ``percentile_approx`` keeps a small quantile sketch per group and merges
     sketches across partitions, so it costs the same at any group size.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     shocks = data.scored(start, end).filter(shock("fare_diff"))
     return shocks.groupBy("createddate", "country").agg(
@@ -105,7 +105,7 @@ def daily_shock_rates(scored: DataFrame) -> DataFrame:
 
 def daily_rate_profile(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Daily gross shock rate per market profiled by weekday (1 = Monday): days, mean, lowest, highest."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     daily = daily_shock_rates(data.scored(start, end))
     pct = F.col("pct_shock").cast("double")
@@ -123,7 +123,7 @@ def daily_rate_profile(spark: SparkSession, location: str, start=None, end=None)
 
 def issue_scenario_matrix(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Rides by market and upfront scenario (as stored) against the five issue types."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     counts = [F.count_if(F.col("issue_type") == t).alias(t) for t in ISSUE_TYPES]
     return data.scored(start, end).groupBy("country", "upfrontscenario").agg(
@@ -137,7 +137,7 @@ def top_areas(spark: SparkSession, location: str, day=None, k: int = 8) -> DataF
     ``orderBy().limit(k)`` keeps the top k per partition before merging, so
     only k rows per partition reach the final ranking.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     rides = data.scored(day, day).filter(F.col("issue_type") == "increase_pricing")
     per_area = rides.groupBy("area_code", "country").agg(

@@ -21,6 +21,7 @@ from farewise.plans.context import (
     sql_previous_ride_cte,
     sql_rate,
     sql_scored_ctes,
+    open_data,
 )
 from farewise.plans.storage import output_path, write_date_partitions
 
@@ -55,7 +56,7 @@ def headline(rides: DataFrame, data: FareData) -> DataFrame:
 
 def net_shock_headline(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Alert headline for report date D per market: gross shocks, recoveries excluded, net shocks, rate and excess."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     return headline(day_with_recovery(data, day), data)
 
@@ -81,7 +82,7 @@ def backfill_headline(spark: SparkSession, location: str, start=None, end=None,
     overlapping range replaces only its own dates.  Returns the published
     rows of the range.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     path = output or output_path(spark, location, "headline_history")
     rows = headline_range(data, start, end)
@@ -109,7 +110,7 @@ def spillover_baseline(spark: SparkSession, location: str, day=None, days: int =
     own date, exactly as the daily headline sees it, so the counts equal the
     sum of the daily headlines over the window.  One pass, like the backfill.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     end = data.report_date(day)
     start = end - dt.timedelta(days=days - 1)
     lookback = data.cfg.alert_lookback_days
@@ -148,7 +149,7 @@ def net_shocks_caused(data: FareData, day: dt.date) -> DataFrame:
 
 def net_cause_mix(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Net shocks of report date D by market and alert cause: count, share of the market's net shocks, excess."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     per = net_shocks_caused(data, day).groupBy("country", "cause_bucket").agg(
         F.count(F.lit(1)).alias("shock_rides_net"), money_sum(F.col("fare_diff")).alias("excess_fare_net")
@@ -162,7 +163,7 @@ def net_cause_mix(spark: SparkSession, location: str, day=None) -> DataFrame:
 
 def spillover_monitor(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Recoveries of report date D, shock or not, by market, payment method and card flag, with the amount recovered."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     rec = day_with_recovery(data, day).filter(F.col("spillover_recovery"))
     return rec.groupBy(
@@ -172,7 +173,7 @@ def spillover_monitor(spark: SparkSession, location: str, day=None) -> DataFrame
 
 def recovery_lag_profile(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """How long after the balance-leaving ride a spillover is recovered: shares within 24 h, 7 and 30 days, longest lag."""
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     start, end = data.window(start, end)
     lo = start - dt.timedelta(days=data.cfg.alert_lookback_days)
     rec = data.with_recovery(data.scored(start, end), lo, end, rides_from=start).filter(F.col("spillover_recovery"))
@@ -201,7 +202,7 @@ def sanity_bands(spark: SparkSession, location: str, bands: DataFrame, day=None)
     ``bands`` has ``country, metric, low, high``; metrics are
     ``completed_rides``, ``pct_shock_net`` and ``pct_of_net:<cause>``.
     """
-    data = FareData(spark, location)
+    data = open_data(spark, location)
     day = data.report_date(day)
     head = headline(day_with_recovery(data, day), data)
     metrics = head.select(

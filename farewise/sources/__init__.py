@@ -3,10 +3,12 @@
 from farewise.sources.tables import (
     MissingInputError,
     RideTables,
+    load_catalog_tables,
     load_tables,
+    read_catalog_table,
     read_table,
     read_table_stream,
     table_inventory,
 )
 
-__all__ = ["MissingInputError", "RideTables", "load_tables", "read_table", "read_table_stream", "table_inventory"]
+__all__ = ["MissingInputError", "RideTables", "load_catalog_tables", "load_tables", "read_catalog_table", "read_table", "read_table_stream", "table_inventory"]

@@ -56,6 +56,23 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Catalog table ``table`` holding ride table ``name``, cast to its declared schema.
+
+    Column names are matched case-blind; a missing declared column raises.
+    """
+    try:
+        df = spark.table(table)
+    except Exception as exc:
+        raise MissingInputError(f"table {name!r} not found in the catalog as {table!r}") from exc
+    present = {c.lower(): c for c in df.columns}
+    schema = TABLE_SCHEMAS[name]
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise MissingInputError(f"table {name!r} lacks declared columns {missing}")
+    return df.select([F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class RideTables:
     """The seven ride tables as DataFrames; nothing is read until an action runs."""
@@ -85,6 +102,28 @@ def load_tables(spark: SparkSession, location: str) -> RideTables:
     )
 
 
+def load_catalog_tables(spark: SparkSession, names: dict[str, str] | None = None, prefix: str = "") -> RideTables:
+    """The ride tables from the catalog (``spark.table``), each cast to its declared schema.
+
+    ``names`` maps a ride table name (``ride_details`` ...) to its catalog
+    name; a table not listed is looked up as ``prefix + name``.
+    """
+    names = names or {}
+
+    def r(name: str) -> DataFrame:
+        return read_catalog_table(spark, names.get(name, prefix + name), name)
+
+    return RideTables(
+        details=r("ride_details"),
+        upfront=r("ride_upfront"),
+        receipts=r("ride_receipts"),
+        quotes=r("price_checks"),
+        areas=r("service_areas"),
+        events=r("ride_events"),
+        payments=r("ride_payments"),
+    )
+
+
 def table_inventory(spark: SparkSession, location: str) -> DataFrame:
     """What was read per table: rows, distinct and NULL values of its key column.
 
