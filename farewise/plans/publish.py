@@ -52,8 +52,8 @@ def publish_daily_report(
     """
     data = open_data(spark, location)
     day = report_day(data, run_date)
-    headline_path = headline_path or output_path(spark, location, "daily_headline")
-    digest_path = digest_path or output_path(spark, location, "daily_digest")
+    headline_path = headline_path or output_path(spark, data.location, "daily_headline")
+    digest_path = digest_path or output_path(spark, data.location, "daily_digest")
 
     head = headline(day_with_recovery(data, day), data)
     write_date_partitions(head, headline_path)

@@ -84,7 +84,7 @@ def backfill_headline(spark: SparkSession, location: str, start=None, end=None,
     """
     data = open_data(spark, location)
     start, end = data.window(start, end)
-    path = output or output_path(spark, location, "headline_history")
+    path = output or output_path(spark, data.location, "headline_history")
     rows = headline_range(data, start, end)
     write_date_partitions(rows, path)
     # An explicit schema reads an empty result back as empty rather than failing.

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from farewise.plans import per_ride
+from farewise.plans import per_ride, publish
 from farewise.plans import spillover as S
 from farewise.plans.context import FareData
 from farewise.sources import MissingInputError, load_catalog_tables, read_catalog_table
@@ -29,6 +29,11 @@ def test_reports_over_catalog_tables_match_the_folder(spark, sf001):
     assert _rows(per_ride.scored_rides(spark, data)) == _rows(per_ride.scored_rides(spark, sf001))
     day = "2026-06-20"
     assert _rows(S.net_shock_headline(spark, data, day)) == _rows(S.net_shock_headline(spark, sf001, day))
+    # Jobs that write take their default output folder from the data set's name.
+    got = S.backfill_headline(spark, data, start="2026-06-18", end="2026-06-20")
+    want = S.backfill_headline(spark, sf001, start="2026-06-18", end="2026-06-20")
+    assert _rows(got) == _rows(want)
+    assert _rows(publish.publish_daily_report(spark, data, "2026-06-21")) == _rows(S.net_shock_headline(spark, sf001, day))
 
 
 def test_missing_catalog_table_or_column_is_an_error(spark, sf001):
