@@ -145,6 +145,26 @@ def _wanted_sets(size: int, bits: np.ndarray):
     return run
 
 
+def _point_pairs(percent: int):
+    """Pairs of points of two leaves that lie in different groups and whose bound allows a link."""
+
+    def run(batches):
+        for batch in batches:
+            found = [np.empty((0, 2), dtype=np.int64)]
+            for row in range(batch.num_rows):
+                ia, na, ga, ca, ib, nb, gb, cb = (c[row].values.to_numpy(zero_copy_only=False) for c in batch.columns)
+                both = np.minimum(ca.reshape(-1, 1, GROUPS), cb.reshape(1, -1, GROUPS)).sum(axis=2)
+                total = na[:, None].astype(np.int64) + nb
+                ok = (both * (100 + percent) >= percent * total) & (ga[:, None] != gb)
+                ok &= 100 * np.minimum(na[:, None], nb).astype(np.int64) >= percent * np.maximum(na[:, None], nb).astype(np.int64)
+                x, y = np.nonzero(ok)
+                found.append(np.column_stack([np.minimum(ia[x], ib[y]), np.maximum(ia[x], ib[y])]))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return run
+
+
 def _linked(percent: int):
     def run(batches):
         for batch in batches:
@@ -201,40 +221,54 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         docs.mapInArrow(_postings(size, percent, buckets, tokens, order), "bucket int, known boolean, pairs binary")
         .groupBy("bucket").applyInArrow(_shared, "token long, set_a long")
     )
-    shared = work_table(shared.join(classes, "set_a").select("token", "id", F.col("n_shingles").alias("n"), "counts"))
-    members = shared.select("id").distinct()
-    sets = work_table(docs.mapInArrow(_wanted_sets(size, _id_filter(members)), "id long, shingles binary").join(members, "id", "left_semi").dropDuplicates(["id"]))
+    shared = work_table(shared.join(classes.select("set_a", "id"), "set_a").select("token", "id"))
+    points = classes.select("id", F.col("n_shingles").alias("n"), "counts")
 
     def may_link(a: str, b: str, na: str, nb: str) -> str:
         """Whether the summed minima of two points leave room for the similarity."""
         return f"aggregate(zip_with({a}, {b}, (x, y) -> least(x, y)), 0, (s, x) -> s + x) * {100 + percent}L >= {percent}L * ({na} + {nb})"
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """Of ``pairs(a, b)``, those whose full sets are similar enough; texts of other documents are only scanned."""
+        pairs = work_table(pairs)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = work_table(docs.mapInArrow(_wanted_sets(size, _id_filter(ids)), "id long, shingles binary"))
         sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
         sides = sides.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-        return sides.select("a", "b", "sa", "sb").mapInArrow(_linked(percent), "a long, b long")
-
-    # One document of each shared shingle against all others.
-    heads = shared.groupBy("token").agg(F.min(F.struct("id", "n", "counts")).alias("h"), F.count("*").alias("m")).where("m > 1")
-    near = shared.join(heads, "token").where("id <> h.id").where(may_link("counts", "h.counts", "n", "h.n"))
-    links = work_table(verified(near.select(F.col("h.id").alias("a"), F.col("id").alias("b")).distinct()))
+        return work_table(sides.select("a", "b", "sa", "sb").mapInArrow(_linked(percent), "a long, b long"))
+
+    # One document of each shared shingle against all others: the one that shares most, as an original does with its copies.
+    sizes = shared.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
+    weights = shared.join(sizes, "token").groupBy("id").agg(F.sum("m").alias("w"))
+    heads = shared.join(weights, "id").groupBy("token").agg(F.max_by("id", F.struct("w", "id")).alias("a"))
+    near = (
+        shared.join(heads, "token").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+        .join(points.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("counts").alias("ca")), "a")
+        .join(points.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("counts").alias("cb")), "b")
+        .where(may_link("ca", "cb", "na", "nb")).select("a", "b")
+    )
+    links = verified(near)
     group = components(links)
 
     # What is left: shared shingles whose documents are still in several groups.
-    open_ = shared.join(group, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed_ = open_.groupBy("token").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"), F.count("*").alias("m")).where("lo <> hi and m > 2")
-    points = open_.join(mixed_.select("token"), "token").withColumn("leaf", F.expr(f"(row_number() over (partition by token order by n, counts, id) - 1) div {LEAF}"))
-    leaves = work_table(points.groupBy("token", "leaf").agg(
-        F.min("n").alias("n_lo"), F.max("n").alias("n_hi"), F.array(*[F.max(F.col("counts")[i]) for i in range(GROUPS)]).alias("box"),
-        F.collect_list(F.struct("id", "n", "counts", "component_id")).alias("points"),
-    ))
+    left = shared.join(group, "id", "left").select("token", "id", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component_id", F.lit(-1)).alias("found"))
+    several = left.groupBy("token").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"), F.count("*").alias("m")).where("lo <> hi and m > 2")
+    left = left.join(several.select("token"), "token").join(points, "id")
+    leaves = work_table(
+        left.withColumn("leaf", F.expr(f"(row_number() over (partition by token order by found, n, counts, id) - 1) div {LEAF}"))
+        .groupBy("token", "leaf").agg(
+            F.min("n").alias("n_lo"), F.max("n").alias("n_hi"), F.min("component_id").alias("g_lo"), F.max("component_id").alias("g_hi"), F.array(*[F.max(F.col("counts")[i]) for i in range(GROUPS)]).alias("box"),
+            F.collect_list(F.struct("id", "n", "counts", "component_id")).alias("points"),
+        )
+    )
     a, b = leaves.alias("a"), leaves.alias("b")
+    side = "{0}.points.id as i{0}, {0}.points.n as n{0}, {0}.points.component_id as g{0}, flatten({0}.points.counts) as c{0}"
     pairs = (
-        a.join(b, F.expr(f"a.token = b.token and a.leaf <= b.leaf and 100L * a.n_hi >= {percent}L * b.n_lo"))
+        a.join(b, F.expr(f"a.token = b.token and a.leaf <= b.leaf and 100L * a.n_hi >= {percent}L * b.n_lo and 100L * b.n_hi >= {percent}L * a.n_lo"))
+        .where("greatest(a.g_hi, b.g_hi) <> least(a.g_lo, b.g_lo)")
         .where(may_link("a.box", "b.box", "a.n_lo", "b.n_lo"))
-        .select(F.explode("a.points").alias("p"), F.col("b.points").alias("others"))
-        .select("p", F.explode(F.expr(f"filter(others, q -> q.component_id <> p.component_id and 100L * least(q.n, p.n) >= {percent}L * greatest(q.n, p.n) and {may_link('q.counts', 'p.counts', 'q.n', 'p.n')})")).alias("q"))
-        .select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
+        .selectExpr(*side.format("a").split(", "), *side.format("b").split(", "))
+        .mapInArrow(_point_pairs(percent), "a long, b long").distinct()
     )
     group = components(links.unionByName(verified(pairs)))
     final = classes.join(group, "id", "left").select("set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
