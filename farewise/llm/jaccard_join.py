@@ -32,15 +32,17 @@ from farewise.llm.components import components
 from farewise.llm.words import mixed, shingle_sets, text_slices, work_table
 
 #: Groups that shingles are hashed into; the dimensions of a document's point.
-GROUPS = 32
-#: Most points in a leaf.
+GROUPS = 128
+#: Most points in a leaf.  Shingles shared by no more documents than that need no tree.
 LEAF = 64
+#: Largest count of a group.  Pairs of sets so large that counts may reach it are always verified.
+MOST = 32_767
 #: Frequent shingles that the common order puts last.  It only decides which shared shingle finds a pair.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 17
 #: Bits of the filter that picks the documents whose sets are needed; false hits are dropped by a join.
 FILTER_BITS = 1 << 23
 
-_DESCRIBED = "doc_id long, n_shingles int, set_a long, set_b long, counts array<int>, token long, n_docs long"
+_DESCRIBED = "doc_id long, n_shingles int, set_a long, set_b long, counts array<smallint>, token long, n_docs long"
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -55,11 +57,11 @@ def _marks(found: np.ndarray) -> tuple[int, int]:
 
 def _described(size: int):
     def run(batches):
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int32()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("counts", pa.list_(pa.int32())), ("token", pa.int64()), ("n_docs", pa.int64())])
+        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int32()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("counts", pa.list_(pa.int16())), ("token", pa.int64()), ("n_docs", pa.int64())])
         for part in text_slices(batches):
             sets = shingle_sets(part.column("text"), size)
             marks = [_marks(s) if len(s) else (0, 0) for s in sets]
-            points = [np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32) for s in sets]
+            points = [np.minimum(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS), MOST).astype(np.int16) for s in sets]
             k = len(sets)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
@@ -68,7 +70,7 @@ def _described(size: int):
                 pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()),
             ], schema=schema)
             token, n = np.unique(np.concatenate(sets), return_counts=True)
-            token, n = token[n >= 4], n[n >= 4]
+            token, n = token[n >= 2], n[n >= 2]
             none = [pa.nulls(len(token), f.type) for f in list(schema)[:5]]
             yield pa.RecordBatch.from_arrays([*none, pa.array(_signed(token)), pa.array(n.astype(np.int64))], schema=schema)
 
@@ -150,12 +152,14 @@ def _point_pairs(percent: int):
 
     def run(batches):
         for batch in batches:
+            if not batch.num_rows:
+                continue
             found = [np.empty((0, 2), dtype=np.int64)]
             for row in range(batch.num_rows):
                 ia, na, ga, ca, ib, nb, gb, cb = (c[row].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                both = np.minimum(ca.reshape(-1, 1, GROUPS), cb.reshape(1, -1, GROUPS)).sum(axis=2)
+                both = np.minimum(ca.reshape(-1, 1, GROUPS), cb.reshape(1, -1, GROUPS)).sum(axis=2, dtype=np.int64)
                 total = na[:, None].astype(np.int64) + nb
-                ok = (both * (100 + percent) >= percent * total) & (ga[:, None] != gb)
+                ok = ((both * (100 + percent) >= percent * total) | (total > MOST * 8)) & (ga[:, None] != gb)
                 ok &= 100 * np.minimum(na[:, None], nb).astype(np.int64) >= percent * np.maximum(na[:, None], nb).astype(np.int64)
                 x, y = np.nonzero(ok)
                 found.append(np.column_stack([np.minimum(ia[x], ib[y]), np.maximum(ia[x], ib[y])]))
@@ -221,12 +225,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         docs.mapInArrow(_postings(size, percent, buckets, tokens, order), "bucket int, known boolean, pairs binary")
         .groupBy("bucket").applyInArrow(_shared, "token long, set_a long")
     )
-    shared = work_table(shared.join(classes.select("set_a", "id"), "set_a").select("token", "id"))
-    points = classes.select("id", F.col("n_shingles").alias("n"), "counts")
+    shared = work_table(shared.join(classes.select("set_a", "id", F.col("n_shingles").alias("n")), "set_a").select("token", "id", "n"))
+    points = classes.select("id", "counts")
+
+    def near_size(a: str, b: str) -> str:
+        return f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
 
     def may_link(a: str, b: str, na: str, nb: str) -> str:
         """Whether the summed minima of two points leave room for the similarity."""
-        return f"aggregate(zip_with({a}, {b}, (x, y) -> least(x, y)), 0, (s, x) -> s + x) * {100 + percent}L >= {percent}L * ({na} + {nb})"
+        return f"({na} + {nb} > {MOST * 8} or aggregate(zip_with({a}, {b}, (x, y) -> least(x, y)), 0, (s, x) -> s + x) * {100 + percent}L >= {percent}L * ({na} + {nb}))"
+
+    def bounded(pairs: DataFrame) -> DataFrame:
+        """Of ``pairs(a, na, b, nb)``, those whose points allow a link."""
+        found = pairs.distinct().join(points.select(F.col("id").alias("a"), F.col("counts").alias("ca")), "a")
+        found = found.join(points.select(F.col("id").alias("b"), F.col("counts").alias("cb")), "b")
+        return found.where(may_link("ca", "cb", "na", "nb")).select("a", "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Of ``pairs(a, b)``, those whose full sets are similar enough; texts of other documents are only scanned."""
@@ -240,20 +253,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     # One document of each shared shingle against all others: the one that shares most, as an original does with its copies.
     sizes = shared.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
     weights = shared.join(sizes, "token").groupBy("id").agg(F.sum("m").alias("w"))
-    heads = shared.join(weights, "id").groupBy("token").agg(F.max_by("id", F.struct("w", "id")).alias("a"))
-    near = (
-        shared.join(heads, "token").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-        .join(points.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("counts").alias("ca")), "a")
-        .join(points.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("counts").alias("cb")), "b")
-        .where(may_link("ca", "cb", "na", "nb")).select("a", "b")
-    )
+    heads = shared.join(weights, "id").groupBy("token").agg(F.max_by(F.struct("id", "n"), F.struct("w", "id")).alias("h"))
+    near = bounded(shared.join(heads, "token").where(f"id <> h.id and {near_size('n', 'h.n')}").select(F.col("h.id").alias("a"), F.col("h.n").alias("na"), F.col("id").alias("b"), F.col("n").alias("nb")))
     links = verified(near)
     group = components(links)
 
     # What is left: shared shingles whose documents are still in several groups.
-    left = shared.join(group, "id", "left").select("token", "id", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component_id", F.lit(-1)).alias("found"))
-    several = left.groupBy("token").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"), F.count("*").alias("m")).where("lo <> hi and m > 2")
-    left = left.join(several.select("token"), "token").join(points, "id")
+    left = shared.join(group, "id", "left").select("token", "id", "n", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component_id", F.lit(-1)).alias("found"))
+    several = left.groupBy("token").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"), F.count("*").alias("m")).where("lo <> hi and m > 2").select("token", "m")
+    left = work_table(left.join(several, "token"))
+    lists = left.where(f"m <= {LEAF}").groupBy("token").agg(F.collect_list(F.struct("id", "n", "component_id")).alias("l"))
+    few = bounded(
+        lists.select("l", F.explode("l").alias("p"))
+        .select("p", F.explode(F.expr(f"filter(l, q -> q.id > p.id and q.component_id <> p.component_id and {near_size('q.n', 'p.n')})")).alias("q"))
+        .select(F.col("p.id").alias("a"), F.col("p.n").alias("na"), F.col("q.id").alias("b"), F.col("q.n").alias("nb"))
+    )
+    left = left.where(f"m > {LEAF}").join(points, "id")
     leaves = work_table(
         left.withColumn("leaf", F.expr(f"(row_number() over (partition by token order by found, n, counts, id) - 1) div {LEAF}"))
         .groupBy("token", "leaf").agg(
@@ -270,7 +285,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         .selectExpr(*side.format("a").split(", "), *side.format("b").split(", "))
         .mapInArrow(_point_pairs(percent), "a long, b long").distinct()
     )
-    group = components(links.unionByName(verified(pairs)))
+    group = components(links.unionByName(verified(few.unionByName(pairs).distinct())))
     final = classes.join(group, "id", "left").select("set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
     return described.join(final, ["set_a", "set_b"], "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
