@@ -28,7 +28,7 @@ PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence
 def _encoded(path: str, end_id: int):
     def run(batches):
         part_id, done = TaskContext.get().partitionId(), 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, 3 << 20):
             starts, ids = encoder(path).encode(part.column("text"))
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             starts = starts + np.arange(len(starts))

@@ -29,7 +29,7 @@ TOKEN_COLUMNS = "doc_id long, block long, offset long, n_tokens int, input_ids a
 def _encoded(path: str, end_id: int | None):
     def run(batches):
         block, done = None, 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, 3 << 20):
             starts, ids = encoder(path).encode(part.column("text"))
             if end_id is not None:
                 ids = np.insert(ids, starts[1:], end_id)

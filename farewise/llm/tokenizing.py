@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts whose ids a Python worker keeps.  Parts beyond these are encoded again when they recur.
-KEPT_PARTS = 600_000
+KEPT_PARTS = 200_000
 
 _SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]"
 
