@@ -35,6 +35,8 @@ from farewise.llm.words import mixed, shingle_sets, text_slices, work_table
 GROUPS = 128
 #: Most points in a leaf.  Shingles shared by no more documents than that need no tree.
 LEAF = 64
+#: The low bits of a shared shingle's hash hold the size band of its set.
+BAND = np.uint64(63)
 #: Largest count of a group.  Pairs of sets so large that counts may reach it are always verified.
 MOST = 32_767
 #: Frequent shingles that the common order puts last.  It only decides which shared shingle finds a pair.
@@ -98,15 +100,16 @@ def _postings(size: int, percent: int, buckets: int, tokens: np.ndarray, order:
                     at[at == len(tokens)] = 0
                     rank = np.where(tokens[at] == found, order[at], 0)
                 first = np.argsort(rank, kind="stable")[:most]
+                band = np.uint64(math.log(n) / math.log(100 / percent)) if percent < 100 else np.uint64(0)
                 one = np.empty((most, 3), dtype=np.uint64)
-                one[:, 0], one[:, 1], one[:, 2] = found[first], np.int64(mark[0]).view(np.uint64), rank[first] > 0
+                one[:, 0], one[:, 1], one[:, 2] = found[first] & ~BAND | band & BAND, np.int64(mark[0]).view(np.uint64), rank[first] > 0
                 entries.append(one)
             if not entries:
                 continue
             every = np.concatenate(entries)
             # A frequent shingle is dealt out by shingle and set: no bucket holds all of it.
             known = every[:, 2] > 0
-            bucket = np.where(known, mixed(every[:, 0] ^ every[:, 1]), every[:, 0]) % np.uint64(buckets) * np.uint64(2) + known
+            bucket = np.where(known, mixed(every[:, 0] ^ every[:, 1]), every[:, 0] >> np.uint64(6)) % np.uint64(buckets) * np.uint64(2) + known
             at = np.argsort(bucket, kind="stable")
             every, bucket = every[at], bucket[at]
             ends = np.flatnonzero(np.concatenate([bucket[1:] != bucket[:-1], [True]])) + 1
@@ -120,7 +123,7 @@ def _postings(size: int, percent: int, buckets: int, tokens: np.ndarray, order:
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, the (shingle, set) pairs whose shingle occurs in two sets or more."""
+    """Of one bucket, the (shingle, set) pairs whose shingle occurs in another set of about the same size."""
     kept = []
     for known in (False, True):
         rows = table.filter(pa.compute.equal(table["known"], known))["pairs"].to_pylist()
@@ -128,11 +131,12 @@ def _shared(table: pa.Table) -> pa.Table:
         pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
         pairs = pairs[np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])] if len(pairs) else pairs
         if not known and len(pairs):
-            same = pairs[1:, 0] == pairs[:-1, 0]
+            # Sizes that differ by more than a band cannot be similar enough.
+            same = (pairs[1:, 0] | BAND == pairs[:-1, 0] | BAND) & ((pairs[1:, 0] & BAND) - (pairs[:-1, 0] & BAND) <= 1)
             pairs = pairs[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
         kept.append(pairs)
     pairs = np.concatenate(kept)
-    return pa.table({"token": _signed(np.ascontiguousarray(pairs[:, 0])), "set_a": _signed(np.ascontiguousarray(pairs[:, 1]))})
+    return pa.table({"token": _signed(pairs[:, 0] | BAND), "set_a": _signed(np.ascontiguousarray(pairs[:, 1]))})
 
 
 def _wanted_sets(size: int, bits: np.ndarray):

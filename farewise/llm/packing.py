@@ -72,8 +72,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -
     )
     totals = encoded.groupBy("part").agg(F.max(F.expr("before + octet_length(ids) div 4")).alias("total"))
     bases = totals.select("part", F.expr("coalesce(sum(total) over (order by part rows between unbounded preceding and 1 preceding), 0L)").alias("base"))
-    # One row for each partition: small enough to send to every task, unless Spark's own size check says otherwise.
-    placed = encoded.join(bases, "part").select("doc_id", (F.col("base") + F.col("before")).alias("at"), "ids")
+    # The bases are one row of two numbers for each partition of the input, so every task can have them all.
+    placed = encoded.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("before")).alias("at"), "ids")
     return placed.mapInArrow(_cut(length), PIECE_COLUMNS)
 
 
