@@ -37,11 +37,20 @@ def money_sum(col: Column) -> Column:
     return F.coalesce(F.round(F.sum(col), 2), dec("0.00")).cast(MONEY_TYPE)
 
 
+def whole_quotient(num: Column, den: Column) -> Column:
+    """floor(num / den) for integral ``num >= 0`` and ``den > 0``.
+
+    The remainder is taken off first: a decimal quotient keeps few places and
+    would otherwise be rounded up to the next whole number.
+    """
+    num, den = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    return ((num - num % den) / den).cast("decimal(38,0)")
+
+
 def _round_ratio(num_units: Column, den: Column) -> Column:
     """round(num_units / den) half away from zero, for integral inputs; NULL when den is 0 or NULL."""
     den_ok = F.when(den > 0, den)
-    q = (F.abs(num_units) * 2 + den_ok).cast("decimal(38,0)")
-    quotient = F.floor(q / (den_ok * 2).cast("decimal(38,0)"))
+    quotient = whole_quotient(F.abs(num_units) * 2 + den_ok, den_ok * 2)
     return F.when(num_units < 0, -quotient).otherwise(quotient)
 
 

@@ -103,7 +103,9 @@ def explain_movement(spark: SparkSession, location: str, day=None, base_day=None
     data = open_data(spark, location)
     day = data.report_date(day)
     base_day = day - dt.timedelta(days=1) if base_day is None else data.report_date(base_day)
-    both = _day_members(data, day).unionByName(_day_members(data, base_day))
+    both = _day_members(data, day)
+    if base_day != day:
+        both = both.unionByName(_day_members(data, base_day))
     on_day = F.col("createddate") == F.lit(day)
     on_base = F.col("createddate") == F.lit(base_day)
     per = both.groupBy("country", "dimension", "member").agg(

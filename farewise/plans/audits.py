@@ -116,7 +116,7 @@ def min_fare_from_formula(col: Column) -> Column:
     """The number right after a leading 'max(' of a taximeter formula (case and blanks ignored), else NULL."""
     text = F.lower(F.regexp_replace(col, r"\s+", ""))
     num = F.regexp_extract(text, r"^max\(([0-9]+(?:\.[0-9]+)?)", 1)
-    return F.when(num != "", num).try_cast("decimal(12,2)")
+    return F.when(num != "", num).try_cast("decimal(18,6)")
 
 
 def quote_audit(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:

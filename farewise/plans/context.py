@@ -65,10 +65,6 @@ def report_calendar(run_date, cfg: FareConfig = DEFAULT_CONFIG) -> ReportCalenda
     )
 
 
-# Date span of each location, per Spark application.
-_SPANS: dict[tuple[str, str], tuple] = {}
-
-
 class FareData:
     """The ride tables of one location plus the frames every report derives from them."""
 
@@ -82,8 +78,8 @@ class FareData:
         """Tables are read from the Parquet folder ``location``, unless ``tables`` are given.
 
         With ``tables`` (for example from ``sources.load_catalog_tables``),
-        ``location`` only names the data set: it keys the cached date span and
-        the default output folders of jobs.
+        ``location`` only names the data set: it keys the default output folders
+        of jobs.
         """
         self.spark = spark
         self.location = location
@@ -93,12 +89,9 @@ class FareData:
 
     @cached_property
     def span(self) -> tuple[dt.date | None, dt.date | None]:
-        """First and last business date of ride_details (one small aggregate, once per application)."""
-        key = (self.spark.sparkContext.applicationId, self.location)
-        if key not in _SPANS:
-            row = self.tables.details.agg(F.min("createddate"), F.max("createddate")).first()
-            _SPANS[key] = (row[0], row[1])
-        return _SPANS[key]
+        """First and last business date of ride_details, as they are when this object first needs them."""
+        row = self.tables.details.agg(F.min("createddate"), F.max("createddate")).first()
+        return row[0], row[1]
 
     def window(self, start=None, end=None) -> tuple[dt.date, dt.date]:
         """A date range; a missing bound defaults to the first or last date in the data."""

@@ -68,21 +68,20 @@ def ride_audit(data: FareData, ids: DataFrame) -> DataFrame:
     df = flags.with_trip_flags(flags.with_surcharge_flags(flags.with_multiplier_flags(df, data.cfg)))
     times = flags.time_checks(data.tables.upfront.join(ids.select("rideid").distinct(), "rideid", "left_semi"))
     df = df.join(times, "rideid", "left")
-    quote_cols = [c for c in df.columns if c.startswith("pc_")]
-    return df.select(
-        "rideid", "country", "area_code", "createddate", "created", "request_service", "modeofpayment",
-        *quote_cols,
-        "ride_surcharge", "ride_intercitysurcharge", "ride_surgemultiplier", "ride_discriminationmultiplier",
-        "upfrontscenario", "dropoffatdestination", "originalestimatefare", "appliedestimatefare", "additionaltimevalue",
-        "actualtime", "appliedestimatetime", "additionaltimecomp", "factorforadditionaltime",
-        "ridevalue", "vatonridevalue", "receipt_surcharge", "vatonsurcharge", "ridehailingsurcharge",
-        "vatonridehailingsurcharge", "cancellationfine", "waitingcharges", "discount", "vatondiscount",
-        "totalamountwithtax",
+    worked_out = [
         "surcharge_gross", "pricecheck_shown", "normalized_receipt", "fare_diff", "non_issue", "residual",
         "issue_type", "d_ridevalue", "d_hailing", "d_surcharge",
         "expected_additional_value", "minutes_over_estimate", "actual_seconds", "additional_value_diff",
         "surge_zero_filled", "pd_zero_filled", "details_side", "receipt_side", "reestimated",
-    )
+    ]
+    inputs = [
+        c for part in (
+            ["country"], rides.details_renamed(data.tables.details).columns,
+            [c for c in df.columns if c.startswith("pc_")], data.tables.upfront.columns,
+            rides.receipts_renamed(data.tables.receipts).columns,
+        ) for c in part if c not in worked_out
+    ]
+    return df.select("rideid", *[c for c in dict.fromkeys(inputs) if c != "rideid"], *worked_out)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------

@@ -56,10 +56,10 @@ def publish_daily_report(
     digest_path = digest_path or output_path(spark, data.location, "daily_digest")
 
     head = headline(day_with_recovery(data, day), data)
-    write_date_partitions(head, headline_path)
+    write_date_partitions(head, headline_path, dates=[day])
 
     dig = digest(data, day).withColumn("report_date", F.lit(day))
-    write_date_partitions(dig, digest_path)
+    write_date_partitions(dig, digest_path, dates=[day])
 
     # An explicit schema reads a day without rides back as no rows rather than failing.
     published = spark.read.schema(head.schema).parquet(headline_path)

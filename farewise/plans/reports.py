@@ -128,7 +128,7 @@ def kpi_grid(spark: SparkSession, location: str, day=None) -> DataFrame:
     """Per market and KPI: rate and its day, week and 28-day change by major city, Others and Total, one decimal.
 
     Total is the market row itself, not a mean of cities; a major city without
-    rides on D shows 0.0.  ``warning`` is the market's 7-day shift flag.
+    rides on D shows 0.0, and a change without a day to compare with is NULL.  ``warning`` is the market's 7-day shift flag.
     """
     data = open_data(spark, location)
     day = data.report_date(day)
@@ -139,12 +139,12 @@ def kpi_grid(spark: SparkSession, location: str, day=None) -> DataFrame:
     warning = hist.filter(F.col("grain") == "country").select("country", "kpi", F.col("major_shift").alias("warning"))
     cities = [c for cs in data.cfg.major_cities.values() for c in cs]
     columns = [*cities, "Others", "Total"]
-    grid = cells.groupBy("country", "kpi", "measure").pivot("column", columns).agg(F.first("v"))
+    grid = cells.groupBy("country", "kpi", "measure").pivot("column", columns).agg(F.first(F.struct("v")))
     zero = F.lit(0).cast("decimal(12,1)")
     out = [F.col("country"), F.col("kpi"), F.col("measure")]
     for city in columns:
         own = F.lit(True) if city in ("Others", "Total") else F.col("country").isin(
             *[m for m, cs in data.cfg.major_cities.items() if city in cs]
         )
-        out.append(F.when(own, F.coalesce(F.col(city), zero)).cast("decimal(12,1)").alias(city))
+        out.append(F.when(own, F.when(F.col(city).isNull(), zero).otherwise(F.col(city)["v"])).cast("decimal(12,1)").alias(city))
     return grid.select(*out).join(warning, ["country", "kpi"], "left")

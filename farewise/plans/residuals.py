@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewise.functions.money import avg_money, dec, money_sum, zero
+from farewise.functions.money import avg_money, dec, money_sum, whole_quotient, zero
 from farewise.functions.text import is_true_text, lower_eq
 from farewise.operators.scoring import shock
 from farewise.plans.context import FareData, sql_mean, sql_scored_ctes, open_data
@@ -18,7 +18,7 @@ def share(part: str, whole: str = "sum_fare_diff") -> Column:
     num = (F.col(part) * 100).cast("decimal(38,0)") * 1000
     den = (F.col(whole) * 100).cast("decimal(38,0)")
     den_ok = F.when(den != 0, den)
-    q = F.floor((F.abs(num) * 2 + F.abs(den_ok)) / (F.abs(den_ok) * 2))
+    q = whole_quotient(F.abs(num) * 2 + F.abs(den_ok), F.abs(den_ok) * 2)
     signed = F.when((num < 0) != (den_ok < 0), -q).otherwise(q)
     return (signed.cast("decimal(38,0)") / 10).cast("decimal(12,1)")
 

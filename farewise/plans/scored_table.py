@@ -59,10 +59,10 @@ def write_scored_table(scored: DataFrame, path: str) -> None:
 def merge_scored(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Update or insert ``updates`` into the scored table at ``path``, matched on ``rideid``.
 
-    ``updates`` holds at most one row per ride.  Only the dates present in
-    ``updates`` are read and rewritten.
+    ``updates`` holds at most one row per ride.  They are computed once.  Only
+    the dates present in ``updates`` are read and rewritten.
     """
-    updates = updates.select(*SCORED_COLUMNS)
+    updates = materialize(updates.select(*SCORED_COLUMNS))
     days = updates.select("createddate").distinct()
     current = spark.read.parquet(path).join(days, "createddate", "left_semi")
     kept = current.join(updates.select("rideid"), "rideid", "left_anti")

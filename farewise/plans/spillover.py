@@ -86,7 +86,7 @@ def backfill_headline(spark: SparkSession, location: str, start=None, end=None,
     start, end = data.window(start, end)
     path = output or output_path(spark, data.location, "headline_history")
     rows = headline_range(data, start, end)
-    write_date_partitions(rows, path)
+    write_date_partitions(rows, path, dates=[start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
     # An explicit schema reads an empty result back as empty rather than failing.
     published = spark.read.schema(rows.schema).parquet(path)
     return published.filter(F.col("report_date").between(F.lit(start), F.lit(end))).select(*HEADLINE_COLUMNS)

@@ -9,12 +9,14 @@ alone, so no date is ever duplicated.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,9 +45,14 @@ def output_path(spark: SparkSession, location: str, table: str) -> str:
     return f"{base.rstrip('/')}/farewise/{tag}/{table}"
 
 
-def write_date_partitions(df: DataFrame, path: str, column: str = "report_date", spread_by: str | None = None) -> None:
+def write_date_partitions(
+    df: DataFrame, path: str, column: str = "report_date", spread_by: str | None = None, dates: list[dt.date] | None = None
+) -> None:
     """Replace the date partitions present in ``df`` and keep all others (dynamic overwrite).
 
+    ``dates`` are the dates that ``df`` stands for.  One of them that has no rows
+    now, but had some before, is replaced by an empty partition.
+
     Report tables are small, so each date goes to one task and one file.  A
     large table passes ``spread_by`` (a high-cardinality column): rows are
     range-partitioned on ``(date, spread_by)`` so every task writes an even
@@ -55,12 +62,21 @@ def write_date_partitions(df: DataFrame, path: str, column: str = "report_date",
         arranged = df.repartition(column)
     else:
         arranged = df.repartitionByRange(column, spread_by)
+    seen = Observation()
+    if dates:
+        arranged = arranged.observe(seen, *[F.count_if(F.col(column) == F.lit(d)).alias(str(d)) for d in dates])
     (
         arranged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
+    empty = [d for d in dates if not seen.get[str(d)]] if dates else []
+    if empty:
+        published = df.sparkSession.read.schema(df.schema).parquet(path)
+        stale = published.where(F.col(column).isin(empty)).select(column).distinct().collect()
+        for (day,) in stale:
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={day}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 def read_receipts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the export as a receipt row plus ``_corrupt_line`` (NULL when the line parsed).
 
-    Empty fields become NULL, strings included.
+    ``source_file`` names the file of each line.  Empty fields become NULL,
+    strings included.
     """
     schema = T.StructType(list(RIDE_RECEIPTS.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     return (
@@ -43,6 +44,7 @@ def read_receipts_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
+        .withColumn("source_file", F.col("_metadata.file_path"))
     )
 
 
@@ -64,7 +66,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     parsed = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in RIDE_RECEIPTS.fieldNames())
     return lines.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
         F.col(CORRUPT_COLUMN).alias("line_text"),
-        F.input_file_name().alias("source_file"),
+        "source_file",
         parsed.alias("fields_parsed"),
     )
 

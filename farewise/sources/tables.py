@@ -20,19 +20,11 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
-# Paths whose schema was already checked, per Spark application.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def check_table(spark: SparkSession, path: str, name: str) -> None:
     """Fail unless ``path`` holds a table with every declared column of ``name``.
 
-    Only the file schema is read (a footer read, no data scan).  A path is
-    checked once per Spark application.
+    Only the file schema is read (a footer read, no data scan).
     """
-    key = (spark.sparkContext.applicationId, path)
-    if key in _CHECKED:
-        return
     schema = TABLE_SCHEMAS[name]
     try:
         found = spark.read.parquet(path).schema
@@ -42,7 +34,6 @@ def check_table(spark: SparkSession, path: str, name: str) -> None:
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingInputError(f"table {name!r} lacks declared columns {missing}")
-    _CHECKED.add(key)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -52,12 +52,12 @@ def test_kpi_grid_total_is_market_row(spark, sf001):
         assert row.Total == one_place(d.value)
         if d.dod is not None:
             assert grid[(d.country, d.kpi, "DoD")].Total == one_place(d.dod)
-    # A city of the other market is blank, a city of this market without rides is 0.0.
-    for (country, _, _), row in grid.items():
+    # A city of the other market is blank, a city of this market without rides is 0.0; a change may have nothing to compare with.
+    for (country, _, measure), row in grid.items():
         if country == "SA":
-            assert row.AMM is None and row.RUH is not None
+            assert row.AMM is None and (measure != "%inc" or row.RUH is not None)
         else:
-            assert row.RUH is None and row.AMM is not None
+            assert row.RUH is None and (measure != "%inc" or row.AMM is not None)
 
 
 def test_watchlist_and_shift_list(spark, sf001):
