@@ -43,7 +43,8 @@ def _encoded(path: str, end_id: int):
 
 def _cut(length: int):
     def run(batches):
-        for batch in batches:
+        # A few documents at a time: a batch of ids is many times larger than a batch of numbers.
+        for batch in (b.slice(first, 500) for b in batches for first in range(0, b.num_rows, 500)):
             rows: list[list] = [[] for _ in range(7)]
             for doc_id, at, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "at", "ids"))):
                 n, first = len(ids) // 4, 0
