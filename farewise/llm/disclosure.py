@@ -98,7 +98,7 @@ def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str,
     return out
 
 
-_FOUND = "doc_id long, row long, spans array<string>, mentions array<struct<entity:string,context:long,words:array<struct<term:string,start:int,end:int>>>>"
+_FOUND = "doc_id long, text_hash long, row long, spans array<string>, mentions array<struct<entity:string,context:long,words:array<struct<term:string,start:int,end:int>>>>"
 
 
 def _found(batches):
@@ -117,7 +117,10 @@ def _found(batches):
             ])
         rows = np.arange(row, row + part.num_rows)
         row += part.num_rows
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows), pa.array(spans, pa.list_(pa.string())), pa.array(mentions, kind)], ["doc_id", "row", "spans", "mentions"])
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), part.column("text_hash"), pa.array(rows), pa.array(spans, pa.list_(pa.string())), pa.array(mentions, kind)],
+            ["doc_id", "text_hash", "row", "spans", "mentions"],
+        )
 
 
 def _counted(bits: np.ndarray):
@@ -158,19 +161,19 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, least_contexts: int = 3,
 
 
 def personal_spans(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.5) -> DataFrame:
-    """All personal data of every whole text: ``doc_id``, ``spans`` and ``term_spans``, as ``kind:start:end`` in code points.
+    """All personal data of every whole text: ``doc_id``, ``text_hash``, ``spans`` and ``term_spans``, as ``kind:start:end`` in code points.
 
     One row for each row of ``docs(doc_id, text)``; a NULL or empty text has no
     spans.  ``spans`` come by kind as in ``KINDS``, then by start; ``term_spans``
     are the words that disclose an entity mentioned beside them, by start.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     found = work_table(docs.mapInArrow(_found, _FOUND))
     terms = disclosing_terms(found, docs, least_contexts, threshold)
     words = found.select("row", F.explode("mentions").alias("m")).select("row", "m.entity", F.explode("m.words").alias("w")).select("row", "entity", "w.*")
     extra = words.join(terms, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("s"))
     extra = extra.select("row", F.expr("transform(s, x -> concat('term:', x.start, ':', x.end))").alias("term_spans"))
-    return found.join(extra, "row", "left").select("doc_id", "spans", F.coalesce("term_spans", F.array().cast("array<string>")).alias("term_spans"))
+    return found.join(extra, "row", "left").select("doc_id", "text_hash", "spans", F.coalesce("term_spans", F.array().cast("array<string>")).alias("term_spans"))
 
 
 def _masked(batches):
@@ -193,10 +196,14 @@ def _masked(batches):
 def sanitised(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.5) -> DataFrame:
     """``docs`` with personal data and disclosing words in ``text`` replaced by general terms; other columns stay.
 
-    Rows that repeat a ``doc_id`` must have the same text.
+    Rows that repeat a ``doc_id`` or have none are each treated by their own text.
     """
-    spans = personal_spans(docs, least_contexts, threshold).select("doc_id", F.concat("spans", "term_spans").alias("__spans")).where("size(__spans) > 0")
-    return docs.join(spans.dropDuplicates(["doc_id"]), "doc_id", "left").select(*docs.columns, "__spans").mapInArrow(_masked, docs.schema)
+    spans = personal_spans(docs, least_contexts, threshold).select(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.concat("spans", "term_spans").alias("__spans")
+    )
+    spans = spans.where("size(__spans) > 0").dropDuplicates(["__id", "__hash"])
+    own = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
+    return docs.join(spans, own, "left").select(*docs.columns, "__spans").mapInArrow(_masked, docs.schema)
 
 
 def document_spans(spark, location: str) -> DataFrame:

@@ -100,9 +100,10 @@ def _postings(size: int, percent: int, buckets: int, tokens: np.ndarray, order:
                     at[at == len(tokens)] = 0
                     rank = np.where(tokens[at] == found, order[at], 0)
                 first = np.argsort(rank, kind="stable")[:most]
-                band = np.uint64(math.log(n) / math.log(100 / percent)) if percent < 100 else np.uint64(0)
+                # The last band holds all larger sets, so neighbouring sizes never lie more than a band apart.
+                band = np.uint64(min(63, int(math.log(n) / math.log(100 / percent)))) if percent < 100 else np.uint64(0)
                 one = np.empty((most, 3), dtype=np.uint64)
-                one[:, 0], one[:, 1], one[:, 2] = found[first] & ~BAND | band & BAND, np.int64(mark[0]).view(np.uint64), rank[first] > 0
+                one[:, 0], one[:, 1], one[:, 2] = found[first] & ~BAND | band, np.int64(mark[0]).view(np.uint64), rank[first] > 0
                 entries.append(one)
             if not entries:
                 continue
@@ -203,11 +204,12 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Groups of documents joined by links of Jaccard similarity ``percent`` / 100 or more.
 
-    ``docs`` needs ``doc_id`` (an integer, not NULL) and ``text``; further
-    columns are ignored.  Returns one row for each row of ``docs``: ``doc_id``,
+    ``docs`` needs ``doc_id`` (an integer) and ``text``; further columns are
+    ignored.  Returns one row for each row of ``docs``: ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links
     reach.  A NULL or empty text, or one of white space only, has no shingles and
-    links with nothing.  Repeated rows link with each other.
+    links with nothing.  Repeated rows link with each other.  A row without a
+    ``doc_id`` gets the group of the documents with the same shingles, or NULL.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = work_table(docs.mapInArrow(_described(size), _DESCRIBED))
@@ -220,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     tokens, order = tokens[at], (len(tokens) - at).astype(np.int64)
     described = described.where("token is null").drop("token", "n_docs")
     classes = work_table(
-        described.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles", "counts").agg(F.min("doc_id").alias("id"))
+        described.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles", "counts").agg(F.min("doc_id").alias("id"))
     )
     volume = classes.agg(F.sum("n_shingles")).first()[0] or 0
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -249,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         """Of ``pairs(a, b)``, those whose full sets are similar enough; texts of other documents are only scanned."""
         pairs = work_table(pairs)
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = work_table(docs.mapInArrow(_wanted_sets(size, _id_filter(ids)), "id long, shingles binary"))
+        sets = work_table(docs.where("doc_id is not null").mapInArrow(_wanted_sets(size, _id_filter(ids)), "id long, shingles binary"))
         sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
         sides = sides.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
         return work_table(sides.select("a", "b", "sa", "sb").mapInArrow(_linked(percent), "a long, b long"))

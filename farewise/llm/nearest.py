@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a cell's two sides, and of a tile.
-CELL_ROWS, CELL_QUERIES, TILE = 65_536, 8_192, 256
+CELL_ROWS, CELL_QUERIES, TILE = 65_536, 8_192, 64
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -72,11 +72,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` needs ``vec_id`` and ``embedding``.  Returns ``query_id, rank,
     vec_id, score``, ties to the smaller ``vec_id``.  Vectors that are NULL,
     empty, zero, or hold NULL or non-finite parts take no part; nor do those
-    whose length differs from the most common one.  Rows with the query's own id
+    whose length differs from the most common one or whose ``vec_id`` is NULL.  Rows with the query's own id
     are not its neighbours.  With fewer than ``k`` others, all are returned.
     """
     usable = "forall(vector, v -> v is not null and not isnan(v) and abs(v) <= 1.7976931348623157E308D) and exists(vector, v -> v <> 0)"
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks")).where(usable)
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks")).where(usable).where("vec_id is not null")
     sizes = rows.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).orderBy(F.desc("n"), "d").first()
     dims, n, q = sizes or (0, 0, 0)
     rows = rows.where(F.size("vector") == dims)

@@ -33,6 +33,9 @@ MEASURES = {
 #: Cutoffs tried for each measure, in thousandths.
 CUTOFFS = (20, 50, 100, 200, 300, 500, 700, 900)
 
+#: Strata that are bounded on their own; smaller ones are bounded together.
+STRATA = 200
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_bars", "n_capitals", "n_shouts")
 
 
@@ -105,25 +108,28 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, limit:
     ``measured`` holds the counts and the column ``stratum``; ``labels`` holds
     ``doc_id`` and ``quality`` (1: good).  Every good labelled document counts.
     Strata too small to bound the rate under ``limit`` even without a single
-    false rejection are pooled into one.
+    false rejection are pooled into one, as are those after the ``STRATA`` largest.
     """
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").where("n_words > 0")
     hits = [
         F.count_if(F.expr(f"{what} >= {cut}")).alias(f"{name}:{cut}") for name, what in MEASURES.items() for cut in CUTOFFS
     ]
-    rows = [r.asDict() for r in good.groupBy(F.substring(F.coalesce(F.col(stratum).cast("string"), F.lit("")), 1, 8).alias("stratum")).agg(F.count("*").alias("n"), *hits).orderBy(F.desc("n")).limit(200).collect()]
-    tests = len(hits) * (len(rows) + 1)
+    strata = work_table(good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *hits)).drop("stratum")
+    rows = [r.asDict() for r in strata.orderBy(F.desc("n")).limit(STRATA).collect()]
+    every = strata.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).alias(c) for c in strata.columns]).first().asDict()
+    rows.append({k: v - sum(r[k] for r in rows) for k, v in every.items()})
+    tests = len(hits) * len(rows)
     enough = math.log(tests / risk) / -math.log1p(-limit)
     groups = [r for r in rows if r["n"] >= enough]
     small = [r for r in rows if r["n"] < enough]
     if small:
-        groups.append({k: sum(r[k] for r in small) for k in small[0] if k != "stratum"})
+        groups.append({k: sum(r[k] for r in small) for k in every})
     groups = [g for g in groups if g["n"]]
     if not groups or sum(g["n"] for g in groups) < enough:
         return {}
     if groups[-1]["n"] < enough and len(groups) > 1:
         last = groups.pop()
-        groups[-1] = {k: v + last[k] for k, v in groups[-1].items() if k != "stratum"}
+        groups[-1] = {k: v + last[k] for k, v in groups[-1].items()}
     return {
         name: min(fit)
         for name in MEASURES

@@ -15,6 +15,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +23,21 @@ from farewise.llm.tokenizing import encoder
 from farewise.llm.words import text_slices
 from farewise.plans.storage import shared_dir
 
-#: Columns of a token table: ``block`` is the first doc_id of the file part, ``offset`` counts the ids before the document in it.
-TOKEN_COLUMNS = "doc_id long, block long, offset long, n_tokens int, input_ids array<int>"
+#: Columns of a token table: ``block`` is the number of the file part in ``doc_id`` order, ``offset`` counts the ids before the document in it.
+TOKEN_COLUMNS = "doc_id long, block int, offset long, n_tokens int, input_ids array<int>"
 
 
 def _encoded(path: str, end_id: int | None):
     def run(batches):
-        block, done = None, 0
+        block, done = TaskContext.get().partitionId(), 0
         for part in text_slices(batches, 3 << 20):
             starts, ids = encoder(path).encode(part.column("text"))
             if end_id is not None:
                 ids = np.insert(ids, starts[1:], end_id)
                 starts = starts + np.arange(len(starts))
-            if block is None:
-                block = part.column("doc_id")[0].as_py()
             n = part.num_rows
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array([block] * n, pa.int64()), pa.array(done + starts[:-1]),
+                part.column("doc_id"), pa.array([block] * n, pa.int32()), pa.array(done + starts[:-1]),
                 pa.array(np.diff(starts).astype(np.int32)), pa.ListArray.from_arrays(starts.astype(np.int32), ids.view(np.int32)),
             ], ["doc_id", "block", "offset", "n_tokens", "input_ids"])
             done += int(starts[-1])
@@ -51,8 +50,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
 
     ``tokenizer`` is a vocabulary file of the ``tokenizers`` library that all
     executors can read; ``end_id`` closes each document.  A NULL or empty text has
-    the end id only.  ``doc_id`` must not be NULL; rows that repeat an id are all
-    written, next to each other.  An empty table gives a table without rows.
+    the end id only.  Rows that repeat a ``doc_id`` are all written, next to each
+    other, and rows without one before all others.  An empty table gives a table without rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // part_rows + 1)

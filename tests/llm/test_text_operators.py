@@ -167,6 +167,35 @@ def test_quality_scores_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found if 400 <= r.doc_id < 600]) > 0.97
 
 
+def test_missing_and_repeated_ids(spark, vocabulary, tmp_path):
+    """Each row is treated by its own text, whether its id is missing, repeated or its own."""
+    text = " ".join(f"w{i}" for i in range(20))
+    rows = [(None, text), (None, "mail me at bob@example.org"), (5, text), (5, "call +1 (017) 555-7713 now"), (5, text), (7, "other words")]
+    docs = frame(spark, rows)
+    groups = jaccard_join.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in groups) == [(0, 1, 0), (0, 16, 5), (5, 1, 5), (5, 16, 5), (5, 16, 5), (7, 1, 7)]
+    clean = [r.text for r in disclosure.sanitised(docs).collect()]
+    assert sorted(clean) == sorted([text, "mail me at [EMAIL]", text, "call [PHONE] now", text, "other words"])
+    token_tables.write_tokens(docs, f"{tmp_path}/tokens", vocabulary, end_id=2)
+    tokens = token_tables.read_tokens(spark, f"{tmp_path}/tokens")
+    ids = sorted([*expected_ids(vocabulary, t), 2] for _, t in rows)
+    assert sorted(r.input_ids for r in tokens.join(token_tables.block_starts(tokens), "block").collect()) == ids
+    assert packing.pack(docs, vocabulary).agg(F.sum("length")).first()[0] == sum(map(len, ids))
+    assert piece_counts.count_pieces(docs, vocabulary).count() == quality_rules.measure(docs).count() == 6
+    labels = spark.createDataFrame([(None, 1), (5, None), (7, 1)], "doc_id long, quality int")
+    assert quality_classifier.score_documents(docs, labels).count() == quality_rules.judge(docs.withColumn("lang", F.lit(None).cast("string")), labels).count() == 6
+    vectors = spark.createDataFrame([(None, [1.0, 0.0]), (0, [1.0, 0.1]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert [(r.query_id, r.vec_id) for r in nearest.nearest(vectors, F.expr("vec_id % 50 = 0")).collect()] == [(0, 1)]
+
+
+def test_small_strata_count_together(spark):
+    docs = [(i, " ".join(f"w{i}x{j}" + ("$" if i >= 300 else "") for j in range(60)), f"s{i if i >= 300 else 0}") for i in range(900)]
+    measured = quality_rules.measure(frame(spark, [d[:2] for d in docs])).join(spark.createDataFrame([(i, s) for i, _, s in docs], "doc_id long, stratum string"), "doc_id")
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in docs], "doc_id long, quality int")
+    cutoffs = quality_rules.choose_cutoffs(measured, labels, "stratum")
+    assert "symbol_rate" not in cutoffs and "bar_rate" in cutoffs
+
+
 def test_nearest_equal_brute_force(spark):
     x = np.random.default_rng(1).normal(size=(300, 24)).round(2)
     x[7] = x[9] = x[50]
