@@ -124,7 +124,12 @@ def _postings(size: int, percent: int, buckets: int, tokens: np.ndarray, order:
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, the (shingle, set) pairs whose shingle occurs in another set of about the same size."""
+    """Of one bucket, the (shingle, set) pairs whose shingle occurs in another set of about the same size.
+
+    Near copies share many shingles, and all of those lead to the same pairs of
+    sets.  So a shingle whose sets are all here is named after them, and shingles
+    with the same sets become one.
+    """
     kept = []
     for known in (False, True):
         rows = table.filter(pa.compute.equal(table["known"], known))["pairs"].to_pylist()
@@ -135,6 +140,10 @@ def _shared(table: pa.Table) -> pa.Table:
             # Sizes that differ by more than a band cannot be similar enough.
             same = (pairs[1:, 0] | BAND == pairs[:-1, 0] | BAND) & ((pairs[1:, 0] & BAND) - (pairs[:-1, 0] & BAND) <= 1)
             pairs = pairs[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        if not known and len(pairs):
+            firsts = np.flatnonzero(np.concatenate([[True], pairs[1:, 0] | BAND != pairs[:-1, 0] | BAND]))
+            names = mixed(np.add.reduceat(mixed(pairs[:, 1]), firsts))
+            pairs[:, 0] = np.repeat(names, np.diff(np.concatenate([firsts, [len(pairs)]])))
         kept.append(pairs)
     pairs = np.concatenate(kept)
     return pa.table({"token": _signed(pairs[:, 0] | BAND), "set_a": _signed(np.ascontiguousarray(pairs[:, 1]))})
@@ -229,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     buckets = max(spread, math.ceil(volume * (100 - percent) / 100 * 16 / (32 << 20)))
     shared = (
         docs.mapInArrow(_postings(size, percent, buckets, tokens, order), "bucket int, known boolean, pairs binary")
-        .groupBy("bucket").applyInArrow(_shared, "token long, set_a long")
+        .groupBy("bucket").applyInArrow(_shared, "token long, set_a long").distinct()
     )
     shared = work_table(shared.join(classes.select("set_a", "id", F.col("n_shingles").alias("n")), "set_a").select("token", "id", "n"))
     points = classes.select("id", "counts")

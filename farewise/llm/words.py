@@ -34,7 +34,7 @@ def work_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` with column ``text`` in pieces of about ``most_bytes`` of text.
 
     NULL texts become empty.  A text is never cut; one longer than
