@@ -156,7 +156,11 @@ def _wanted_sets(size: int, bits: np.ndarray):
             part = part.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
             if part.num_rows:
                 sets = shingle_sets(part.column("text"), size)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
+                quarter = [s >> np.uint64(62) == 0 for s in sets]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([s[q].tobytes() for s, q in zip(sets, quarter)], pa.binary()), pa.array([s[~q].tobytes() for s, q in zip(sets, quarter)], pa.binary()),
+                ], ["id", "n", "quarter", "rest"])
 
     return run
 
@@ -183,19 +187,25 @@ def _point_pairs(percent: int):
     return run
 
 
-def _linked(percent: int):
+_COMPARED = "a long, b long, total long, both long"
+
+
+def _may_link(percent: int):
+    """Adds the shingles that ``sa`` and ``sb`` share to ``both``; keeps pairs that link if all of ``unseen`` is shared too."""
+
     def run(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("sa"), batch.column("sb")):
+            both = batch.column("both").to_numpy().copy()
+            for i, (x, y) in enumerate(zip(batch.column("sa"), batch.column("sb"))):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
                 if len(x) > len(y):
                     x, y = y, x
                 at = np.searchsorted(y, x)
                 at[at == len(y)] = 0
-                both = int((y[at] == x).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                both[i] += (y[at] == x).sum()
+            total, most = batch.column("total").to_numpy(), both + batch.column("unseen").to_numpy()
+            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("total"), pa.array(both)], ["a", "b", "total", "both"])
+            yield out.filter(pa.array(100 * most >= percent * (total - most)))
 
     return run
 
@@ -257,13 +267,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         return found.where(may_link("ca", "cb", "na", "nb")).select("a", "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Of ``pairs(a, b)``, those whose full sets are similar enough; texts of other documents are only scanned."""
+        """Of ``pairs(a, b)``, those whose full sets are similar enough; texts of other documents are only scanned.
+
+        A quarter of both sets shows most pairs to be too different; only the others are compared in full.
+        """
         pairs = work_table(pairs)
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = work_table(docs.where("doc_id is not null").mapInArrow(_wanted_sets(size, _id_filter(ids)), "id long, shingles binary"))
-        sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-        sides = sides.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-        return work_table(sides.select("a", "b", "sa", "sb").mapInArrow(_linked(percent), "a long, b long"))
+        sets = work_table(docs.where("doc_id is not null").mapInArrow(_wanted_sets(size, _id_filter(ids)), "id long, n long, quarter binary, rest binary"))
+
+        def with_sets(pairs: DataFrame, part: str) -> DataFrame:
+            for side in ("a", "b"):
+                pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col(part).alias(f"s{side}")), side)
+            return pairs
+
+        unseen = "least(na - octet_length(sa) div 8, nb - octet_length(sb) div 8) as unseen"
+        some = with_sets(pairs, "quarter").selectExpr("a", "b", "na + nb as total", "0L as both", unseen, "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
+        full = with_sets(some, "rest").selectExpr("a", "b", "total", "both", "0L as unseen", "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
+        return work_table(full.select("a", "b"))
 
     # One document of each shared shingle against all others: the one that shares most, as an original does with its copies.
     sizes = shared.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
