@@ -282,6 +282,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
 
         unseen = "least(na - octet_length(sa) div 8, nb - octet_length(sb) div 8) as unseen"
         some = with_sets(pairs, "quarter").selectExpr("a", "b", "na + nb as total", "0L as both", unseen, "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
+        some = work_table(some)
+        sets = sets.join(some.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
         full = with_sets(some, "rest").selectExpr("a", "b", "total", "both", "0L as unseen", "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
         return work_table(full.select("a", "b"))
 
