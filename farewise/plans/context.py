@@ -1,22 +1,23 @@
 """Shared inputs of the reports: the tables, the date span and the scored rides.
 
 ``FareData`` builds each shared frame once per date range.  The frames are
-lazy DataFrames; ``persist_scored`` keeps the scored rides for reuse when
-several reports of one run read them.
+lazy DataFrames; ``share_scored`` writes the scored rides as a table, from which
+all further reports on the same ``FareData`` read them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewise.config import DEFAULT_CONFIG, FareConfig
 from farewise.operators import flags, offers, rides, scoring, spillover
+from farewise.plans.storage import output_path, write_date_partitions
 from farewise.sources.tables import RideTables, load_tables
 
 
@@ -86,6 +87,7 @@ class FareData:
         self.cfg = cfg
         self.tables: RideTables = tables if tables is not None else load_tables(spark, location)
         self._cache: dict[tuple, DataFrame] = {}
+        self._shared: tuple[str, dt.date, dt.date] | None = None
 
     @cached_property
     def span(self) -> tuple[dt.date | None, dt.date | None]:
@@ -110,28 +112,47 @@ class FareData:
     # Scored rides -------------------------------------------------------------------------
 
     def scored(self, start, end, dedupe: bool = True) -> DataFrame:
-        """Rides in scope over ``[start, end]`` with their quote and score columns (wide)."""
+        """Rides in scope over ``[start, end]`` with their quote and score columns (wide).
+
+        They are read from the shared table where it covers the dates, else
+        scored from the ride tables.  The table holds one quote per ride, so
+        reports that count every matching quote (``dedupe=False``) never read it.
+        """
         key = ("scored", start, end, dedupe)
         if key not in self._cache:
             df = rides.rides_with_quote(self.tables, start, end, self.cfg, dedupe=dedupe)
             self._cache[key] = scoring.with_score(df, self.cfg)
-        return self._cache[key]
-
-    def persist_scored(self, start, end) -> DataFrame:
-        """The scored-ride columns kept (memory, spilling to disk) for the reports of one run.
-
-        Only the score columns are kept, not the wide input columns, so the
-        cache stays a fraction of the joined rows.  A lost cached block is
-        recomputed from its lineage.
+        fresh = self._cache[key]
+        if not dedupe or self._shared is None:
+            return fresh
+        path, first, last = self._shared
+        if start < first or end > last:
+            return fresh
+        table = self.spark.read.schema(fresh.schema).parquet(path)
+        return table.filter(F.col("createddate").between(F.lit(start), F.lit(end))).select(*fresh.columns)
+
+    def share_scored(self, start, end, path: str | None = None) -> DataFrame:
+        """Score the rides of ``[start, end]`` once and write them, with all their inputs, for the reports to read.
+
+        The table is partitioned by business date, so a daily report reads its
+        own days and columns only and joins neither quotes nor receipts again.
+        Without a ``path`` it gets a new folder under the session's shared
+        folder.  Returns the scored rides as read from the table.
         """
-        key = ("persisted", start, end)
-        if key not in self._cache:
-            cols = [
-                "rideid", "createddate", "country", "area_code", "upfrontscenario", "pricecheck_shown",
-                "normalized_receipt", "fare_diff", "non_issue", "residual", "issue_type",
-            ]
-            self._cache[key] = self.scored(start, end).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._cache[key]
+        self._shared = None
+        rides_scored = self.scored(start, end)
+        if start is None or end is None:  # an empty ride table has no dates
+            return rides_scored
+        # Only a folder that is used again can hold dates that lost their rides.
+        days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)] if path else None
+        path = path or f"{output_path(self.spark, self.location, 'shared_scored_rides')}/{uuid.uuid4().hex}"
+        write_date_partitions(rides_scored, path, "createddate", spread_by="rideid", dates=days)
+        self.use_scored(path, start, end)
+        return self.scored(start, end)
+
+    def use_scored(self, path: str, start, end) -> None:
+        """Read scored rides dated ``[start, end]`` from a table that ``share_scored`` wrote, perhaps in another run."""
+        self._shared = (path, as_date(start), as_date(end))
 
     def flagged(self, start, end, base: DataFrame | None = None) -> DataFrame:
         """Scored rides with gap components, multiplier, surcharge and trip flags."""

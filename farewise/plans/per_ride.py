@@ -36,12 +36,12 @@ def load_ride_tables(spark: SparkSession, location: str) -> DataFrame:
 def scored_rides(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """One scored row per in-scope ride: quoted and charged fare, gap, non-issue part, residual, issue type.
 
-    The scored rides are persisted so that further reports on the same
-    ``FareData`` reuse them instead of joining the tables again.
+    The scored rides are written as a table, so that further reports on the same
+    ``FareData`` read them there instead of joining the ride tables again.
     """
     data = open_data(spark, location)
     start, end = data.window(start, end)
-    return data.persist_scored(start, end)
+    return data.share_scored(start, end).select(*SCORED_COLUMNS)
 
 
 def latest_quote(spark: SparkSession, location: str) -> DataFrame:

@@ -29,6 +29,8 @@ SUMMARY_NAMES = {
 }
 _STATS = ("value", "dod", "wow", "mom", "avg7", "major_shift", "avg28", "sd28", "exception", "v1", "v2")
 _SEGMENT = ["grain", "country", "city_bucket"]
+#: What identifies and describes a watched city on a day, beside its KPIs.
+AREA_IDS = ["area_code", "country", "ride_count", "scaled_distance_rides", "sum_pricing_residual"]
 
 
 def summary_history(data: FareData, day: dt.date) -> DataFrame:
@@ -84,30 +86,34 @@ def daily_channel_summary(spark: SparkSession, location: str, day=None) -> DataF
     )
 
 
-def watched_area_history(data: FareData, day: dt.date) -> DataFrame:
-    """History of the six gross area KPIs for the watched cities on the report date."""
+def watched_area_history(data: FareData, day: dt.date, kpis=AREA_KPIS) -> DataFrame:
+    """History of gross area KPIs for the watched cities on the report date."""
     start = day - dt.timedelta(days=28)
     scored = data.scored(start, day).filter(F.col("area_code").isin(*data.cfg.watchlist))
     series = area_series(scored)
-    long = series.unpivot(["area_code", "country", "createddate", "ride_count"], list(AREA_KPIS), "kpi", "value")
+    long = series.unpivot(["createddate", *AREA_IDS], list(kpis), "kpi", "value")
     return with_history(long, ["area_code", "country"], places=4).filter(F.col("createddate") == F.lit(day))
 
 
 def watchlist_rollup(spark: SparkSession, location: str, day=None) -> DataFrame:
-    """Eight watched cities on D: six gross KPIs, each with its 7-day mean and shift flag and day, week, 28-day deltas."""
+    """Eight watched cities on D: six gross rates and the mean gap, each with its 7-day mean and shift flag and day, week, 28-day deltas.
+
+    Deltas of rates are in percentage points, those of the mean gap in the
+    market's currency.  Rides with a scaled distance and the summed pricing
+    residual stand beside them.
+    """
     data = open_data(spark, location)
     day = data.report_date(day)
-    hist = watched_area_history(data, day)
+    kpis = (*AREA_KPIS, "avg_fare_diff")
     stats = ("value", "avg7", "major_shift", "dod", "wow", "mom")
-    wide = _wide(hist, ["area_code", "country", "ride_count"], AREA_KPIS, stats)
-    cols = [F.lit(day).alias("report_date"), "area_code", "country", "ride_count"]
-    for k in AREA_KPIS:
-        name = k[4:]
+    wide = _wide(watched_area_history(data, day, kpis), AREA_IDS, kpis, stats)
+    cols = [F.lit(day).alias("report_date"), *AREA_IDS]
+    for k in kpis:
+        name, unit = (k[4:], "_pp") if k in AREA_KPIS else (k, "")
         cols += [
             F.col(f"{k}__value").alias(k), F.col(f"{k}__avg7").alias(f"avg7_{k}"),
             F.col(f"{k}__major_shift").alias(f"major_shift_{name}"),
-            F.col(f"{k}__dod").alias(f"dod_{name}_pp"), F.col(f"{k}__wow").alias(f"wow_{name}_pp"),
-            F.col(f"{k}__mom").alias(f"mom_{name}_pp"),
+            *[F.col(f"{k}__{s}").alias(f"{s}_{name}{unit}") for s in ("dod", "wow", "mom")],
         ]
     # Published order: by market, busiest city first.
     return wide.select(*cols).orderBy(F.col("country").asc_nulls_last(), F.col("ride_count").desc())

@@ -10,7 +10,8 @@ a late batch touches:
   partitions when reading them);
 * within those dates, rows of touched rides are replaced and new rides are
   inserted (``left_anti`` on ``rideid``, then a union), so a ride is never
-  present twice, and rerunning a batch gives the same table;
+  present twice, and rerunning a batch gives the same table; a touched ride that
+  no longer qualifies leaves the table;
 * the merged dates are checkpointed to the shared folder before being written
   back, so the overwrite does not read the files it replaces;
 * writes are range-partitioned on ``(createddate, rideid)``, so a busy date is
@@ -56,18 +57,19 @@ def write_scored_table(scored: DataFrame, path: str) -> None:
     write_date_partitions(scored.select(*SCORED_COLUMNS), path, "createddate", spread_by="rideid")
 
 
-def merge_scored(spark: SparkSession, path: str, updates: DataFrame) -> None:
-    """Update or insert ``updates`` into the scored table at ``path``, matched on ``rideid``.
+def merge_scored(spark: SparkSession, path: str, updates: DataFrame, touched: DataFrame) -> None:
+    """Replace the rows of ``touched`` rides in the scored table at ``path`` by those in ``updates``.
 
-    ``updates`` holds at most one row per ride.  They are computed once.  Only
-    the dates present in ``updates`` are read and rewritten.
+    ``updates`` holds at most one row per ride, and none for a ride that no
+    longer qualifies.  ``touched`` has ``rideid`` and ``createddate`` of every
+    ride to replace; only its dates are read and rewritten.
     """
-    updates = materialize(updates.select(*SCORED_COLUMNS))
-    days = updates.select("createddate").distinct()
-    current = spark.read.parquet(path).join(days, "createddate", "left_semi")
-    kept = current.join(updates.select("rideid"), "rideid", "left_anti")
-    merged = materialize(kept.select(*SCORED_COLUMNS).unionByName(updates))
-    write_date_partitions(merged, path, "createddate", spread_by="rideid")
+    touched = materialize(touched.select("rideid", "createddate"))
+    days = [r[0] for r in touched.select("createddate").distinct().collect() if r[0] is not None]
+    current = spark.read.parquet(path).filter(F.col("createddate").isin(days))
+    kept = current.join(touched, "rideid", "left_anti")
+    merged = materialize(kept.select(*SCORED_COLUMNS).unionByName(updates.select(*SCORED_COLUMNS)))
+    write_date_partitions(merged, path, "createddate", spread_by="rideid", dates=days)
 
 
 def upsert_late_rides(
@@ -80,7 +82,8 @@ def upsert_late_rides(
     cfg: FareConfig = DEFAULT_CONFIG,
 ) -> None:
     """Rescore the rides in ``touched`` (a ``rideid`` column) over the current tables and merge them into ``path``."""
-    merge_scored(spark, path, score(tables, start, end, cfg, ride_ids=touched))
+    dated = rides.in_window(tables.details, start, end).join(touched, "rideid", "left_semi")
+    merge_scored(spark, path, score(tables, start, end, cfg, ride_ids=touched), dated)
 
 
 def read_scored_table(spark: SparkSession, path: str) -> DataFrame:

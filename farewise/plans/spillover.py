@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewise.functions.money import avg_money, fraction, money_sum, rate, zero
@@ -17,6 +17,7 @@ from farewise.operators import causes, flags
 from farewise.operators.scoring import shock
 from farewise.plans.context import (
     FareData,
+    as_date,
     sql_mean,
     sql_previous_ride_cte,
     sql_rate,
@@ -96,9 +97,18 @@ def backfill_headline(spark: SparkSession, location: str, start=None, end=None,
 LATEST_RUN_COLUMNS = ["report_date", "country", "completed_rides", "shocks_net", "pct_shock_net", "excess_fare_net"]
 
 
-def latest_runs(spark: SparkSession, location: str, start=None, end=None, n: int = 3) -> DataFrame:
-    """Published headline rows of the ``n`` most recent report dates, for the watch page."""
-    history = backfill_headline(spark, location, start, end)
+def latest_runs(spark: SparkSession, location: str, start=None, end=None, n: int = 3, published: str | None = None) -> DataFrame:
+    """Published headline rows of the ``n`` most recent report dates, for the watch page.
+
+    ``published`` is the folder of a headline history that a scheduled backfill
+    keeps; it is only read.  Without one, the history is built first.
+    """
+    if published:
+        history = spark.read.parquet(published)
+        for bound, inside in ((start, F.col("report_date") >= F.lit(as_date(start))), (end, F.col("report_date") <= F.lit(as_date(end)))):
+            history = history if bound is None else history.filter(inside)
+    else:
+        history = backfill_headline(spark, location, start, end)
     latest = history.select("report_date").distinct().orderBy(F.col("report_date").desc()).limit(n)
     return history.join(latest, "report_date", "left_semi").select(*LATEST_RUN_COLUMNS)
 
@@ -204,21 +214,27 @@ def sanity_bands(spark: SparkSession, location: str, bands: DataFrame, day=None)
     """
     data = open_data(spark, location)
     day = data.report_date(day)
-    head = headline(day_with_recovery(data, day), data)
-    metrics = head.select(
-        "country",
-        F.inline(
-            F.array(
-                F.struct(F.lit("completed_rides").alias("metric"), F.col("completed_rides").cast("double").alias("value")),
-                F.struct(F.lit("pct_shock_net").alias("metric"), F.col("pct_shock_net").cast("double").alias("value")),
-            )
-        ),
+    rides = day_with_recovery(data, day)
+    rides = flags.with_surcharge_flags(flags.with_multiplier_flags(rides, data.cfg))
+    net = shock("fare_diff", cfg=data.cfg) & ~F.col("spillover_recovery")
+    rides = causes.with_alert_cause(rides, data.cfg).withColumn("cause", F.when(net, F.col("cause_bucket")))
+    # One pass over the day: rides per cause, NULL for those that are no net shock.
+    per = rides.groupBy("country", "cause").agg(F.count(F.lit(1)).alias("n"))
+    per = per.groupBy("country").agg(
+        F.sum("n").alias("completed"),
+        F.coalesce(F.sum(F.when(F.col("cause").isNotNull(), F.col("n"))), F.lit(0)).alias("shocks"),
+        F.collect_list(F.when(F.col("cause").isNotNull(), F.struct("cause", "n"))).alias("causes"),
     )
-    mix = net_cause_mix(spark, location, day).select(
-        "country", F.concat(F.lit("pct_of_net:"), F.col("cause_bucket")).alias("metric"),
-        F.col("pct_of_net").cast("double").alias("value"),
+
+    def metric(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("metric"), value.cast("double").alias("value"))
+
+    totals = F.array(
+        metric(F.lit("completed_rides"), F.col("completed")),
+        metric(F.lit("pct_shock_net"), rate(F.col("shocks"), F.col("completed"), 2)),
     )
-    values = metrics.unionByName(mix)
+    shares = F.transform("causes", lambda c: metric(F.concat(F.lit("pct_of_net:"), c["cause"]), rate(c["n"], F.col("shocks"), 2)))
+    values = per.select("country", F.inline(F.concat(totals, shares)))
     b = bands.select(
         "country", "metric", F.col("low").cast("double").alias("low"), F.col("high").cast("double").alias("high")
     )

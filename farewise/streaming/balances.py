@@ -38,9 +38,14 @@ from farewise.streaming.changelog import changelog_sink, current_rows
 
 
 def bucket_rides(rides: DataFrame) -> DataFrame:
-    """Streaming ride sets per passenger and minute (``rides`` needs ``rideid, passengerid, created, outstandingbalance``)."""
+    """Streaming ride sets per passenger and minute (``rides`` needs ``rideid, passengerid, created, outstandingbalance``).
+
+    Rides without a passenger have no previous ride; each has a set of its own,
+    so they never gather in one row of state.
+    """
     ride = F.struct("created", "rideid", "outstandingbalance").alias("ride")
-    keyed = rides.select("passengerid", minute_bucket(F.col("created")).alias("bucket"), ride)
+    bucket = F.when(F.col("passengerid").isNull(), F.xxhash64("rideid")).otherwise(minute_bucket(F.col("created")))
+    keyed = rides.select("passengerid", bucket.alias("bucket"), ride)
     return keyed.groupBy("passengerid", "bucket").agg(F.collect_set("ride").alias("rides"))
 
 

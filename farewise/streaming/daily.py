@@ -55,16 +55,9 @@ def ride_context(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
     return offers.with_pickup_check(ctx, data.first_offers(start, end), cfg)
 
 
-def flagged_receipts(context: DataFrame, receipts: DataFrame, data: FareData, bounded_batch: bool = False) -> DataFrame:
-    """Rides of the arriving receipts with the eight daily flags.
-
-    ``bounded_batch`` says that each micro-batch of receipts has a size limit,
-    which makes it safe to broadcast.
-    """
-    arrived = rides.receipts_renamed(receipts)
-    if bounded_batch:
-        arrived = F.broadcast(arrived)
-    df = scoring.with_score(context.join(arrived, "rideid"), data.cfg)
+def flagged_receipts(context: DataFrame, receipts: DataFrame, data: FareData) -> DataFrame:
+    """Rides of the arriving receipts with the eight daily flags."""
+    df = scoring.with_score(context.join(rides.receipts_renamed(receipts), "rideid"), data.cfg)
     df = df.withColumn("spillover_recovery", is_recovery(F.col("prev_outs"), F.col("cancellationfine"), data.cfg))
     return with_daily_flags(df, data.cfg)
 
@@ -91,7 +84,7 @@ def daily_kpi_stream(
     ride_context(data, start, end).write.mode("overwrite").parquet(context_path)
     context = data.spark.read.parquet(context_path)
     receipts = read_table_stream(data.spark, receipts_path, "ride_receipts", max_files_per_trigger)
-    flagged = flagged_receipts(context, receipts, data, bounded_batch=max_files_per_trigger is not None)
+    flagged = flagged_receipts(context, receipts, data)
     series = with_rates(flagged.groupBy(*keys).agg(*flag_aggs(names)), names)
     return (
         series.select(*keys, *series_columns(names))

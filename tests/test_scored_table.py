@@ -52,3 +52,18 @@ def test_merge_of_late_rides_equals_scoring_everything(spark, sf001):
         got = scored_table.read_scored_table(spark, path)
         assert _rows(got) == want
         assert got.count() == got.select("rideid").distinct().count()
+
+
+def test_a_touched_ride_that_no_longer_qualifies_leaves_the_table(spark, sf001, tmp_path):
+    data = FareData(spark, sf001)
+    start = end = dt.date(2026, 6, 3)
+    path = str(tmp_path / "table")
+    scored_table.write_scored_table(scored_table.score(data.tables, start, end), path)
+    before = _rows(scored_table.read_scored_table(spark, path))
+    for gone in (min(r[0] for r in before), None):  # one ride, then all rides of the day
+        touched = data.tables.details.filter(F.lit(True) if gone is None else F.col("rideid") == gone).select("rideid")
+        # The receipts of these rides are withdrawn.
+        now = dataclasses.replace(data.tables, receipts=data.tables.receipts.join(touched, "rideid", "left_anti"))
+        scored_table.upsert_late_rides(spark, now, touched, path, start, end)
+        want = Counter({r: n for r, n in before.items() if gone is not None and r[0] != gone})
+        assert _rows(scored_table.read_scored_table(spark, path)) == want
