@@ -10,7 +10,6 @@ a cut gives one piece for each sequence; only the last sequence needs padding.
 from __future__ import annotations
 
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -90,14 +89,8 @@ def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFra
     return pieces.select("sequence_id", "offset", "input_ids").groupBy("sequence_id").applyInArrow(run, "sequence_id long, input_ids array<int>")
 
 
-def _checksums(batches):
-    for batch in batches:
-        crc = [zlib.crc32(x.as_buffer()) for x in batch.column("input_ids")]
-        yield batch.drop_columns(["input_ids"]).append_column("ids_crc32", pa.array(crc, pa.int64()))
-
-
 def packed_documents(spark, location: str) -> DataFrame:
     """The pieces of the whole ``documents`` table in sequences of 2048 ids, with a checksum of each piece's ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = pack(spark.read.parquet(f"{location}/documents.parquet"), vocabulary)
-    return pieces.mapInArrow(_checksums, PIECE_COLUMNS.replace("input_ids binary", "ids_crc32 long"))
+    return pieces.withColumn("ids_crc32", F.crc32("input_ids")).drop("input_ids")
