@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are chosen under a guaranteed limit on false rejections.
 
 A rule rejects a document when one of its measures passes a cutoff.  Cutoffs
-come from labelled documents: a cutoff is admitted only if, in every stratum,
-an exact binomial upper bound on the share of good documents it rejects stays
-under the limit.  The confidence is divided among all cutoffs and strata that
-are tried (Bonferroni), so the guarantee holds for all admitted rules together.
+come from labelled documents: they are chosen to catch the bad ones and to lose
+as few good ones as possible.  A set of cutoffs is admitted only if, in every
+stratum, an exact binomial upper bound on the share of good documents that the
+whole set rejects stays under the limit.  The confidence is divided among all
+sets and strata that could be tried (Bonferroni).
 """
 
 from __future__ import annotations
@@ -102,39 +103,89 @@ def upper_bound(errors: int, trials: int, risk: float) -> float:
     return hi
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, limit: float = 0.05, risk: float = 0.05) -> dict[str, int]:
-    """The lowest admitted cutoff of each measure; a measure without one has no entry.
-
-    ``measured`` holds the counts and the column ``stratum``; ``labels`` holds
-    ``doc_id`` and ``quality`` (1: good).  Every good labelled document counts.
-    Strata too small to bound the rate under ``limit`` even without a single
-    false rejection are pooled into one, as are those after the ``STRATA`` largest.
-    """
-    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").where("n_words > 0")
-    hits = [
-        F.count_if(F.expr(f"{what} >= {cut}")).alias(f"{name}:{cut}") for name, what in MEASURES.items() for cut in CUTOFFS
-    ]
-    strata = work_table(good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *hits)).drop("stratum")
-    rows = [r.asDict() for r in strata.orderBy(F.desc("n")).limit(STRATA).collect()]
-    every = strata.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).alias(c) for c in strata.columns]).first().asDict()
-    rows.append({k: v - sum(r[k] for r in rows) for k, v in every.items()})
-    tests = len(hits) * len(rows)
-    enough = math.log(tests / risk) / -math.log1p(-limit)
+def _groups(rows: list[dict], enough: float) -> list[dict]:
+    """Strata whose counts are bounded on their own; those with fewer than ``enough`` good documents are added up."""
     groups = [r for r in rows if r["n"] >= enough]
     small = [r for r in rows if r["n"] < enough]
     if small:
-        groups.append({k: sum(r[k] for r in small) for k in every})
+        groups.append({k: sum(r[k] for r in small) for k in small[0]})
     groups = [g for g in groups if g["n"]]
-    if not groups or sum(g["n"] for g in groups) < enough:
-        return {}
-    if groups[-1]["n"] < enough and len(groups) > 1:
+    if len(groups) > 1 and groups[-1]["n"] < enough:
         last = groups.pop()
         groups[-1] = {k: v + last[k] for k, v in groups[-1].items()}
-    return {
-        name: min(fit)
-        for name in MEASURES
-        if (fit := [cut for cut in CUTOFFS if all(upper_bound(g[f"{name}:{cut}"], g["n"], risk / tests) <= limit for g in groups)])
-    }
+    return groups
+
+
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, limit: float = 0.05, risk: float = 0.05) -> dict[str, int]:
+    """Cutoffs that together catch the labelled bad documents for the fewest good ones.
+
+    ``measured`` holds the counts and the column ``stratum``; ``labels`` holds
+    ``doc_id`` and ``quality`` (1: good, 0: bad).  Every labelled document counts.
+    Step by step, the cutoff that loses the fewest good documents for each further
+    bad one is added, as long as all chosen cutoffs together stay under ``limit``
+    in every stratum.  Of cutoffs that part the labels alike, the middle one is
+    taken.  A measure that catches no further bad document has no entry.  Without
+    any bad label, each measure has its highest cutoff, if it is admitted.
+
+    Strata too small to bound the rate under ``limit`` even without a single
+    false rejection are pooled into one, as are those after the ``STRATA`` largest.
+    """
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
+    levels = [F.expr(f"size(filter(array{CUTOFFS}, c -> coalesce({what} >= c, false)))").alias(name) for name, what in MEASURES.items()]
+    marked = measured.join(known, "doc_id").where("n_words > 0")
+    kinds = work_table(marked.groupBy(F.col(stratum).alias("stratum"), "good", *levels).agg(F.count("*").alias("n")))
+
+    def outcomes(options: list[dict[str, int]]) -> tuple[list[dict], dict]:
+        """For each set of cutoffs, the good (``g``) and bad (``b``) documents it rejects: by stratum, and in all."""
+        sums = [F.expr("sum(n * good)").alias("n")]
+        for i, cutoffs in enumerate(options):
+            hit = " or ".join(f"{name} > {CUTOFFS.index(cut)}" for name, cut in cutoffs.items()) or "false"
+            sums += [F.expr(f"sum(if({hit}, n * good, 0))").alias(f"g{i}"), F.expr(f"sum(if({hit}, n * (1 - good), 0))").alias(f"b{i}")]
+        every = {k: v or 0 for k, v in kinds.agg(*sums).first().asDict().items()}
+        largest = kinds.groupBy("stratum").agg(*sums).orderBy(F.desc("n"), "stratum").drop("stratum").limit(STRATA)
+        rows = [r.asDict() for r in largest.collect()]
+        return [*rows, {k: v - sum(r[k] for r in rows) for k, v in every.items()}], every
+
+    def share(n_rules: int, n_strata: int) -> float:
+        """The risk of one set of cutoffs in one stratum: sets of each size have equal parts of the whole."""
+        return risk / (n_strata * len(MEASURES) * math.comb(len(MEASURES), n_rules) * len(CUTOFFS) ** n_rules)
+
+    only_good = labels.where("quality = 0").isEmpty()
+    chosen: dict[str, int] = {}
+    caught = lost = 0
+    while True:
+        tried = CUTOFFS[-1:] if only_good else CUTOFFS
+        moves = [(name, cut) for name in MEASURES for cut in tried if cut < chosen.get(name, CUTOFFS[-1] + 1)]
+        if not moves:
+            break
+        rows, every = outcomes([chosen | {name: cut} for name, cut in moves])
+        enough = math.log(1 / share(1, len(rows))) / -math.log1p(-limit)
+        groups = _groups(rows, enough)
+        if sum(g["n"] for g in groups) < enough:
+            break
+
+        def admitted(i: int) -> bool:
+            part = share(len(chosen | dict([moves[i]])), len(rows))
+            return all(g[f"g{i}"] <= limit * g["n"] for g in groups) and all(upper_bound(g[f"g{i}"], g["n"], part) <= limit for g in groups)
+
+        gains = [every[f"b{i}"] - caught for i in range(len(moves))]
+        costs = [every[f"g{i}"] - lost for i in range(len(moves))]
+        useful = [i for i in range(len(moves)) if gains[i] > 0 or only_good]
+        best = next((i for i in sorted(useful, key=lambda i: (costs[i] / max(gains[i], 1), -gains[i])) if admitted(i)), None)
+        if best is None:
+            break
+        alike = [i for i in useful if moves[i][0] == moves[best][0] and (gains[i], costs[i]) == (gains[best], costs[best])]
+        best = alike[len(alike) // 2]
+        chosen = chosen | dict([moves[best]])
+        caught, lost = every[f"b{best}"], every[f"g{best}"]
+    while len(chosen) > 1 and not only_good:  # later cutoffs can make an earlier one needless
+        fewer = [{k: v for k, v in chosen.items() if k != name} for name in chosen]
+        every = outcomes(fewer)[1]
+        needless = [i for i in range(len(fewer)) if every[f"b{i}"] == caught]
+        if not needless:
+            break
+        chosen = fewer[max(needless, key=lambda i: -every[f"g{i}"])]
+    return chosen
 
 
 def rejected(cutoffs: dict[str, int]) -> Column:
@@ -150,14 +201,15 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: floa
 
     ``base_failed`` marks documents with fewer than ``least_words`` words or with
     more than half of their words in repeated three-word windows.  ``kept`` is
-    false for those and for documents that an admitted cutoff rejects.  Returns
+    false for those and for documents that a chosen cutoff rejects.  Cutoffs are
+    chosen, and their false rejections bounded, on what the base rules keep.  Returns
     one row for each row of ``docs``; an empty table gives no rows.  Without
     enough labels no cutoff is admitted and only the base rules decide.
     """
     measured = work_table(measure(docs))
     strata = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(stratum).alias("stratum")).dropDuplicates(["doc_id"])
-    cutoffs = choose_cutoffs(measured.join(strata, "doc_id"), labels, "stratum", limit, risk)
     failed = F.expr(f"n_words < {least_words} or 100 * n_repeat_words > 50 * n_words")
+    cutoffs = choose_cutoffs(measured.where(~failed).join(strata, "doc_id"), labels, "stratum", limit, risk)
     return measured.withColumn("base_failed", failed).withColumn("rule_failed", rejected(cutoffs)).withColumn("kept", ~(F.col("base_failed") | F.col("rule_failed")))
 
 

@@ -157,6 +157,28 @@ def test_quality_rules_keep_good_documents(spark):
     assert all(kept[i] for i, _ in good) and not any(kept[i] for i, _ in bad) and len(kept) == 708
 
 
+def test_quality_rules_lose_no_good_document_for_nothing(spark):
+    """Repeats and capitals are rare in good documents and mark no bad one, so no rule may cut them."""
+    words = lambda i, n: [f"w{i}x{j}" for j in range(n)]
+    good = [(i, " ".join(words(i, 60) + (["again and again"] * 5 if i % 100 == 0 else ["NASA"] * (i % 100 == 1) * 2))) for i in range(2000)]
+    bad = [(i, " ".join(f"{w}$$" for w in words(i, 60))) for i in range(3000, 3100)]
+    labels = spark.createDataFrame([(i, int(i < 3000)) for i, _ in good + bad], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(frame(spark, good + bad).withColumn("lang", F.lit("en")), labels).collect()}
+    assert all(kept[i] for i, _ in good) and not any(kept[i] for i, _ in bad)
+
+
+def test_quality_rules_are_bounded_together(spark):
+    """Each of three measures alone would lose 3% of the good documents; all three would lose 9%."""
+    odd = ["|", "!!", "$"]
+    text = lambda i, mark: " ".join(f"w{i}x{j}{mark}" for j in range(60))
+    good = [(i, text(i, odd[i % 100 // 3] if i % 100 < 9 else "")) for i in range(3000)]
+    bad = [(i, text(i, odd[i % 3])) for i in range(4000, 4300)]
+    labels = spark.createDataFrame([(i, int(i < 4000)) for i, _ in good + bad], "doc_id long, quality int")
+    verdict = quality_rules.judge(frame(spark, good + bad).withColumn("lang", F.lit("en")), labels).where("not kept")
+    lost, caught = verdict.where("doc_id < 4000").count(), verdict.where("doc_id >= 4000").count()
+    assert lost <= 0.05 * 3000 and caught >= 100
+
+
 def test_quality_scores_on_held_out_documents(spark):
     rng = random.Random(5)
     words = ["stone", "river", "cloud", "green", "table", "window", "paper"]
