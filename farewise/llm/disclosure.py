@@ -1,16 +1,18 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find the personal data itself: e-mail addresses, IP addresses, card
-numbers and phone numbers.  Each distinct value is a protected entity.  Words near
-its mentions are then weighed over the whole corpus: a word discloses an entity
-when seeing the word makes the entity much more likely, measured as pointwise
-mutual information against the information that the entity itself carries.
-Copies of one passage count once, so a repeated text proves nothing.
+numbers and phone numbers.  Each distinct value is a protected entity.  All words
+of the documents that mention it are then weighed over the whole corpus: a word
+discloses an entity when seeing the word makes the entity much more likely,
+measured as pointwise mutual information against the information that the entity
+itself carries.  A disclosing word is marked wherever it stands in those documents.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -25,8 +27,6 @@ from farewise.llm.words import text_slices, work_table
 KINDS = ("email", "ip", "card", "phone")
 #: What replaces a span in a sanitised text; a disclosing word becomes a general term.
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
-#: Words on each side of a mention that can disclose it.
-REACH = 8
 #: Bits of the filter that picks the words to count over the corpus.
 WORD_BITS = 1 << 20
 
@@ -71,55 +71,51 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """For each span, its entity and the words around it: lower-cased letters only, outside all spans."""
-    out = []
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind < 2 else "".join(_DIGITS.findall(text[start:end]))
-        after = []
-        for m in _WORD.finditer(text, end):
-            after.append((m[0], m.start(), m.end()))
-            if len(after) > REACH:
-                break
-        first = start
-        for _ in range(REACH + 1):  # back over words and the spaces between them
-            while first and text[first - 1] in " \t\n\x0b\x0c\r":
-                first -= 1
-            while first and text[first - 1] not in " \t\n\x0b\x0c\r":
-                first -= 1
-        before = [(m[0], m.start(), m.end()) for m in _WORD.finditer(text, first, start)]
-        words = []
-        for word, a, b in before[-REACH:] + after[:REACH]:
-            term = word.strip(".,;:!?\"'()[]=|").lower()
-            if len(term) >= 3 and term.isalpha() and not any(a < y and x < b for _, x, y in spans):
-                at = a + word.lower().find(term) if len(word.lower()) == len(word) else a
-                words.append((term, at, at + len(term) if len(word.lower()) == len(word) else b))
-        out.append((f"{KINDS[kind]}:{value}", words))
-    return out
-
-
-_FOUND = "doc_id long, text_hash long, row long, spans array<string>, mentions array<struct<entity:string,context:long,words:array<struct<term:string,start:int,end:int>>>>"
+def _term(word: str) -> str:
+    return word.strip(".,;:!?\"'()[]=|").lower()
+
+
+def _entities(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
+    """The distinct values of the spans, each with its kind."""
+    return sorted({f"{KINDS[k]}:{text[a:b].lower() if k < 2 else ''.join(_DIGITS.findall(text[a:b]))}" for k, a, b in spans})
+
+
+def _places(text: str, spans: list[tuple[int, int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """All places of each term of the text: words of letters only, lower-cased, outside all spans."""
+    taken = sorted((a, b) for _, a, b in spans)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    found: dict[str, list[tuple[int, int]]] = {}
+    for m in _WORD.finditer(text):
+        word, a, b = m[0], m.start(), m.end()
+        term = _term(word)
+        before = bisect_left(starts, b)
+        if len(term) >= 3 and term.isalpha() and not (before and ends[before - 1] > a):
+            same = len(word.lower()) == len(word)
+            at = a + word.lower().find(term) if same else a
+            found.setdefault(term, []).append((at, at + len(term) if same else b))
+    return found
+
+
+_FOUND = "doc_id long, text_hash long, row long, spans array<string>, entities array<string>, words array<struct<term:string,places:array<struct<start:int,end:int>>>>"
 
 
 def _found(batches):
     row = TaskContext.get().partitionId() << 33
-    inner = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    kind = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("words", pa.list_(inner))]))
+    place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    kind = pa.list_(pa.struct([("term", pa.string()), ("places", pa.list_(place))]))
     for part in text_slices(batches):
         maybe = pc.match_substring_regex(part.column("text"), "[0-9@]").to_pylist()
-        spans, mentions = [], []
+        spans, entities, words = [], [], []
         for text, look in zip(part.column("text"), maybe):
             found = find_personal_data(text := text.as_py()) if look else []
             spans.append([f"{KINDS[k]}:{a}:{b}" for k, a, b in found])
-            mentions.append([
-                {"entity": entity, "context": crc32(" ".join(w[0] for w in words).encode()), "words": [dict(zip(("term", "start", "end"), w)) for w in words]}
-                for entity, words in (_neighbours(text, found) if found else [])
-            ])
+            entities.append(_entities(text, found))
+            words.append([{"term": t, "places": [{"start": a, "end": b} for a, b in at]} for t, at in _places(text, found).items()] if found else [])
         rows = np.arange(row, row + part.num_rows)
         row += part.num_rows
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("text_hash"), pa.array(rows), pa.array(spans, pa.list_(pa.string())), pa.array(mentions, kind)],
-            ["doc_id", "text_hash", "row", "spans", "mentions"],
+            [part.column("doc_id"), part.column("text_hash"), pa.array(rows), pa.array(spans, pa.list_(pa.string())), pa.array(entities, pa.list_(pa.string())), pa.array(words, kind)],
+            ["doc_id", "text_hash", "row", "spans", "entities", "words"],
         )
 
 
@@ -128,8 +124,7 @@ def _counted(bits: np.ndarray):
         for part in text_slices(batches):
             counts: dict[str, int] = {}
             for text in part.column("text"):
-                for word in set(text.as_py().lower().split()):
-                    term = word.strip(".,;:!?\"'()[]=|")
+                for term in {_term(word) for word in set(_WORD.findall(text.as_py()))}:
                     at = crc32(term.encode()) % WORD_BITS
                     if bits[at >> 3] >> (at & 7) & 1:
                         counts[term] = counts.get(term, 0) + 1
@@ -138,42 +133,47 @@ def _counted(bits: np.ndarray):
     return run
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, least_contexts: int = 3, threshold: float = 0.5) -> DataFrame:
-    """``(entity, term)`` pairs where the term gives away ``threshold`` or more of the entity's information.
+def disclosing_terms(found: DataFrame, docs: DataFrame, least_documents: int = 3, threshold: float = 0.5) -> DataFrame:
+    """``(text_hash, term)`` pairs: terms of a text that give away ``threshold`` or more of the information of an entity in it.
 
-    A pair needs ``least_contexts`` different surroundings.  How common a term is
+    A pair needs ``least_documents`` different texts.  How common a term is
     is counted over all documents.
     """
-    mentions = found.select(F.explode("mentions").alias("m")).select("m.entity", "m.context", "m.words.term")
-    entities = mentions.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(f"n_entity >= {least_contexts}")
-    pairs = mentions.join(entities, "entity").select("entity", "n_entity", "context", F.explode("term").alias("term"))
-    pairs = work_table(pairs.groupBy("entity", "n_entity", "term").agg(F.countDistinct("context").alias("n_both")).where(f"n_both >= {least_contexts}"))
+    texts = found.where("size(entities) > 0").dropDuplicates(["text_hash"])
+    mentions = texts.select("text_hash", F.explode("entities").alias("entity"))
+    # Entities found in the same texts have the same counts, so they are judged as one.
+    groups = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("text_hash")).alias("group"))
+    members = work_table(mentions.join(groups, "entity").select("text_hash", "group", "n_entity").distinct())
+    terms = texts.select("text_hash", F.explode("words.term").alias("term"))
+    pairs = members.join(terms, "text_hash").groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"))
+    pairs = work_table(pairs.where(f"n_both >= {least_documents}"))
     blocks = pairs.select(F.expr(f"crc32(cast(term as binary)) % {WORD_BITS}").alias("at")).groupBy(F.expr("at div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(at % 32768)").alias("bits")).collect()
     if not blocks:
-        return pairs.select("entity", "term")
+        return terms.where("false")
     bits = np.zeros(WORD_BITS // 8, dtype=np.uint8)
     for b in blocks:
         bits[b["block"] * 4096 : (b["block"] + 1) * 4096] = np.frombuffer(bytes(b["bits"]), dtype=np.uint8)
     common = docs.select("text").mapInArrow(_counted(bits), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
     total = max(1, found.count())
-    gain = f"log2((n_both / n_entity) / (least(n_term, {total}) / {total}D))"
-    return pairs.join(common, "term").where(f"{gain} >= {threshold} * log2({total}D / n_entity)").select("entity", "term")
+    gain = f"log2((n_both / n_entity) / (n_term / {total}D))"
+    judged = pairs.join(common, "term").where(f"{gain} > 0 and {gain} >= {threshold} * log2({total}D / n_entity)")
+    return members.join(terms, "text_hash").join(judged, ["group", "n_entity", "term"], "left_semi").select("text_hash", "term").distinct()
 
 
-def personal_spans(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.5) -> DataFrame:
+def personal_spans(docs: DataFrame, least_documents: int = 3, threshold: float = 0.5) -> DataFrame:
     """All personal data of every whole text: ``doc_id``, ``text_hash``, ``spans`` and ``term_spans``, as ``kind:start:end`` in code points.
 
     One row for each row of ``docs(doc_id, text)``; a NULL or empty text has no
     spans.  ``spans`` come by kind as in ``KINDS``, then by start; ``term_spans``
-    are the words that disclose an entity mentioned beside them, by start.
+    are all words of the text that disclose an entity mentioned in it, by start.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     found = work_table(docs.mapInArrow(_found, _FOUND))
-    terms = disclosing_terms(found, docs, least_contexts, threshold)
-    words = found.select("row", F.explode("mentions").alias("m")).select("row", "m.entity", F.explode("m.words").alias("w")).select("row", "entity", "w.*")
-    extra = words.join(terms, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("s"))
+    terms = disclosing_terms(found, docs, least_documents, threshold)
+    words = found.select("row", "text_hash", F.explode("words").alias("w")).select("row", "text_hash", "w.*")
+    extra = words.join(terms, ["text_hash", "term"]).groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("s"))
     extra = extra.select("row", F.expr("transform(s, x -> concat('term:', x.start, ':', x.end))").alias("term_spans"))
-    return found.join(extra, "row", "left").select("doc_id", "text_hash", "spans", F.coalesce("term_spans", F.array().cast("array<string>")).alias("term_spans"))
+    return found.select("doc_id", "text_hash", "row", "spans").join(extra, "row", "left").select("doc_id", "text_hash", "spans", F.coalesce("term_spans", F.array().cast("array<string>")).alias("term_spans"))
 
 
 def _masked(batches):
@@ -193,12 +193,12 @@ def _masked(batches):
         yield batch.set_column(at, "text", pa.array(out, pa.string())).drop_columns(["__spans"])
 
 
-def sanitised(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.5) -> DataFrame:
+def sanitised(docs: DataFrame, least_documents: int = 3, threshold: float = 0.5) -> DataFrame:
     """``docs`` with personal data and disclosing words in ``text`` replaced by general terms; other columns stay.
 
     Rows that repeat a ``doc_id`` or have none are each treated by their own text.
     """
-    spans = personal_spans(docs, least_contexts, threshold).select(
+    spans = personal_spans(docs, least_documents, threshold).select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.concat("spans", "term_spans").alias("__spans")
     )
     spans = spans.where("size(__spans) > 0").dropDuplicates(["__id", "__hash"])

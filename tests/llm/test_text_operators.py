@@ -128,6 +128,13 @@ def test_personal_data_and_disclosing_words(spark):
     assert value not in text[0] and "zebrafish" not in text[0] and text[10] == rows[6][1] and text[100] is None
 
 
+def test_disclosing_words_far_from_the_mention(spark):
+    filler = lambda i: " ".join(["the house near the road and the river"] * 5 + [f"n{i}"])
+    rows = [(i, f"{filler(i)} anna@example.org {filler(i)} zebrafish {filler(i)} Zebrafish.") for i in range(6)] + [(i, filler(i)) for i in range(10, 70)]
+    text = {r.doc_id: r.text for r in disclosure.sanitised(frame(spark, rows)).collect()}
+    assert all("ebrafish" not in text[i] and text[i].count("[TERM]") == 2 for i in range(6)) and text[10] == rows[6][1]
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, None), (2, "no host"), (3, "http://A.Example.ORG/es/1"), (4, "http://example.org/en/12?x"), (5, "https://x.com/fr/a"), (6, "https://y.net/1/")]
     rows += [(i, f"https://bad.com/de/{i}") for i in range(10, 60)] + [(99, "https://bad.com/de"), (100, "https://bad.com/it/7")]
