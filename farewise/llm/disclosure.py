@@ -133,11 +133,14 @@ def _counted(bits: np.ndarray):
     return run
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, least_documents: int = 3, threshold: float = 0.5) -> DataFrame:
+def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(text_hash, term)`` pairs: terms of a text that give away ``threshold`` or more of the information of an entity in it.
 
-    A pair needs ``least_documents`` different texts.  How common a term is
-    is counted over all documents.
+    Entities of a single text are judged too.  As few texts prove little, the
+    estimate is smoothed: each term counts as seen in one more text, which has the
+    entity as often as any text, and the gain shrinks by ``n / (n + 0.5)`` for ``n``
+    texts with both.  A term beside an entity once must therefore be very rare.
+    How common a term is is counted over all documents.
     """
     texts = found.where("size(entities) > 0").dropDuplicates(["text_hash"])
     mentions = texts.select("text_hash", F.explode("entities").alias("entity"))
@@ -146,7 +149,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, least_documents: int = 3
     members = work_table(mentions.join(groups, "entity").select("text_hash", "group", "n_entity").distinct())
     terms = texts.select("text_hash", F.explode("words.term").alias("term"))
     pairs = members.join(terms, "text_hash").groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = work_table(pairs.where(f"n_both >= {least_documents}"))
+    pairs = work_table(pairs)
     blocks = pairs.select(F.expr(f"crc32(cast(term as binary)) % {WORD_BITS}").alias("at")).groupBy(F.expr("at div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(at % 32768)").alias("bits")).collect()
     if not blocks:
         return terms.where("false")
@@ -155,12 +158,12 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, least_documents: int = 3
         bits[b["block"] * 4096 : (b["block"] + 1) * 4096] = np.frombuffer(bytes(b["bits"]), dtype=np.uint8)
     common = docs.select("text").mapInArrow(_counted(bits), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
     total = max(1, found.count())
-    gain = f"log2((n_both / n_entity) / (n_term / {total}D))"
+    gain = f"n_both / (n_both + 0.5D) * log2((n_both + n_entity / {total}D) / (n_term + 1) / (n_entity / {total}D))"
     judged = pairs.join(common, "term").where(f"{gain} > 0 and {gain} >= {threshold} * log2({total}D / n_entity)")
     return members.join(terms, "text_hash").join(judged, ["group", "n_entity", "term"], "left_semi").select("text_hash", "term").distinct()
 
 
-def personal_spans(docs: DataFrame, least_documents: int = 3, threshold: float = 0.5) -> DataFrame:
+def personal_spans(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All personal data of every whole text: ``doc_id``, ``text_hash``, ``spans`` and ``term_spans``, as ``kind:start:end`` in code points.
 
     One row for each row of ``docs(doc_id, text)``; a NULL or empty text has no
@@ -169,7 +172,7 @@ def personal_spans(docs: DataFrame, least_documents: int = 3, threshold: float =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     found = work_table(docs.mapInArrow(_found, _FOUND))
-    terms = disclosing_terms(found, docs, least_documents, threshold)
+    terms = disclosing_terms(found, docs, threshold)
     words = found.select("row", "text_hash", F.explode("words").alias("w")).select("row", "text_hash", "w.*")
     extra = words.join(terms, ["text_hash", "term"]).groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("s"))
     extra = extra.select("row", F.expr("transform(s, x -> concat('term:', x.start, ':', x.end))").alias("term_spans"))
@@ -193,12 +196,12 @@ def _masked(batches):
         yield batch.set_column(at, "text", pa.array(out, pa.string())).drop_columns(["__spans"])
 
 
-def sanitised(docs: DataFrame, least_documents: int = 3, threshold: float = 0.5) -> DataFrame:
+def sanitised(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` with personal data and disclosing words in ``text`` replaced by general terms; other columns stay.
 
     Rows that repeat a ``doc_id`` or have none are each treated by their own text.
     """
-    spans = personal_spans(docs, least_documents, threshold).select(
+    spans = personal_spans(docs, threshold).select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.concat("spans", "term_spans").alias("__spans")
     )
     spans = spans.where("size(__spans) > 0").dropDuplicates(["__id", "__hash"])

@@ -135,6 +135,12 @@ def test_disclosing_words_far_from_the_mention(spark):
     assert all("ebrafish" not in text[i] and text[i].count("[TERM]") == 2 for i in range(6)) and text[10] == rows[6][1]
 
 
+def test_words_that_disclose_an_entity_mentioned_once(spark):
+    rows = [(1, "the zebrafish keeper anna@example.org lives near the river")] + [(i, f"the keeper lives near the river {i}") for i in range(10, 110)]
+    text = {r.doc_id: r.text for r in disclosure.sanitised(frame(spark, rows)).collect()}
+    assert text[1] == "the [TERM] keeper [EMAIL] lives near the river" and text[10] == rows[1][1]
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, None), (2, "no host"), (3, "http://A.Example.ORG/es/1"), (4, "http://example.org/en/12?x"), (5, "https://x.com/fr/a"), (6, "https://y.net/1/")]
     rows += [(i, f"https://bad.com/de/{i}") for i in range(10, 60)] + [(99, "https://bad.com/de"), (100, "https://bad.com/it/7")]
