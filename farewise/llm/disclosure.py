@@ -140,7 +140,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.5)
     estimate is smoothed: each term counts as seen in one more text, which has the
     entity as often as any text, and the gain shrinks by ``n / (n + 0.5)`` for ``n``
     texts with both.  A term beside an entity once must therefore be very rare.
-    How common a term is is counted over all documents.
+    All counts are of different texts, so copies change nothing.
     """
     texts = found.where("size(entities) > 0").dropDuplicates(["text_hash"])
     mentions = texts.select("text_hash", F.explode("entities").alias("entity"))
@@ -156,8 +156,8 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.5)
     bits = np.zeros(WORD_BITS // 8, dtype=np.uint8)
     for b in blocks:
         bits[b["block"] * 4096 : (b["block"] + 1) * 4096] = np.frombuffer(bytes(b["bits"]), dtype=np.uint8)
-    common = docs.select("text").mapInArrow(_counted(bits), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
-    total = max(1, found.count())
+    common = docs.dropDuplicates(["text_hash"]).select("text").mapInArrow(_counted(bits), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    total = max(1, found.select("text_hash").distinct().count())
     gain = f"n_both / (n_both + 0.5D) * log2((n_both + n_entity / {total}D) / (n_term + 1) / (n_entity / {total}D))"
     judged = pairs.join(common, "term").where(f"{gain} > 0 and {gain} >= {threshold} * log2({total}D / n_entity)")
     return members.join(terms, "text_hash").join(judged, ["group", "n_entity", "term"], "left_semi").select("text_hash", "term").distinct()

@@ -141,6 +141,13 @@ def test_words_that_disclose_an_entity_mentioned_once(spark):
     assert text[1] == "the [TERM] keeper [EMAIL] lives near the river" and text[10] == rows[1][1]
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    rows = [(i, f"our zebrafish keeper anna@example.org lives here {i}") for i in range(5)] + [(i, f"the keeper lives here {i}") for i in range(10, 110)]
+    copies = [(i, rows[0][1]) for i in range(1000, 1400)]
+    text = {r.doc_id: r.text for r in disclosure.sanitised(frame(spark, rows + copies)).collect()}
+    assert all("zebrafish" not in text[i] and "keeper" in text[i] for i in [*range(5), 1000])
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, None), (2, "no host"), (3, "http://A.Example.ORG/es/1"), (4, "http://example.org/en/12?x"), (5, "https://x.com/fr/a"), (6, "https://y.net/1/")]
     rows += [(i, f"https://bad.com/de/{i}") for i in range(10, 60)] + [(99, "https://bad.com/de"), (100, "https://bad.com/it/7")]
