@@ -27,8 +27,8 @@ from farewise.llm.words import text_slices, work_table
 KINDS = ("email", "ip", "card", "phone")
 #: What replaces a span in a sanitised text; a disclosing word becomes a general term.
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
-#: Bits of the filter that picks the words to count over the corpus.
-WORD_BITS = 1 << 20
+#: Bits of the filters for words to count over the corpus, and for texts with copies.
+WORD_BITS = 1 << 23
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -119,16 +119,30 @@ def _found(batches):
         )
 
 
-def _counted(bits: np.ndarray):
+def _filter(numbers: DataFrame) -> np.ndarray:
+    """``WORD_BITS`` bits, of which those at the values of column ``at`` are set."""
+    blocks = numbers.groupBy(F.expr("at div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(at % 32768)").alias("bits")).collect()
+    bits = np.zeros(WORD_BITS // 8, dtype=np.uint8)
+    for b in blocks:
+        bits[b["block"] * 4096 : (b["block"] + 1) * 4096] = np.frombuffer(bytes(b["bits"]), dtype=np.uint8)
+    return bits
+
+
+def _counted(wanted: np.ndarray, repeated: np.ndarray):
+    """Texts that each term is in; for a text that may have copies, a row of its own with the text's hash."""
+
     def run(batches):
         for part in text_slices(batches):
-            counts: dict[str, int] = {}
-            for text in part.column("text"):
+            counts: dict[tuple[str, int | None], int] = {}
+            for text, key in zip(part.column("text"), part.column("text_hash").to_pylist()):
+                at = key % WORD_BITS
+                copied = repeated[at >> 3] >> (at & 7) & 1
                 for term in {_term(word) for word in set(_WORD.findall(text.as_py()))}:
                     at = crc32(term.encode()) % WORD_BITS
-                    if bits[at >> 3] >> (at & 7) & 1:
-                        counts[term] = counts.get(term, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+                    if wanted[at >> 3] >> (at & 7) & 1:
+                        own = (term, key if copied else None)
+                        counts[own] = 1 if copied else counts.get(own, 0) + 1
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in counts], pa.string()), pa.array([k for _, k in counts], pa.int64()), pa.array(counts.values(), pa.int64())], ["term", "text_hash", "n"])
 
     return run
 
@@ -142,25 +156,21 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.5)
     texts with both.  A term beside an entity once must therefore be very rare.
     All counts are of different texts, so copies change nothing.
     """
-    texts = found.where("size(entities) > 0").dropDuplicates(["text_hash"])
+    texts = work_table(found.where("size(entities) > 0").select("text_hash", "entities", F.col("words.term").alias("terms")).dropDuplicates(["text_hash"]))
     mentions = texts.select("text_hash", F.explode("entities").alias("entity"))
     # Entities found in the same texts have the same counts, so they are judged as one.
     groups = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("text_hash")).alias("group"))
     members = work_table(mentions.join(groups, "entity").select("text_hash", "group", "n_entity").distinct())
-    terms = texts.select("text_hash", F.explode("words.term").alias("term"))
-    pairs = members.join(terms, "text_hash").groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = work_table(pairs)
-    blocks = pairs.select(F.expr(f"crc32(cast(term as binary)) % {WORD_BITS}").alias("at")).groupBy(F.expr("at div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(at % 32768)").alias("bits")).collect()
-    if not blocks:
-        return terms.where("false")
-    bits = np.zeros(WORD_BITS // 8, dtype=np.uint8)
-    for b in blocks:
-        bits[b["block"] * 4096 : (b["block"] + 1) * 4096] = np.frombuffer(bytes(b["bits"]), dtype=np.uint8)
-    common = docs.dropDuplicates(["text_hash"]).select("text").mapInArrow(_counted(bits), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    terms = members.join(texts, "text_hash").select("text_hash", "group", "n_entity", F.explode("terms").alias("term"))
+    pairs = terms.groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"))
+    wanted = _filter(texts.select(F.explode("terms").alias("term")).select(F.expr(f"crc32(cast(term as binary)) % {WORD_BITS}").alias("at")))
+    repeated = _filter(found.groupBy("text_hash").count().where("count > 1").select(F.expr(f"pmod(text_hash, {WORD_BITS})").alias("at")))
+    common = docs.select("text", "text_hash").mapInArrow(_counted(wanted, repeated), "term string, text_hash long, n long")
+    common = common.groupBy("term", "text_hash").agg(F.sum("n").alias("n")).groupBy("term").agg(F.expr("sum(if(text_hash is null, n, 1))").alias("n_term"))
     total = max(1, found.select("text_hash").distinct().count())
     gain = f"n_both / (n_both + 0.5D) * log2((n_both + n_entity / {total}D) / (n_term + 1) / (n_entity / {total}D))"
     judged = pairs.join(common, "term").where(f"{gain} > 0 and {gain} >= {threshold} * log2({total}D / n_entity)")
-    return members.join(terms, "text_hash").join(judged, ["group", "n_entity", "term"], "left_semi").select("text_hash", "term").distinct()
+    return terms.join(judged, ["group", "n_entity", "term"], "left_semi").select("text_hash", "term").distinct()
 
 
 def personal_spans(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
