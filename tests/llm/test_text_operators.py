@@ -153,7 +153,7 @@ def test_url_rules_and_templates(spark):
     rows += [(i, f"https://bad.com/de/{i}") for i in range(10, 60)] + [(99, "https://bad.com/de"), (100, "https://bad.com/it/7")]
     found = {r.page_id: (r.host, r.rule, r.verdict) for r in url_templates.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
     assert found[1] == found[2] == ("", None, "allow") and found[3] == ("a.example.org", "example.org/es/", "block")
-    assert found[4][1:] == ("example.org/en/1", "allow") and found[6][1:] == (None, "allow") and found[100][1:] == (None, "block")
+    assert found[4][1:] == ("example.org/en/1", "block") and found[6][1:] == (None, "allow") and found[100][1:] == (None, "block")
 
 
 def test_mixing_meets_its_targets(spark):
