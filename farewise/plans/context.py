@@ -21,6 +21,10 @@ from farewise.plans.storage import output_path, write_date_partitions
 from farewise.sources.tables import RideTables, load_tables
 
 
+# Default date of reports while there are no rides at all.
+NO_RIDES = dt.date(1970, 1, 1)
+
+
 def as_date(value: dt.date | str | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
@@ -90,10 +94,13 @@ class FareData:
         self._shared: tuple[str, dt.date, dt.date] | None = None
 
     @cached_property
-    def span(self) -> tuple[dt.date | None, dt.date | None]:
-        """First and last business date of ride_details, as they are when this object first needs them."""
+    def span(self) -> tuple[dt.date, dt.date]:
+        """First and last business date of ride_details, as they are when this object first needs them.
+
+        Without any dated ride both are ``NO_RIDES``, a date on which every report is empty.
+        """
         row = self.tables.details.agg(F.min("createddate"), F.max("createddate")).first()
-        return row[0], row[1]
+        return row[0] or NO_RIDES, row[1] or NO_RIDES
 
     def window(self, start=None, end=None) -> tuple[dt.date, dt.date]:
         """A date range; a missing bound defaults to the first or last date in the data."""
@@ -141,8 +148,6 @@ class FareData:
         """
         self._shared = None
         rides_scored = self.scored(start, end)
-        if start is None or end is None:  # an empty ride table has no dates
-            return rides_scored
         # Only a folder that is used again can hold dates that lost their rides.
         days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)] if path else None
         path = path or f"{output_path(self.spark, self.location, 'shared_scored_rides')}/{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven ride tables.
+"""Declared schemas of the ride tables.
 
 Tables are always read with these schemas, never inferred: money is
 ``decimal(12,2)``, multipliers ``decimal(9,6)``, measures ``decimal(12,3)`` and
@@ -101,7 +101,17 @@ RIDE_PAYMENTS = _struct(
     ("paid_at", TS),
 )
 
-# Table name -> declared schema, in the order tables are reported.
+PAYMENT_TRANSACTIONS = _struct(
+    ("transactionid", T.LongType()),
+    ("rideid", STR),
+    ("createdat", TS),
+    ("transactiontype", STR),
+    ("chargenumber", T.LongType()),
+    *_many("retryreason status", STR),
+    ("amount", MONEY),
+)
+
+# Table name -> declared schema.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ride_details": RIDE_DETAILS,
     "ride_upfront": RIDE_UPFRONT,
@@ -110,4 +120,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "service_areas": SERVICE_AREAS,
     "ride_events": RIDE_EVENTS,
     "ride_payments": RIDE_PAYMENTS,
+    "payment_transactions": PAYMENT_TRANSACTIONS,
 }
+
+# The tables that the inventory reports on, in this order.
+INVENTORY = tuple(name for name in TABLE_SCHEMAS if name != "payment_transactions")

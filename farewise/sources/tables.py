@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewise.sources.schemas import TABLE_SCHEMAS
+from farewise.sources.schemas import INVENTORY, TABLE_SCHEMAS
 
 
 class MissingInputError(ValueError):
@@ -64,9 +65,16 @@ def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
     return df.select([F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+@dataclass(frozen=True)
+class Unread:
+    """A table that is opened, and checked for its columns, when it is first used."""
+
+    read: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class RideTables:
-    """The seven ride tables as DataFrames; nothing is read until an action runs."""
+    """The ride tables as DataFrames; a table that no report uses is never opened."""
 
     details: DataFrame
     upfront: DataFrame
@@ -75,44 +83,45 @@ class RideTables:
     areas: DataFrame
     events: DataFrame
     payments: DataFrame
+    transactions: DataFrame
 
+    def __getattribute__(self, name: str):
+        value = object.__getattribute__(self, name)
+        if isinstance(value, Unread):
+            value = value.read()
+            object.__setattr__(self, name, value)
+        return value
 
-def load_tables(spark: SparkSession, location: str) -> RideTables:
-    """Scan all ride tables under ``location`` with their declared schemas."""
-    def r(name: str) -> DataFrame:
-        return read_table(spark, location, name)
+
+def _tables(read: Callable[[str], DataFrame]) -> RideTables:
+    def later(name: str) -> Unread:
+        return Unread(lambda: read(name))
 
     return RideTables(
-        details=r("ride_details"),
-        upfront=r("ride_upfront"),
-        receipts=r("ride_receipts"),
-        quotes=r("price_checks"),
-        areas=r("service_areas"),
-        events=r("ride_events"),
-        payments=r("ride_payments"),
+        details=later("ride_details"),
+        upfront=later("ride_upfront"),
+        receipts=later("ride_receipts"),
+        quotes=later("price_checks"),
+        areas=later("service_areas"),
+        events=later("ride_events"),
+        payments=later("ride_payments"),
+        transactions=later("payment_transactions"),
     )
 
 
+def load_tables(spark: SparkSession, location: str) -> RideTables:
+    """The ride tables under ``location``, each read with its declared schema when first used."""
+    return _tables(lambda name: read_table(spark, location, name))
+
+
 def load_catalog_tables(spark: SparkSession, names: dict[str, str] | None = None, prefix: str = "") -> RideTables:
-    """The ride tables from the catalog (``spark.table``), each cast to its declared schema.
+    """The ride tables from the catalog (``spark.table``), each cast to its declared schema when first used.
 
     ``names`` maps a ride table name (``ride_details`` ...) to its catalog
     name; a table not listed is looked up as ``prefix + name``.
     """
     names = names or {}
-
-    def r(name: str) -> DataFrame:
-        return read_catalog_table(spark, names.get(name, prefix + name), name)
-
-    return RideTables(
-        details=r("ride_details"),
-        upfront=r("ride_upfront"),
-        receipts=r("ride_receipts"),
-        quotes=r("price_checks"),
-        areas=r("service_areas"),
-        events=r("ride_events"),
-        payments=r("ride_payments"),
-    )
+    return _tables(lambda name: read_catalog_table(spark, names.get(name, prefix + name), name))
 
 
 def table_inventory(spark: SparkSession, location: str) -> DataFrame:
@@ -122,8 +131,8 @@ def table_inventory(spark: SparkSession, location: str) -> DataFrame:
     seven one-row results are stacked with ``unionByName``.
     """
     parts = []
-    for name, schema in TABLE_SCHEMAS.items():
-        key = schema.fields[0].name
+    for name in INVENTORY:
+        key = TABLE_SCHEMAS[name].fields[0].name
         df = read_table(spark, location, name)
         parts.append(
             df.agg(

@@ -12,6 +12,7 @@ import duckdb
 
 RIDE_TABLES = (
     "ride_details", "ride_upfront", "ride_receipts", "price_checks", "service_areas", "ride_events", "ride_payments",
+    "payment_transactions",
 )
 
 
