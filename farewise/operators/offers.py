@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewise.config import DEFAULT_CONFIG, FareConfig
@@ -60,3 +60,33 @@ def with_pickup_check(rides: DataFrame, first: DataFrame, cfg: FareConfig = DEFA
     )
     df = df.withColumn("distance_m", dist)
     return df.withColumn("pickup_mismatch", F.coalesce(F.col("distance_m") > cfg.pickup_metres, F.lit(False)))
+
+
+def first_offers_by_day(offers: DataFrame) -> DataFrame:
+    """Per ride id, its first valid offer of each day, as an array in order of days."""
+    first = F.min(F.struct("triggered_at", "location_lat", "location_lng")).alias("_first")
+    daily = offers.groupBy("id", F.to_date("triggered_at").alias("day")).agg(first)
+    offer = F.struct("day", F.col("_first.location_lat").alias("lat"), F.col("_first.location_lng").alias("lng"))
+    return daily.groupBy("id").agg(F.array_sort(F.collect_list(offer)).alias("offers"))
+
+
+def with_offer_days(rides: DataFrame, offers: DataFrame, cfg: FareConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Attach ``offer_days``: for each day with an offer, whether its first one was far from the quoted pin.
+
+    A report only sees the offers of its own days.  With this column the pickup check can be
+    made for any of them (:func:`pickup_mismatch_within`) without reading the event log again.
+    """
+    pin_ok = valid_coordinates("pc_pickuplat", "pc_pickuplong")
+
+    def seen(offer):
+        metres = haversine_m(F.col("pc_pickuplat"), F.col("pc_pickuplong"), offer["lat"], offer["lng"], cfg.earth_radius_m)
+        return F.struct(offer["day"].alias("day"), F.coalesce(pin_ok & (metres > cfg.pickup_metres), F.lit(False)).alias("far"))
+
+    found = first_offers_by_day(offers).withColumnRenamed("id", "rideid")
+    return rides.join(found, "rideid", "left").withColumn("offer_days", F.transform("offers", seen)).drop("offers")
+
+
+def pickup_mismatch_within(start: Column, end: Column, cfg: FareConfig = DEFAULT_CONFIG) -> Column:
+    """The pickup check of a report on ``[start, end]``, from ``offer_days``."""
+    own = F.filter("offer_days", lambda offer: offer["day"].between(start, F.date_add(end, cfg.offer_grace_days - 1)))
+    return F.coalesce(F.get(own, F.lit(0))["far"], F.lit(False))

@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farewise.config import DEFAULT_CONFIG, FareConfig
 from farewise.operators import flags, offers, rides, scoring, spillover
@@ -92,6 +93,7 @@ class FareData:
         self.tables: RideTables = tables if tables is not None else load_tables(spark, location)
         self._cache: dict[tuple, DataFrame] = {}
         self._shared: tuple[str, dt.date, dt.date] | None = None
+        self._facts: tuple[str, StructType, dt.date, dt.date] | None = None
 
     @cached_property
     def span(self) -> tuple[dt.date, dt.date]:
@@ -159,6 +161,19 @@ class FareData:
         """Read scored rides dated ``[start, end]`` from a table that ``share_scored`` wrote, perhaps in another run."""
         self._shared = (path, as_date(start), as_date(end))
 
+    def use_facts(self, path: str, schema: StructType, start, end) -> None:
+        """Let the daily reports read the ride facts stored at ``path`` for ``[start, end]`` (see ``plans.ride_facts``)."""
+        self._facts = (path, schema, as_date(start), as_date(end))
+
+    def stored_facts(self, start: dt.date, end: dt.date) -> DataFrame | None:
+        """The stored facts of the rides of ``[start, end]``, or None where they don't cover the range."""
+        if self._facts is None:
+            return None
+        path, schema, first, last = self._facts
+        if start < first or end > last:
+            return None
+        return rides.in_window(self.spark.read.schema(schema).parquet(path), start, end)
+
     def flagged(self, start, end, base: DataFrame | None = None) -> DataFrame:
         """Scored rides with gap components, multiplier, surcharge and trip flags."""
         df = self.scored(start, end) if base is None else base

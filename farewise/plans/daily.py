@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farewise.config import DEFAULT_CONFIG, FareConfig
 from farewise.functions.money import exact_mean, money_sum, rate
 from farewise.functions.text import city_bucket, is_false_text
-from farewise.operators import flags
+from farewise.operators import flags, offers
 from farewise.operators.scoring import shock
 from farewise.plans.context import (
     SQL_FIRST_OFFER_CTE,
@@ -38,17 +38,35 @@ KPIS = tuple(f"pct_{f}" for f in FLAGS[1:])
 
 
 def flagged_daily_rides(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
-    """Scored rides of ``[start, end]`` with the eight daily flags.
+    """Rides of ``[start, end]`` with the eight daily flags, from the stored ride facts where they cover the range.
 
     Recovery looks for previous rides from 30 days before ``start``; offers
     are taken over the same ``[start, end]``.
     """
+    stored = data.stored_facts(start, end)
+    if stored is not None:
+        return flags_within(stored, F.lit(start), F.lit(end), data.cfg)
     lo = start - dt.timedelta(days=data.cfg.alert_lookback_days)
     df = data.with_recovery(data.scored(start, end), lo, end, rides_from=start)
     df = data.with_pickup(df, start, end)
     return with_daily_flags(df, data.cfg)
 
 
+def flags_within(facts: DataFrame, start: Column, end: Column, cfg: FareConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ride facts with their flags as a report on ``[start, end]`` sees them, which may be a part of the stored range.
+
+    Such a report finds no previous ride more than 30 days before its start, and no offer
+    outside its own days.
+    """
+    known = F.coalesce(F.col("previous_date") >= F.date_sub(start, cfg.alert_lookback_days), F.lit(False))
+    facts = facts.withColumns({
+        "spillover_recovery": F.col("spillover_recovery") & known,
+        "pickup_mismatch": offers.pickup_mismatch_within(start, end, cfg),
+    })
+    cum = shock("fare_diff", cfg=cfg) & ~F.col("spillover_recovery")
+    return facts.withColumns({"cumulative_shock": cum, "increase_pricing": cum & (F.col("residual") > F.lit(cfg.shock_threshold))})
+
+
 def with_daily_flags(df: DataFrame, cfg: FareConfig = DEFAULT_CONFIG) -> DataFrame:
     """The eight daily flags and the city bucket, on scored rides carrying recovery and pickup checks."""
     df = flags.with_multiplier_flags(flags.with_surcharge_flags(df), cfg)
@@ -94,13 +112,16 @@ def country_and_city_series(data: FareData, start: dt.date, end: dt.date) -> Dat
     return with_rates(grouped)
 
 
+def country_series(data: FareData, start: dt.date, end: dt.date) -> DataFrame:
+    """Market rows alone."""
+    return with_rates(flagged_daily_rides(data, start, end).groupBy("createddate", "country").agg(*flag_aggs()))
+
+
 def daily_country_kpis(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Per market and day: ride count and count and rate of the eight fare-integrity flags."""
     data = open_data(spark, location)
     start, end = data.window(start, end)
-    rides = flagged_daily_rides(data, start, end)
-    out = with_rates(rides.groupBy("createddate", "country").agg(*flag_aggs()))
-    return out.select("createddate", "country", *series_columns())
+    return country_series(data, start, end).select("createddate", "country", *series_columns())
 
 
 def daily_city_kpis(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:

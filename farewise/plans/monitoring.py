@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewise.operators.history import long_series, with_history
-from farewise.plans import daily
+from farewise.plans import daily, ride_facts
 from farewise.plans.context import FareData, open_data
 from farewise.plans.daily import KPIS, sql_flag_select, sql_flagged_ctes
 
@@ -24,7 +24,7 @@ def report_series(data: FareData, day: dt.date) -> DataFrame:
 
 
 def country_history(data: FareData, day: dt.date, kpis=KPIS) -> DataFrame:
-    series = report_series(data, day).filter(F.col("grain") == "country")
+    series = daily.country_series(data, day - dt.timedelta(days=28), day)
     hist = with_history(long_series(series, ["country"], kpis), ["country"])
     return hist.filter(F.col("createddate") == F.lit(day))
 
@@ -77,18 +77,19 @@ def spillover_watch(spark: SparkSession, location: str, day=None) -> DataFrame:
     )
 
 
-def exceptions_of_series(series: DataFrame) -> DataFrame:
-    """Every market or city KPI breaking its 28-day two-sigma threshold, for every date of the series."""
-    country = with_history(
-        long_series(series.filter(F.col("grain") == "country"), ["country"], KPIS), ["country"]
-    ).withColumns({"grain": F.lit("country"), "city_bucket": F.lit(None).cast("string")})
-    city = with_history(
-        long_series(series.filter(F.col("grain") == "city"), ["country", "city_bucket"], KPIS),
-        ["country", "city_bucket"],
-    ).withColumn("grain", F.lit("city"))
+def exceptions_of_series(series: DataFrame, of: tuple[str, ...] = ()) -> DataFrame:
+    """Every market or city KPI breaking its 28-day two-sigma threshold, for every date of the series.
+
+    ``of`` names further columns that keep several series apart.
+    """
+    market, area = [*of, "country"], [*of, "country", "city_bucket"]
+    country = with_history(long_series(series.filter(F.col("grain") == "country"), market, KPIS), market)
+    country = country.withColumns({"grain": F.lit("country"), "city_bucket": F.lit(None).cast("string")})
+    city = with_history(long_series(series.filter(F.col("grain") == "city"), area, KPIS), area)
+    city = city.withColumn("grain", F.lit("city"))
     both = country.unionByName(city).filter(F.col("exception"))
     return both.select(
-        "createddate", "grain", "country", "city_bucket", "kpi", F.col("value").alias("rate"),
+        *of, "createddate", "grain", "country", "city_bucket", "kpi", F.col("value").alias("rate"),
         "avg28", "sd28", "threshold",
     )
 
@@ -104,14 +105,13 @@ def exception_digest(spark: SparkSession, location: str, day=None) -> DataFrame:
 def investigation_leads(spark: SparkSession, location: str, start=None, end=None, k: int = 2) -> DataFrame:
     """One or two leads per report date: the KPI exceptions furthest above their threshold.
 
-    The daily series is built once for ``[start - 28, end]`` and every date's
-    exceptions come from the same windows, so a range of report dates costs
-    one pass over the rides.
+    A report date sees only its own 29 days of offers, and previous rides from 30 days
+    before these.  The rides are read once; each date then gets a series of its own.
     """
     data = open_data(spark, location)
     start, end = data.window(start, end)
-    series = daily.country_and_city_series(data, start - dt.timedelta(days=28), end)
-    exc = exceptions_of_series(series).filter(F.col("createddate").between(F.lit(start), F.lit(end)))
+    exc = exceptions_of_series(ride_facts.series_by_report_date(data, start, end), ("report_date",))
+    exc = exc.filter(F.col("createddate") == F.col("report_date"))
     exc = exc.withColumn("excess", (F.col("rate") - F.col("threshold")).cast("decimal(12,4)"))
     w = Window.partitionBy("createddate").orderBy(
         F.col("excess").desc(), "grain", "country", F.col("city_bucket").asc_nulls_first(), "kpi"

@@ -93,6 +93,40 @@ def backfill_headline(spark: SparkSession, location: str, start=None, end=None,
     return published.filter(F.col("report_date").between(F.lit(start), F.lit(end))).select(*HEADLINE_COLUMNS)
 
 
+def headline_restatement(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
+    """Each day's headline as it was published, beside the one that all receipts give.
+
+    The daily run of D sees the receipts that arrived before 06:00 UTC on D + 1.  Both
+    versions come from one pass: a ride counts in the published one if its receipt was there,
+    which for a receipt without an arrival time is not known.
+    """
+    data = open_data(spark, location)
+    start, end = data.window(start, end)
+    days = data.cfg.alert_lookback_days
+    rides = data.with_recovery(
+        data.scored(start, end), start - dt.timedelta(days=days), end, window_days=days, rides_from=start
+    )
+    run_at = F.date_add("createddate", 1).cast("timestamp_ntz") + F.expr("interval 6 hours")
+    there = F.coalesce(F.col("receipttime") < run_at, F.lit(False))
+    net = shock("fare_diff", cfg=data.cfg) & ~F.col("spillover_recovery")
+    out = rides.groupBy(F.col("createddate").alias("report_date"), "country").agg(
+        F.count_if(there).alias("completed_rides_published"),
+        F.count(F.lit(1)).alias("completed_rides_final"),
+        F.count_if(there & net).alias("_published"),
+        F.count_if(net).alias("_final"),
+        money_sum(F.when(there & net, F.col("fare_diff"))).alias("excess_fare_net_published"),
+        money_sum(F.when(net, F.col("fare_diff"))).alias("excess_fare_net_final"),
+    )
+    published = rate(F.col("_published"), F.col("completed_rides_published"), 2)
+    final = rate(F.col("_final"), F.col("completed_rides_final"), 2)
+    return out.select(
+        "report_date", "country", "completed_rides_published", "completed_rides_final",
+        published.alias("pct_shock_net_published"), final.alias("pct_shock_net_final"),
+        (final - published).cast("decimal(12,2)").alias("delta_pp"),
+        "excess_fare_net_published", "excess_fare_net_final",
+    )
+
+
 # Columns of the watch page.
 LATEST_RUN_COLUMNS = ["report_date", "country", "completed_rides", "shocks_net", "pct_shock_net", "excess_fare_net"]
 
@@ -279,6 +313,29 @@ windowed AS (
 )
 {_sql_headline("windowed")}"""
 
+HEADLINE_RESTATEMENT_SQL = f"""WITH {_sql_recovered("d.createddate BETWEEN p.start_d AND p.end_d", "p.start_d - 30", "p.end_d")},
+judged AS (
+  SELECT r.createddate, r.country, r.fare_diff,
+    r.fare_diff > 0.01 AND NOT (r.recovery AND coalesce(r.prev_createddate BETWEEN r.createddate - 30 AND r.createddate, false)) AS net,
+    coalesce(rr.receipttime < CAST(r.createddate + 1 AS TIMESTAMP) + INTERVAL 6 HOUR, false) AS early
+  FROM recovered r JOIN ride_receipts rr ON rr.rideid = r.rideid
+),
+final AS (
+  SELECT createddate, country, count(*) AS n, count(*) FILTER (WHERE net) AS k, sum(fare_diff) FILTER (WHERE net) AS x FROM judged GROUP BY ALL
+),
+published AS (
+  SELECT createddate, country, count(*) AS n, count(*) FILTER (WHERE net) AS k, sum(fare_diff) FILTER (WHERE net) AS x
+  FROM judged WHERE early GROUP BY ALL
+),
+rates AS (
+  SELECT f.createddate AS report_date, f.country, coalesce(p.n, 0)::BIGINT AS n0, f.n::BIGINT AS n1,
+    {sql_rate("p.k", "p.n", 2)} AS r0, {sql_rate("f.k", "f.n", 2)} AS r1, coalesce(p.x, 0) AS x0, coalesce(f.x, 0) AS x1
+  FROM final f LEFT JOIN published p USING (createddate, country)
+)
+SELECT report_date, country, n0 AS completed_rides_published, n1 AS completed_rides_final, r0 AS pct_shock_net_published,
+  r1 AS pct_shock_net_final, r1 - r0 AS delta_pp, x0 AS excess_fare_net_published, x1 AS excess_fare_net_final
+FROM rates"""
+
 LATEST_RUNS_SQL = f"""WITH h AS ({BACKFILL_HEADLINE_SQL})
 SELECT report_date, country, completed_rides, shocks_net, pct_shock_net, excess_fare_net FROM h
 WHERE report_date IN (SELECT DISTINCT report_date FROM h ORDER BY report_date DESC LIMIT 3)"""
