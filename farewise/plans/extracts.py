@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewise.functions.money import zero
 from farewise.operators import flags, rides, scoring
 from farewise.plans.context import FareData, sql_scored_ctes, open_data
 
@@ -66,6 +67,8 @@ def ride_audit(data: FareData, ids: DataFrame) -> DataFrame:
     """Side-by-side audit of chosen rides: quote, ride, upfront and receipt inputs, gap parts, time checks, flags."""
     df = scoring.with_components(audited_rides(data, ids))
     df = flags.with_trip_flags(flags.with_surcharge_flags(flags.with_multiplier_flags(df, data.cfg)))
+    # In the audit a missing estimate counts as 0, so that a fare that was never applied stands out.
+    df = df.withColumn("reestimated", zero("appliedestimatefare") != zero("originalestimatefare"))
     times = flags.time_checks(data.tables.upfront.join(ids.select("rideid").distinct(), "rideid", "left_semi"))
     df = df.join(times, "rideid", "left")
     worked_out = [

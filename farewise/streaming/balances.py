@@ -34,7 +34,7 @@ from farewise.operators.rides import in_window, market_areas
 from farewise.operators.spillover import minute_bucket
 from farewise.plans.context import FareData
 from farewise.sources.tables import read_table_stream
-from farewise.streaming.changelog import changelog_sink, current_rows
+from farewise.streaming.changelog import changelog_sink, compacting_sink, current_rows
 
 
 def bucket_rides(rides: DataFrame) -> DataFrame:
@@ -89,19 +89,25 @@ def passenger_balance_stream(
     start: dt.date | None,
     end: dt.date | None,
     max_files_per_trigger: int | None = None,
+    snapshot_path: str | None = None,
+    compact_every: int = 10,
 ) -> DataStreamWriter:
     """The configured stream from a folder of ``ride_details`` files to the balance changelog.
 
     Rides are kept when their area is in a market in scope and their business
-    date lies in ``[start, end]``; boarding does not matter.
+    date lies in ``[start, end]``; boarding does not matter.  With a
+    ``snapshot_path`` the changelog is compacted after every ``compact_every``-th batch.
     """
+    sink = _link_and_log(output_path)
+    if snapshot_path is not None:
+        sink = compacting_sink(output_path, ["rideid"], snapshot_path, compact_every, sink)
     stream = read_table_stream(data.spark, rides_path, "ride_details", max_files_per_trigger)
     scoped = in_window(stream, start, end).join(market_areas(data.tables.areas, data.cfg), "area_code")
     return (
         bucket_rides(scoped)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_link_and_log(output_path))
+        .foreachBatch(sink)
     )
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
+from pyspark.sql import functions as F
 
 from farewise.plans import per_ride as P
 
@@ -53,3 +56,7 @@ def test_audit_ride_gaps_has_no_scope_filter(spark, sf001):
     assert {r.rideid for r in rows} <= set(some)
     audit = E.ride_audit(data, ids)
     assert audit.count() == len(rows)
+    # A fare that was never applied is a re-estimate here.
+    upfront = data.tables.upfront.withColumn("appliedestimatefare", F.lit(None).cast("decimal(12,2)"))
+    unapplied = E.ride_audit(FareData(spark, "unapplied", tables=dataclasses.replace(data.tables, upfront=upfront)), ids)
+    assert [r.reestimated for r in unapplied.collect()] == [r.originalestimatefare not in (None, 0) for r in unapplied.collect()]
