@@ -33,6 +33,13 @@ from farewise.plans.storage import materialize, write_date_partitions
 from farewise.sources.tables import RideTables
 
 
+# Declared, so that a table without rides yet can be read.
+SCORED_SCHEMA = (
+    "rideid string, createddate date, country string, area_code string, upfrontscenario string, pricecheck_shown decimal(12,2), "
+    "normalized_receipt decimal(12,2), fare_diff decimal(12,2), non_issue decimal(12,2), residual decimal(12,2), issue_type string"
+)
+
+
 def score(
     tables: RideTables,
     start: dt.date | None,
@@ -66,7 +73,7 @@ def merge_scored(spark: SparkSession, path: str, updates: DataFrame, touched: Da
     """
     touched = materialize(touched.select("rideid", "createddate"))
     days = [r[0] for r in touched.select("createddate").distinct().collect() if r[0] is not None]
-    current = spark.read.parquet(path).filter(F.col("createddate").isin(days))
+    current = spark.read.schema(SCORED_SCHEMA).parquet(path).filter(F.col("createddate").isin(days))
     kept = current.join(touched, "rideid", "left_anti")
     merged = materialize(kept.select(*SCORED_COLUMNS).unionByName(updates.select(*SCORED_COLUMNS)))
     write_date_partitions(merged, path, "createddate", spread_by="rideid", dates=days)
@@ -87,4 +94,4 @@ def upsert_late_rides(
 
 
 def read_scored_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SCORED_COLUMNS)
+    return spark.read.schema(SCORED_SCHEMA).parquet(path).select(*SCORED_COLUMNS)
