@@ -153,7 +153,7 @@ class FareData:
         # Only a folder that is used again can hold dates that lost their rides.
         days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)] if path else None
         path = path or f"{output_path(self.spark, self.location, 'shared_scored_rides')}/{uuid.uuid4().hex}"
-        write_date_partitions(rides_scored, path, "createddate", spread_by="rideid", dates=days)
+        write_date_partitions(rides_scored, path, "createddate", large=True, dates=days)
         self.use_scored(path, start, end)
         return self.scored(start, end)
 

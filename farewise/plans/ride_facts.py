@@ -51,7 +51,7 @@ def ride_facts(spark: SparkSession, location: str, start=None, end=None, output:
     path = output or output_path(spark, data.location, "ride_facts")
     rows = facts(data, start, end)
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    write_date_partitions(rows, path, "createddate", spread_by="rideid", dates=days)
+    write_date_partitions(rows, path, "createddate", large=True, dates=days)
     data.use_facts(path, rows.schema, start, end)
     return data.stored_facts(start, end).select(*FACT_COLUMNS)
 

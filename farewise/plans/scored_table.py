@@ -14,7 +14,7 @@ a late batch touches:
   no longer qualifies leaves the table;
 * the merged dates are checkpointed to the shared folder before being written
   back, so the overwrite does not read the files it replaces;
-* writes are range-partitioned on ``(createddate, rideid)``, so a busy date is
+* writes are rebalanced by size, so a busy date is
   spread over many tasks.
 """
 
@@ -61,7 +61,7 @@ def score(
 
 def write_scored_table(scored: DataFrame, path: str) -> None:
     """Write scored rides as the table at ``path``, replacing the dates they cover."""
-    write_date_partitions(scored.select(*SCORED_COLUMNS), path, "createddate", spread_by="rideid")
+    write_date_partitions(scored.select(*SCORED_COLUMNS), path, "createddate", large=True)
 
 
 def merge_scored(spark: SparkSession, path: str, updates: DataFrame, touched: DataFrame) -> None:
@@ -76,7 +76,7 @@ def merge_scored(spark: SparkSession, path: str, updates: DataFrame, touched: Da
     current = spark.read.schema(SCORED_SCHEMA).parquet(path).filter(F.col("createddate").isin(days))
     kept = current.join(touched, "rideid", "left_anti")
     merged = materialize(kept.select(*SCORED_COLUMNS).unionByName(updates.select(*SCORED_COLUMNS)))
-    write_date_partitions(merged, path, "createddate", spread_by="rideid", dates=days)
+    write_date_partitions(merged, path, "createddate", large=True, dates=days)
 
 
 def upsert_late_rides(

@@ -45,23 +45,24 @@ def output_path(spark: SparkSession, location: str, table: str) -> str:
     return f"{base.rstrip('/')}/farewise/{tag}/{table}"
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt by ``column`` into tasks of even size, without a run to sample it first."""
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE({column}) */ * FROM {{rows}}", rows=df)
+
+
 def write_date_partitions(
-    df: DataFrame, path: str, column: str = "report_date", spread_by: str | None = None, dates: list[dt.date] | None = None
+    df: DataFrame, path: str, column: str = "report_date", large: bool = False, dates: list[dt.date] | None = None
 ) -> None:
     """Replace the date partitions present in ``df`` and keep all others (dynamic overwrite).
 
     ``dates`` are the dates that ``df`` stands for.  One of them that has no rows
     now, but had some before, is replaced by an empty partition.
 
-    Report tables are small, so each date goes to one task and one file.  A
-    large table passes ``spread_by`` (a high-cardinality column): rows are
-    range-partitioned on ``(date, spread_by)`` so every task writes an even
-    slice and a busy date is spread over many tasks and files.
+    Report tables are small, so each date goes to one task and one file.  The rows
+    of a ``large`` table are rebalanced: adaptive execution splits a busy date over
+    many tasks and files, and puts quiet dates together.
     """
-    if spread_by is None:
-        arranged = df.repartition(column)
-    else:
-        arranged = df.repartitionByRange(column, spread_by)
+    arranged = rebalanced(df, column) if large else df.repartition(column)
     seen = Observation()
     if dates:
         arranged = arranged.observe(seen, *[F.count_if(F.col(column) == F.lit(d)).alias(str(d)) for d in dates])

@@ -32,7 +32,7 @@ from farewise.operators.spillover import is_recovery
 from farewise.plans.context import FareData
 from farewise.plans.daily import FLAGS, flag_aggs, series_columns, with_daily_flags, with_rates
 from farewise.plans.spillover import HEADLINE_COLUMNS, headline
-from farewise.plans.storage import write_date_partitions
+from farewise.plans.storage import rebalanced, write_date_partitions
 from farewise.sources.tables import read_table_stream
 from farewise.streaming.changelog import compacting_sink, current_rows, publish, published
 
@@ -72,7 +72,7 @@ def stored_context(data: FareData, work_path: str, start: dt.date, end: dt.date,
         return known[1]
     folder = uuid.uuid4().hex
     context = ride_context(data, start, end)
-    context.repartitionByRange("createddate", "rideid").write.partitionBy("createddate").parquet(f"{place}/{folder}/rides")
+    rebalanced(context, "createddate").write.partitionBy("createddate").parquet(f"{place}/{folder}/rides")
     data.spark.read.schema(CONTEXT_SCHEMA).parquet(f"{place}/{folder}/rides").select("rideid", "createddate").write.parquet(f"{place}/{folder}/dates")
     publish(data.spark, place, 0 if known is None else known[0] + 1, folder)
     return f"{place}/{folder}"
