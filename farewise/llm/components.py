@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewise.llm.words import work_table
+from farewise.llm.words import grown, work_table
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
         before = found
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        larger = both.join(grown(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = larger.join(grown(least), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = work_table(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct())

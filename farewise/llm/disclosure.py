@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewise.llm.words import text_slices, work_table
+from farewise.llm.words import grown, text_slices, work_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: What replaces a span in a sanitised text; a disclosing word becomes a general term.
@@ -37,6 +37,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^ \t-\r]+")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -81,7 +82,7 @@ def _entities(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
 
 
 def _places(text: str, spans: list[tuple[int, int, int]]) -> dict[str, list[tuple[int, int]]]:
-    """All places of each term of the text: words of letters only, lower-cased, outside all spans."""
+    """All places of each term of the text, lower-cased, outside all spans."""
     taken = sorted((a, b) for _, a, b in spans)
     starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     found: dict[str, list[tuple[int, int]]] = {}
@@ -89,7 +90,7 @@ def _places(text: str, spans: list[tuple[int, int, int]]) -> dict[str, list[tupl
         word, a, b = m[0], m.start(), m.end()
         term = _term(word)
         before = bisect_left(starts, b)
-        if len(term) >= 3 and term.isalpha() and not (before and ends[before - 1] > a):
+        if len(term) >= 3 and (_LETTER.search(term) or len(term) >= 5) and not (before and ends[before - 1] > a):
             same = len(word.lower()) == len(word)
             at = a + word.lower().find(term) if same else a
             found.setdefault(term, []).append((at, at + len(term) if same else b))
@@ -155,6 +156,10 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.5)
     entity as often as any text, and the gain shrinks by ``n / (n + 0.5)`` for ``n``
     texts with both.  A term beside an entity once must therefore be very rare.
     All counts are of different texts, so copies change nothing.
+
+    Any text has rare words, and beside an entity they all look telling.  So a term must
+    also stand out: where ``m`` terms of its form (words of letters, or names and codes
+    with other characters) go with the entity as often, each has log2(m) bits less.
     """
     texts = work_table(found.where("size(entities) > 0").select("text_hash", "entities", F.col("words.term").alias("terms")).dropDuplicates(["text_hash"]))
     mentions = texts.select("text_hash", F.explode("entities").alias("entity"))
@@ -169,7 +174,11 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.5)
     common = common.groupBy("term", "text_hash").agg(F.sum("n").alias("n")).groupBy("term").agg(F.expr("sum(if(text_hash is null, n, 1))").alias("n_term"))
     total = max(1, found.select("text_hash").distinct().count())
     gain = f"n_both / (n_both + 0.5D) * log2((n_both + n_entity / {total}D) / (n_term + 1) / (n_entity / {total}D))"
-    judged = pairs.join(common, "term").where(f"{gain} > 0 and {gain} >= {threshold} * log2({total}D / n_entity)")
+    telling = pairs.join(common, "term").withColumn("gain", F.expr(gain)).withColumn("least", F.expr(f"{threshold} * log2({total}D / n_entity)"))
+    telling = telling.where("gain > 0 and gain >= least").withColumn("plain", F.expr(r"term rlike '^\\p{L}+$'"))
+    alike = telling.groupBy("group", "n_entity", "plain", "n_both").agg(F.count("*").alias("same"))
+    alike = alike.withColumn("m", F.expr("sum(same) over (partition by group, n_entity, plain order by n_both desc)")).drop("same")
+    judged = telling.join(grown(alike), ["group", "n_entity", "plain", "n_both"]).where("gain - log2(m) >= least")
     return terms.join(judged, ["group", "n_entity", "term"], "left_semi").select("text_hash", "term").distinct()
 
 
@@ -186,7 +195,7 @@ def personal_spans(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     words = found.select("row", "text_hash", F.explode("words").alias("w")).select("row", "text_hash", "w.*")
     extra = words.join(terms, ["text_hash", "term"]).groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("s"))
     extra = extra.select("row", F.expr("transform(s, x -> concat('term:', x.start, ':', x.end))").alias("term_spans"))
-    return found.select("doc_id", "text_hash", "row", "spans").join(extra, "row", "left").select("doc_id", "text_hash", "spans", F.coalesce("term_spans", F.array().cast("array<string>")).alias("term_spans"))
+    return found.select("doc_id", "text_hash", "row", "spans").join(grown(extra), "row", "left").select("doc_id", "text_hash", "spans", F.coalesce("term_spans", F.array().cast("array<string>")).alias("term_spans"))
 
 
 def _masked(batches):
@@ -216,7 +225,7 @@ def sanitised(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
     spans = spans.where("size(__spans) > 0").dropDuplicates(["__id", "__hash"])
     own = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
-    return docs.join(spans, own, "left").select(*docs.columns, "__spans").mapInArrow(_masked, docs.schema)
+    return docs.join(grown(spans), own, "left").select(*docs.columns, "__spans").mapInArrow(_masked, docs.schema)
 
 
 def document_spans(spark, location: str) -> DataFrame:

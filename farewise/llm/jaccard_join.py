@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewise.llm.components import components
-from farewise.llm.words import mixed, shingle_sets, text_slices, work_table
+from farewise.llm.words import grown, mixed, shingle_sets, text_slices, work_table
 
 #: Groups that shingles are hashed into; the dimensions of a document's point.
 GROUPS = 128
@@ -250,8 +250,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         docs.mapInArrow(_postings(size, percent, buckets, tokens, order), "bucket int, known boolean, pairs binary")
         .groupBy("bucket").applyInArrow(_shared, "token long, set_a long").distinct()
     )
-    shared = work_table(shared.join(classes.select("set_a", "id", F.col("n_shingles").alias("n")), "set_a").select("token", "id", "n"))
-    points = classes.select("id", "counts")
+    shared = work_table(shared.join(grown(classes.select("set_a", "id", F.col("n_shingles").alias("n"))), "set_a").select("token", "id", "n"))
+    points = grown(classes.select("id", "counts"))
 
     def near_size(a: str, b: str) -> str:
         return f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
@@ -262,8 +262,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
 
     def bounded(pairs: DataFrame) -> DataFrame:
         """Of ``pairs(a, na, b, nb)``, those whose points allow a link."""
-        found = pairs.distinct().join(points.select(F.col("id").alias("a"), F.col("counts").alias("ca")), "a")
-        found = found.join(points.select(F.col("id").alias("b"), F.col("counts").alias("cb")), "b")
+        found = pairs.distinct().join(grown(points.select(F.col("id").alias("a"), F.col("counts").alias("ca"))), "a")
+        found = found.join(grown(points.select(F.col("id").alias("b"), F.col("counts").alias("cb"))), "b")
         return found.where(may_link("ca", "cb", "na", "nb")).select("a", "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -277,28 +277,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
 
         def with_sets(pairs: DataFrame, part: str) -> DataFrame:
             for side in ("a", "b"):
-                pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col(part).alias(f"s{side}")), side)
+                pairs = pairs.join(grown(sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col(part).alias(f"s{side}"))), side)
             return pairs
 
         unseen = "least(na - octet_length(sa) div 8, nb - octet_length(sb) div 8) as unseen"
         some = with_sets(pairs, "quarter").selectExpr("a", "b", "na + nb as total", "0L as both", unseen, "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
         some = work_table(some)
-        sets = sets.join(some.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+        sets = sets.join(grown(some.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
         full = with_sets(some, "rest").selectExpr("a", "b", "total", "both", "0L as unseen", "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
         return work_table(full.select("a", "b"))
 
     # One document of each shared shingle against all others: the one that shares most, as an original does with its copies.
     sizes = shared.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
-    weights = shared.join(sizes, "token").groupBy("id").agg(F.sum("m").alias("w"))
-    heads = shared.join(weights, "id").groupBy("token").agg(F.max_by(F.struct("id", "n"), F.struct("w", "id")).alias("h"))
-    near = bounded(shared.join(heads, "token").where(f"id <> h.id and {near_size('n', 'h.n')}").select(F.col("h.id").alias("a"), F.col("h.n").alias("na"), F.col("id").alias("b"), F.col("n").alias("nb")))
+    weights = shared.join(grown(sizes), "token").groupBy("id").agg(F.sum("m").alias("w"))
+    heads = shared.join(grown(weights), "id").groupBy("token").agg(F.max_by(F.struct("id", "n"), F.struct("w", "id")).alias("h"))
+    near = bounded(shared.join(grown(heads), "token").where(f"id <> h.id and {near_size('n', 'h.n')}").select(F.col("h.id").alias("a"), F.col("h.n").alias("na"), F.col("id").alias("b"), F.col("n").alias("nb")))
     links = verified(near)
     group = components(links)
 
     # What is left: shared shingles whose documents are still in several groups.
-    left = shared.join(group, "id", "left").select("token", "id", "n", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component_id", F.lit(-1)).alias("found"))
+    left = shared.join(grown(group), "id", "left").select("token", "id", "n", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component_id", F.lit(-1)).alias("found"))
     several = left.groupBy("token").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"), F.count("*").alias("m")).where("lo <> hi and m > 2").select("token", "m")
-    left = work_table(left.join(several, "token"))
+    left = work_table(left.join(grown(several), "token"))
     lists = left.where(f"m <= {LEAF}").groupBy("token").agg(F.collect_list(F.struct("id", "n", "component_id")).alias("l"))
     few = bounded(
         lists.select("l", F.explode("l").alias("p"))
@@ -316,15 +316,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     a, b = leaves.alias("a"), leaves.alias("b")
     side = "{0}.points.id as i{0}, {0}.points.n as n{0}, {0}.points.component_id as g{0}, flatten({0}.points.counts) as c{0}"
     pairs = (
-        a.join(b, F.expr(f"a.token = b.token and a.leaf <= b.leaf and 100L * a.n_hi >= {percent}L * b.n_lo and 100L * b.n_hi >= {percent}L * a.n_lo"))
+        a.join(grown(b), F.expr(f"a.token = b.token and a.leaf <= b.leaf and 100L * a.n_hi >= {percent}L * b.n_lo and 100L * b.n_hi >= {percent}L * a.n_lo"))
         .where("greatest(a.g_hi, b.g_hi) <> least(a.g_lo, b.g_lo)")
         .where(may_link("a.box", "b.box", "a.n_lo", "b.n_lo"))
         .selectExpr(*side.format("a").split(", "), *side.format("b").split(", "))
         .mapInArrow(_point_pairs(percent), "a long, b long").distinct()
     )
     group = components(links.unionByName(verified(few.unionByName(pairs).distinct())))
-    final = classes.join(group, "id", "left").select("set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
-    return described.join(final, ["set_a", "set_b"], "left").select(
+    final = classes.join(grown(group), "id", "left").select("set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
+    return described.join(grown(final), ["set_a", "set_b"], "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )

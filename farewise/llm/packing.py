@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewise.llm.tokenizing import encoder
+from farewise.llm.tokenizing import SLICE_BYTES, encoder
 from farewise.llm.words import text_slices, work_table
 
 #: A piece of a document: ``input_ids`` holds its ids as little-endian 32-bit integers.
@@ -27,7 +27,7 @@ PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence
 def _encoded(path: str, end_id: int):
     def run(batches):
         part_id, done = TaskContext.get().partitionId(), 0
-        for part in text_slices(batches, 3 << 20):
+        for part in text_slices(batches, SLICE_BYTES):
             starts, ids = encoder(path).encode(part.column("text"))
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             starts = starts + np.arange(len(starts))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewise.llm.tokenizing import encoder
+from farewise.llm.tokenizing import SLICE_BYTES, encoder
 from farewise.llm.words import text_slices
 from farewise.plans.storage import shared_dir
 
@@ -30,7 +30,7 @@ TOKEN_COLUMNS = "doc_id long, block int, offset long, n_tokens int, input_ids ar
 def _encoded(path: str, end_id: int | None):
     def run(batches):
         block, done = TaskContext.get().partitionId(), 0
-        for part in text_slices(batches, 3 << 20):
+        for part in text_slices(batches, SLICE_BYTES):
             starts, ids = encoder(path).encode(part.column("text"))
             if end_id is not None:
                 ids = np.insert(ids, starts[1:], end_id)

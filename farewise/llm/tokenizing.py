@@ -4,7 +4,8 @@ A byte-level vocabulary treats a text as a row of pieces, most of which begin at
 a space.  Where no space stands next to other white space, cutting before every
 space gives parts that are encoded alone exactly as within the text.  So each
 distinct part is encoded once per task and its ids are put together with array
-operations.  Texts with other white space are encoded whole.
+operations.  Texts with other white space
+or the name of a special token are encoded whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts whose ids a Python worker keeps.  Parts beyond these are encoded again when they recur.
-KEPT_PARTS = 200_000
+KEPT_PARTS = 600_000
+#: Bytes of text encoded at once: each distinct part of a slice is looked up once.
+SLICE_BYTES = 6 << 20
 
 _SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]"
 
@@ -26,9 +29,9 @@ _SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\
 class Encoder:
     """Encodes Arrow string arrays with a byte-level vocabulary file of the ``tokenizers`` library.
 
-    Strings that look like special tokens are ordinary text.  ``encode`` gives
-    for each text the ids that the library's ``encode(text,
-    add_special_tokens=False)`` gives.
+    ``encode`` gives for each text the ids that the library's ``encode(text,
+    add_special_tokens=False)`` gives: no token is added, and the name of a special
+    token in a text becomes that token.
     """
 
     def __init__(self, path: str):
@@ -36,7 +39,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], dtype=np.int64)
         with open(path, encoding="utf-8") as file:
@@ -87,6 +90,8 @@ class Encoder:
         cuttable = np.full(n, self.by_parts)
         if self.by_parts:
             cuttable = ~pc.match_substring_regex(texts, f"{_SPACE} |  | {_SPACE}| $").to_numpy(zero_copy_only=False)
+            for name in self.special:
+                cuttable &= ~pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
         whole = np.flatnonzero(~cuttable)
         cut = np.flatnonzero(cuttable)
         lists = pc.split_pattern(texts.take(pa.array(cut)), " ")

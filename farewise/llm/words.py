@@ -34,6 +34,11 @@ def work_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def grown(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by sorting: a table that grows with the corpus is never sent whole to every task."""
+    return df.hint("merge")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` with column ``text`` in pieces of about ``most_bytes`` of text.
 

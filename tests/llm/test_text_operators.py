@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -46,9 +47,7 @@ def vocabulary():
 def expected_ids(path, text):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -80,10 +79,11 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 def test_packing_and_token_tables_round_trip(spark, vocabulary, tmp_path):
-    docs = frame(spark, ODD)
+    texts = [*ODD, (9, "a<|endoftext|>b stone river <|endoftext|>")]
+    docs = frame(spark, texts)
     pieces = packing.pack(docs, vocabulary, length=64, end_id=1)
     rows = pieces.orderBy("doc_id", "start").collect()
-    for doc_id, text in ODD:
+    for doc_id, text in texts:
         own = b"".join(bytes(r.input_ids) for r in rows if r.doc_id == doc_id)
         assert np.frombuffer(own, "<u4").tolist() == [*expected_ids(vocabulary, text), 1]
     made = packing.sequences(pieces, 64).orderBy("sequence_id").collect()
@@ -91,7 +91,7 @@ def test_packing_and_token_tables_round_trip(spark, vocabulary, tmp_path):
     path = f"{tmp_path}/tokens"
     token_tables.write_tokens(docs, path, vocabulary, end_id=2)
     found = {r.doc_id: r.input_ids for r in token_tables.read_tokens(spark, path).collect()}
-    assert found == {i: [*expected_ids(vocabulary, t), 2] for i, t in ODD}
+    assert found == {i: [*expected_ids(vocabulary, t), 2] for i, t in texts}
     assert token_tables.read_tokens(spark, path, 4, 5).count() == 2
     assert packing.pack(frame(spark, []), vocabulary).count() == 0
 
@@ -141,6 +141,16 @@ def test_words_that_disclose_an_entity_mentioned_once(spark):
     assert text[1] == "the [TERM] keeper [EMAIL] lives near the river" and text[10] == rows[1][1]
 
 
+def test_a_user_name_stands_out_from_rare_words(spark):
+    """Every text has rare words of its own; only the name beside the address tells who wrote it."""
+    rare = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{w}" for w in ("stone", "river", "cloud", "table", "window", "paper", "garden", "street") * 5)
+    rows = [(i, f"{rare(i)} house near the road") for i in range(600)]
+    rows[3] = (3, f"{rows[3][1]} written by kestrel-42 anna@example.org")
+    rows[5] = (5, f"{rows[5][1]} call +1 (017) 555-7713")
+    text = {r.doc_id: r.text for r in disclosure.sanitised(frame(spark, rows)).collect()}
+    assert text[3] == f"{rare(3)} house near the road written by [TERM] [EMAIL]" and text[5] == f"{rare(5)} house near the road call [PHONE]"
+
+
 def test_copies_do_not_hide_disclosing_words(spark):
     rows = [(i, f"our zebrafish keeper anna@example.org lives here {i}") for i in range(5)] + [(i, f"the keeper lives here {i}") for i in range(10, 110)]
     copies = [(i, rows[0][1]) for i in range(1000, 1400)]
@@ -209,6 +219,23 @@ def test_quality_scores_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found if 400 <= r.doc_id < 600]) > 0.97
 
 
+def test_digests_of_a_documents_table(spark, vocabulary, tmp_path):
+    """Places and checksums of the written ids, against one running list of all ids."""
+    texts = [*ODD, *((i, f"stone {i} river\n\ncloud") for i in range(100, 400))]
+    frame(spark, texts).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    every, want = [], {}
+    for doc_id, text in texts:
+        ids = np.array([*expected_ids(vocabulary, text), 2], "<u4")
+        want[doc_id] = (len(every), len(ids), zlib.crc32(ids.tobytes()))
+        every += ids.tolist()
+    found = token_tables.token_digest(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in found} == want
+    for r in packing.packed_documents(spark, str(tmp_path)).collect():
+        start, n, _ = want[r.doc_id]
+        ids = np.array([*every[start : start + n - 1], 1], "<u4")
+        assert r.doc_tokens == n and r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
 def test_missing_and_repeated_ids(spark, vocabulary, tmp_path):
     """Each row is treated by its own text, whether its id is missing, repeated or its own."""
     text = " ".join(f"w{i}" for i in range(20))
