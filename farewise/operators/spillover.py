@@ -105,6 +105,24 @@ def previous_ride(rides: DataFrame) -> DataFrame:
     return linked.unionByName(anonymous)
 
 
+def next_ride(rides: DataFrame, counts: Column | None = None) -> DataFrame:
+    """``rideid, next``: the same passenger's next ride, in order of ``created``, then ``rideid``.
+
+    ``rides`` needs ``rideid, passengerid, created`` without NULLs; ``next`` is a struct of all
+    its columns, NULL without a later ride.  Only rides for which ``counts`` holds can be the
+    next one.  As for previous rides, the search runs within a passenger's minute and then from
+    minute to minute, so an account with very many rides is spread over many tasks.
+    """
+    own = F.struct("created", "rideid", *[c for c in rides.columns if c not in ("created", "rideid")])
+    known = rides.withColumns({"_minute": minute_bucket(F.col("created")), "_own": own if counts is None else F.when(counts, own)})
+    later = Window.partitionBy("passengerid", "_minute").orderBy(F.desc("created"), F.desc("rideid"))
+    known = known.withColumn("_inside", F.last("_own", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1)))
+    minutes = known.groupBy("passengerid", "_minute").agg(F.min("_own").alias("_first"))
+    after = Window.partitionBy("passengerid").orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("passengerid", "_minute", F.last("_first", ignorenulls=True).over(after).alias("_after"))
+    return known.join(minutes, ["passengerid", "_minute"]).select("rideid", F.coalesce("_inside", "_after").alias("next"))
+
+
 def previous_balance(rides: DataFrame) -> DataFrame:
     """``rideid, passengerid, prev_rideid, prev_outs``: the previous ride's unpaid balance, 0 when none."""
     return previous_ride(rides).select(

@@ -10,27 +10,11 @@ from pyspark.sql import functions as F
 from farewise.functions.money import rate
 from farewise.operators import causes
 from farewise.operators.scoring import shock
-from farewise.operators.spillover import minute_bucket
+from farewise.operators.spillover import next_ride
 from farewise.plans.context import open_data, sql_rate
 from farewise.plans.ride_facts import RIDE_FACTS_SQL
 
 
-def next_ride(rides: DataFrame) -> DataFrame:
-    """``rideid, next_created``: when the same passenger rode next, in order of ``created``, then ``rideid``.
-
-    ``rides`` needs ``rideid, passengerid, created`` without NULLs.  Rides are ordered within a
-    passenger's minute, and the minutes are then linked by their first ride, so an account with
-    very many rides is spread over many tasks.
-    """
-    known = rides.withColumn("_minute", minute_bucket(F.col("created")))
-    inside = Window.partitionBy("passengerid", "_minute").orderBy("created", "rideid")
-    known = known.withColumns({"_next": F.lead("created").over(inside), "_first": F.row_number().over(inside) == 1})
-    minutes = known.filter("_first").select("passengerid", "_minute", "created")
-    later = F.lead("created").over(Window.partitionBy("passengerid").orderBy("_minute"))
-    linked = known.join(minutes.select("passengerid", "_minute", later.alias("_later")), ["passengerid", "_minute"])
-    return linked.select("rideid", F.coalesce("_next", "_later").alias("next_created"))
-
-
 def churn_after_shock(spark: SparkSession, location: str, start=None, end=None, days: int = 30) -> DataFrame:
     """How many rides were the passenger's last for ``days`` days, by market and shock cause, ``none`` without a shock.
 
@@ -53,7 +37,8 @@ def churn_after_shock(spark: SparkSession, location: str, start=None, end=None,
     closed = shocks.filter(F.col("passengerid").isNotNull() & (F.col("created") <= at(latest - span)))
     # Only rides within reach of the range can be a return.
     near = details.filter(F.col("passengerid").isNotNull() & F.col("created").between(at(first), at(last + span)))
-    returns = next_ride(near.select("rideid", "passengerid", "created"))
+    returns = next_ride(near.select("rideid", "passengerid", "created")).select("rideid", "next.created")
+    returns = returns.withColumnRenamed("created", "next_created")
     lost = ~F.coalesce(F.col("next_created") <= F.col("created") + F.expr(f"make_dt_interval({days})"), F.lit(False))
     out = closed.select("rideid", "country", "created", cause.alias("cause_bucket")).join(returns, "rideid").groupBy("country", "cause_bucket").agg(
         F.count(F.lit(1)).alias("rides"), F.count_if(lost).alias("lost_rides")

@@ -25,8 +25,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewise.plans.storage import publish, published
+
 BATCH_COLUMN = "batch_id"
-PUBLISHED = "version long, folder string"
 
 
 def changelog_sink(path: str, partition_by: str | None = None) -> Callable[[DataFrame, int], None]:
@@ -66,21 +67,6 @@ def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def publish(spark: SparkSession, place: str, version: int, folder: str) -> None:
-    """Make ``<place>/<folder>`` the table that readers of ``place`` find, by adding one small file."""
-    spark.createDataFrame([(version, folder)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{place.rstrip('/')}/published")
-
-
-def published(spark: SparkSession, place: str) -> tuple[int, str] | None:
-    """Version and path of the newest published table of ``place``."""
-    try:
-        known = spark.read.schema(PUBLISHED).parquet(f"{place.rstrip('/')}/published")
-    except AnalysisException:
-        return None
-    version, folder = known.agg(F.max("version"), F.max_by("folder", "version")).first()
-    return None if version is None else (version, f"{place.rstrip('/')}/{folder}")
-
-
 def _log_with_snapshot(spark: SparkSession, path: str, snapshot_path: str | None) -> DataFrame:
     """The changelog rows still to read: the newest snapshot (as batch ``n``) and the batches after it."""
     log = spark.read.parquet(path)

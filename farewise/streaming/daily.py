@@ -32,9 +32,9 @@ from farewise.operators.spillover import is_recovery
 from farewise.plans.context import FareData
 from farewise.plans.daily import FLAGS, flag_aggs, series_columns, with_daily_flags, with_rates
 from farewise.plans.spillover import HEADLINE_COLUMNS, headline
-from farewise.plans.storage import rebalanced, write_date_partitions
+from farewise.plans.storage import publish, published, rebalanced, write_date_partitions
 from farewise.sources.tables import read_table_stream
-from farewise.streaming.changelog import compacting_sink, current_rows, publish, published
+from farewise.streaming.changelog import compacting_sink, current_rows
 
 # Keys and flags of each grain, as in the batch series.
 GRAINS = {

@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from farewise.operators.spillover import next_ride
 from farewise.plans import churn, coverage, per_ride, spillover
 from farewise.plans.context import FareData
 from oracle import assert_matches
@@ -55,10 +56,15 @@ def test_receipts_after_the_daily_run_count_in_the_final_headline_only(spark, sf
 def test_next_rides_of_a_busy_passenger(spark):
     at = dt.datetime(2026, 6, 1, 10)
     rows = [(f"r{i:04d}", "busy", at + dt.timedelta(seconds=i // 3 * 20)) for i in range(900)] + [("a", "once", at), ("b", "same", at), ("c", "same", at)]
-    found = dict(map(tuple, churn.next_ride(spark.createDataFrame(rows, "rideid string, passengerid string, created timestamp_ntz")).collect()))
+    rides = spark.createDataFrame(rows, "rideid string, passengerid string, created timestamp_ntz")
+    found = {r.rideid: r.next and r.next.created for r in next_ride(rides).collect()}
     ordered = sorted(rows[:900], key=lambda r: (r[2], r[0]))
     assert {r[0]: found[r[0]] for r in ordered} == {r[0]: n[2] if n else None for r, n in zip(ordered, [*ordered[1:], None])}
     assert found["a"] is None and found["b"] == at and found["c"] is None
+    # Only some rides may be the next one.
+    wanted = {r.rideid: r.next and r.next.rideid for r in next_ride(rides, F.col("rideid").endswith("7")).collect()}
+    ids = [r[0] for r in ordered]
+    assert {i: wanted[i] for i in ids} == {i: next((j for j in ids[n + 1 :] if j.endswith("7")), None) for n, i in enumerate(ids)}
 
 
 def test_rides_whose_outcome_is_open_are_left_out(spark, sf001):
