@@ -8,6 +8,7 @@ fetches those pages and columns alone.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 import zlib
@@ -45,16 +46,18 @@ def _encoded(path: str, end_id: int | None):
     return run
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None, part_rows: int = 50_000, row_group_bytes: int = 32 << 20) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None, part_bytes: int = 64 << 20, row_group_bytes: int = 32 << 20) -> None:
     """Encode every whole text of ``docs(doc_id, text)`` and write the token table to ``path``.
 
     ``tokenizer`` is a vocabulary file of the ``tokenizers`` library that all
-    executors can read; ``end_id`` closes each document.  A NULL or empty text has
+    executors can read; ``end_id`` closes each document.  A file part holds about
+    ``part_bytes`` of text, however long its documents are.  A NULL or empty text has
     the end id only.  Rows that repeat a ``doc_id`` are all written, next to each
     other, and rows without one before all others.  An empty table gives a table without rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // part_rows + 1)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / part_bytes))
     in_order = docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     (
         in_order.mapInArrow(_encoded(tokenizer, end_id), TOKEN_COLUMNS).write

@@ -61,11 +61,11 @@ class Encoder:
         for first in range(0, len(plain), 2000):
             some = plain[first : first + 2000]
             ids = np.array(self.tokenizer.encode_batch_fast(["".join([parts[i] for i in some])], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            ends = np.cumsum([len(parts[i].encode()) for i in some])
-            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-            before = 0
+            ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in map(parts.__getitem__, some)])
+            cuts = 4 * (np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1)
+            every, before = ids.tobytes(), 0
             for i, cut in zip(some, cuts.tolist()):
-                out[i] = ids[before:cut].tobytes()
+                out[i] = every[before:cut]
                 before = cut
         return out
 
