@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 KEPT_PARTS = 600_000
 #: Bytes of text encoded at once: each distinct part of a slice is looked up once.
 SLICE_BYTES = 6 << 20
+#: Parts encoded as one string: enough to save calls, few enough to stay in the processor's cache.
+JOINED = 200
 
 _SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]"
 
@@ -58,13 +60,14 @@ class Encoder:
         alone = sorted(set(range(len(parts))) - set(plain))
         for i, ids in zip(alone, self._whole([parts[i] for i in alone])):
             out[i] = ids
-        for first in range(0, len(plain), 2000):
-            some = plain[first : first + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join([parts[i] for i in some])], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in map(parts.__getitem__, some)])
+        if plain:
+            words = [parts[i] for i in plain]
+            joined = ["".join(words[first : first + JOINED]) for first in range(0, len(words), JOINED)]
+            ids = np.concatenate([np.array(x.ids, dtype=np.uint32) for x in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            ends = np.cumsum([len(w) if w.isascii() else len(w.encode()) for w in words])
             cuts = 4 * (np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1)
             every, before = ids.tobytes(), 0
-            for i, cut in zip(some, cuts.tolist()):
+            for i, cut in zip(plain, cuts.tolist()):
                 out[i] = every[before:cut]
                 before = cut
         return out
