@@ -87,8 +87,11 @@ def detections(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 def standing(found: DataFrame) -> DataFrame:
     """The detections that no other one suppresses."""
-    order = "over (partition by row order by first, last desc, place rows between"
-    earlier, later = f"{order} unbounded preceding and 1 preceding)", f"{order} 1 following and unbounded following)"
+    # The same order forwards and backwards: running sums stay linear in the detections of a text.
+    earlier, later = (
+        f"over (partition by row order by {order} rows between unbounded preceding and 1 preceding)"
+        for order in ("first, last desc, place", "first desc, last, place desc")
+    )
     overlapped = " or ".join(
         f"(grade > {g} and (coalesce(max(if(grade = {g} and not fixed, last, null)) {earlier} > first, false) or coalesce(min(if(grade = {g} and not fixed, first, null)) {later} < last, false)))"
         for g in range(len(CONFIDENCE) - 1)
