@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts whose ids a Python worker keeps.  Parts beyond these are encoded again when they recur.
-KEPT_PARTS = 600_000
+KEPT_PARTS = 400_000
 #: Bytes of text encoded at once: each distinct part of a slice is looked up once.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 #: Parts encoded as one string: enough to save calls, few enough to stay in the processor's cache.
 JOINED = 200
 
