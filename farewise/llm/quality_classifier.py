@@ -1,15 +1,19 @@
 """Document quality scores: random-indexing word vectors and a small neural network.
 
-Each word form has a fixed sparse random vector.  A form's word vector is the sum
-of the random vectors of the words around it, over all documents.  A document is
-the mean of its word vectors.  A two-layer network, trained on labelled
-documents, turns that into a probability, calibrated by a temperature on labelled
-documents it was not trained on.
+Each word has a fixed sparse random vector, made from a hash of the whole word.
+What surrounds a word is the sum of the random vectors of the words around it,
+over all documents.  A word's vector is both together, and a document is the mean
+of its words' vectors.  The forms of words (their runs of letters, capitals, digits
+and signs) are treated as words of a second text and pooled in the same way, so
+that words never seen in a labelled document still tell something.  A two-layer
+network, trained on labelled documents, turns the two means into a probability,
+calibrated by a temperature on labelled documents it was not trained on.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -19,8 +23,13 @@ from pyspark.sql import functions as F
 
 from farewise.llm.words import Words, mixed, split_words, text_slices, work_table
 
-#: Word forms are hashed into FORMS rows of DIMS numbers; SPARSE of a random vector's parts are +1 or -1.
-FORMS, DIMS, SPARSE = 4096, 48, 4
+#: Surroundings are summed in a table of ROWS rows, its size whatever the corpus.  Words of one row share
+#: their surroundings, not their own random vectors; the commonest word of a row decides most of it.
+ROWS, DIMS, SPARSE = 1 << 16, 32, 2
+#: Rows that travel together while the tasks' tables are added up.
+BLOCK = 1 << 12
+#: Numbers that describe a document: the mean of its words, and that of their forms.
+INPUTS = 2 * DIMS
 #: Most labelled documents that the network is fitted on, taken by a hash of their id.
 TRAINING_ROWS = 20_000
 
@@ -31,80 +40,104 @@ def _form(word: str) -> str:
     """What a word looks like: runs of letters, capitals and digits become one character each; short words stay."""
     if len(word) <= 3 and word.isalpha():
         return word.lower()
-    return _RUNS.sub(lambda m: m[0][0] if m[1] else "a" if m[0][0].islower() else "0" if m[0][0].isdigit() else "A" if len(m[0]) == 1 else "AA", word[:40])
+    return _RUNS.sub(lambda m: m[0][0] if m[1] else "a" if m[0][0].islower() else "0" if m[0][0].isdigit() else "A" if len(m[0]) == 1 else "AA", word)
 
 
-def _forms(words: Words) -> np.ndarray:
-    """The row of each word in the table of forms.  A word that repeats the one before has a form of its own."""
-    if not len(words.codes):
-        return np.zeros(0, dtype=np.int64)
-    shapes = np.array([_form(w) for w in words.vocabulary.to_pylist()], dtype=object)
-    rows = (pd.util.hash_array(shapes, categorize=False) % np.uint64(FORMS - 1)).astype(np.int64)[words.codes]
+def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the vocabulary, and one for each form; a last form stands for a word that repeats the one before."""
+    forms = np.array(["form " + _form(w) for w in words.vocabulary.to_pylist()] + ["form again"], dtype=object)
+    return words.hashes(), pd.util.hash_array(forms, categorize=False)
+
+
+def _form_codes(words: Words) -> np.ndarray:
     again = np.concatenate([[False], words.codes[1:] == words.codes[:-1]])
     again[words.starts[:-1][words.counts() > 0]] = False
-    return np.where(again, FORMS - 1, rows)
+    return np.where(again, len(words.vocabulary), words.codes)
 
 
-def _random_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """For each form, the places and signs of the parts of its random vector that are not 0."""
-    bits = mixed(np.arange(FORMS * SPARSE, dtype=np.uint64) + np.uint64(1)).reshape(FORMS, SPARSE)
+def _random_parts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, the places and signs of the parts of its random vector that are not 0."""
+    bits = mixed(hashes[:, None] + np.arange(1, SPARSE + 1, dtype=np.uint64))
     return (bits % np.uint64(DIMS)).astype(np.int64), np.where(bits >> np.uint64(63), 1.0, -1.0)
 
 
-def _contexts(window: int):
+def _surroundings(window: int):
     def run(batches):
-        place, sign = _random_vectors()
-        total = np.zeros(FORMS * DIMS)
+        total = np.zeros(ROWS * DIMS)
         for part in text_slices(batches):
             words = split_words(part.column("text"))
-            forms = _forms(words)
+            if not len(words.codes):
+                continue
             doc = np.repeat(np.arange(part.num_rows), words.counts())
-            for step in range(1, window + 1):
-                near = doc[step:] == doc[:-step]
-                one, two = forms[step:][near], forms[:-step][near]
-                for a, b in ((one, two), (two, one)):
-                    for j in range(SPARSE):
-                        total += np.bincount(a * DIMS + place[b, j], weights=sign[b, j], minlength=FORMS * DIMS)
-        total = total.reshape(FORMS, DIMS)
-        used = np.flatnonzero(np.abs(total).sum(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, i]) for i in range(DIMS))], ["form", *(f"v{i}" for i in range(DIMS))])
+            for hashes, codes in zip(_hashes(words), (words.codes, _form_codes(words))):
+                place, sign = _random_parts(hashes)
+                start = (hashes % np.uint64(ROWS)).astype(np.int64) * DIMS
+                for step in range(1, window + 1):
+                    near = doc[step:] == doc[:-step]
+                    one, two = codes[step:][near], codes[:-step][near]
+                    for a, b in ((one, two), (two, one)):
+                        for j in range(SPARSE):
+                            total += np.bincount(start[a] + place[b, j], weights=sign[b, j], minlength=ROWS * DIMS)
+        yield from _packed(dict(enumerate(total.astype(np.int64).reshape(-1, BLOCK * DIMS))))
 
     return run
 
 
-def word_vectors(docs: DataFrame, window: int = 2) -> np.ndarray:
-    """The vectors of all word forms, from every whole text: a table of fixed size, summed in Spark."""
-    parts = docs.select("text").mapInArrow(_contexts(window), "form long, " + ", ".join(f"v{i} double" for i in range(DIMS)))
-    rows = parts.groupBy("form").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(DIMS)]).toPandas()
-    table = np.zeros((FORMS, DIMS))
-    table[rows["form"].to_numpy()] = rows.drop(columns="form").to_numpy()
-    table += _dense() * 1e-3  # a form never seen keeps a trace of its own random vector
-    return (table / np.sqrt((table * table).sum(axis=1, keepdims=True))).astype(np.float32)
+def _packed(blocks: dict[int, np.ndarray]):
+    """Blocks that hold anything, each as compressed numbers."""
+    used = {i: zlib.compress(x.tobytes(), 1) for i, x in blocks.items() if x.any()}
+    yield pa.RecordBatch.from_arrays([pa.array(list(used), pa.int32()), pa.array(list(used.values()), pa.binary())], ["block", "sums"])
+
+
+def _added(batches):
+    """The sum of each block, with one block of each number in memory."""
+    blocks: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums")):
+            blocks[block] = blocks.get(block, 0) + np.frombuffer(zlib.decompress(sums.as_py()), dtype=np.int64)
+    yield from _packed(blocks)
+
 
+def surroundings(docs: DataFrame, window: int = 2) -> np.ndarray:
+    """The surroundings of all words and forms, from every whole text, each row of length 1 (or 0 if never seen)."""
+    parts = docs.select("text").mapInArrow(_surroundings(window), "block int, sums binary")
+    table = np.zeros((ROWS // BLOCK, BLOCK * DIMS))
+    for row in parts.repartition(ROWS // BLOCK, "block").mapInArrow(_added, "block int, sums binary").collect():
+        table[row["block"]] = np.frombuffer(zlib.decompress(row["sums"]), dtype=np.int64)
+    return _unit(table.reshape(ROWS, DIMS)).astype(np.float32)
 
-def _dense() -> np.ndarray:
-    place, sign = _random_vectors()
-    table = np.full((FORMS, DIMS), 1e-6)
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.sqrt((x * x).sum(axis=1, keepdims=True)), 1e-9)
+
+
+def _vectors(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The vectors of words or forms: their own random vector and their surroundings, equally long."""
+    place, sign = _random_parts(hashes)
+    own = np.zeros((len(hashes), DIMS), dtype=np.float32)
     for j in range(SPARSE):
-        table[np.arange(FORMS), place[:, j]] += sign[:, j]
-    return table
+        own[np.arange(len(hashes)), place[:, j]] += sign[:, j]
+    return _unit(own) + table[(hashes % np.uint64(ROWS)).astype(np.int64)]
+
+
+def _means(vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The mean vector of each document, whose ``counts`` codes follow each other; 0 for one without words."""
+    sums = np.zeros((len(counts), DIMS), dtype=np.float32)
+    if len(codes):
+        pairs, times = np.unique(np.repeat(np.arange(len(counts)), counts) * len(vectors) + codes, return_counts=True)
+        owner = pairs // len(vectors)
+        begin = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+        sums[owner[begin]] = np.add.reduceat(vectors[pairs % len(vectors)] * times[:, None].astype(np.float32), begin, axis=0)
+    return sums / np.maximum(counts, 1)[:, None].astype(np.float32)
 
 
 def _pooled(table: np.ndarray):
     def run(batches):
         for part in text_slices(batches):
             words = split_words(part.column("text"))
-            forms = _forms(words)
-            n = part.num_rows
-            doc = np.repeat(np.arange(n), words.counts())
-            pairs, times = np.unique(doc * FORMS + forms, return_counts=True)
-            sums = np.zeros((n, DIMS), dtype=np.float32)
-            owner = pairs // FORMS
-            if len(pairs):
-                begin = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-                sums[owner[begin]] = np.add.reduceat(table[pairs % FORMS] * times[:, None].astype(np.float32), begin, axis=0)
-            mean = sums / np.maximum(words.counts(), 1)[:, None].astype(np.float32)
-            ends = np.arange(n + 1, dtype=np.int32) * DIMS
+            each = zip(_hashes(words), (words.codes, _form_codes(words) if len(words.codes) else words.codes))
+            mean = np.hstack([_means(_vectors(table, hashes), codes, words.counts()) for hashes, codes in each])
+            ends = np.arange(part.num_rows + 1, dtype=np.int32) * INPUTS
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, mean.ravel().astype(np.float32))], ["doc_id", "vector"])
 
     return run
@@ -152,7 +185,7 @@ class Network:
 def _scored(network: Network | None, prior: float):
     def run(batches):
         for batch in batches:
-            x = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, DIMS).astype(np.float64)
+            x = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, INPUTS).astype(np.float64)
             score = network.score(x) if network else np.full(len(x), prior)
             # A text without words has nothing to judge and gets the share of good labels.
             score = np.where(np.abs(x).sum(axis=1) > 0, score, prior)
@@ -164,12 +197,14 @@ def _scored(network: Network | None, prior: float):
 def score_documents(docs: DataFrame, labels: DataFrame, label: str = "quality", may_learn: Column | None = None) -> DataFrame:
     """``(doc_id, score)``: the probability that ``label`` is 1, for every row of ``docs``.
 
-    Only ``text`` is an input of the score.  ``may_learn`` restricts the labelled
+    Only ``text`` is an input of the score; a NULL or empty text, and one without
+    words, gets the share of good labels.  Repeated rows get equal scores, and an
+    empty table has none.  ``may_learn`` restricts the labelled
     ids that the network is fitted on; NULL labels are ignored.  With labels of
     one kind only, every score is the share of ones (0.5 without labels).
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    vectors = work_table(docs.mapInArrow(_pooled(word_vectors(docs)), "doc_id long, vector array<float>"))
+    vectors = work_table(docs.mapInArrow(_pooled(surroundings(docs)), "doc_id long, vector array<float>"))
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("y"))
     if may_learn is not None:
         known = known.where(may_learn)

@@ -219,6 +219,17 @@ def test_quality_scores_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found if 400 <= r.doc_id < 600]) > 0.97
 
 
+def test_quality_scores_tell_words_of_one_form_apart(spark):
+    """Good and bad texts have the same forms and common words; only some lower-case words differ."""
+    rng = random.Random(6)
+    common = [f"{a}{b}" for a in ("stone", "river", "cloud", "green") for b in ("table", "window", "paper", "garden")]
+    own = {1: ["careful", "measure", "evidence", "chapter"], 0: ["jackpot", "miracle", "clickbait", "winner"]}
+    rows = [(i, " ".join(w if rng.random() < 0.8 else rng.choice(own[int(i % 3 > 0)]) for w in rng.choices(common, k=60))) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in rows], "doc_id long, quality int")
+    found = quality_classifier.score_documents(frame(spark, rows), labels, may_learn=F.col("doc_id") < 600).where("doc_id >= 600").collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found]) > 0.95
+
+
 def test_digests_of_a_documents_table(spark, vocabulary, tmp_path):
     """Places and checksums of the written ids, against one running list of all ids."""
     texts = [*ODD, *((i, f"stone {i} river\n\ncloud") for i in range(100, 400))]
