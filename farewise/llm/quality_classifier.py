@@ -12,12 +12,12 @@ calibrated by a temperature on labelled documents it was not trained on.
 
 from __future__ import annotations
 
-import re
 import zlib
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +33,25 @@ INPUTS = 2 * DIMS
 #: Most labelled documents that the network is fitted on, taken by a hash of their id.
 TRAINING_ROWS = 20_000
 
-_RUNS = re.compile(r"[a-zà-öø-ÿ]+|[A-ZÀ-ÖØ-Þ]+|[0-9]+|([^\w])\1*")
+#: What makes a word's form, in this order: runs of capitals, small letters and digits become a character or two.
+RUNS = ((r"\p{Lu}", "A"), ("AA+", "AA"), (r"\p{Ll}+", "a"), ("[0-9]+", "0"))
 
 
-def _form(word: str) -> str:
-    """What a word looks like: runs of letters, capitals and digits become one character each; short words stay."""
-    if len(word) <= 3 and word.isalpha():
-        return word.lower()
-    return _RUNS.sub(lambda m: m[0][0] if m[1] else "a" if m[0][0].islower() else "0" if m[0][0].isdigit() else "A" if len(m[0]) == 1 else "AA", word)
+def _forms(vocabulary: pa.Array) -> pa.Array:
+    """What each word looks like; words of up to three letters stay, in lower case."""
+    looks = vocabulary
+    for run, sign in RUNS:
+        looks = pc.replace_substring_regex(looks, run, sign)
+    short = pc.and_(pc.less_equal(pc.utf8_length(vocabulary), 3), pc.utf8_is_alpha(vocabulary))
+    return pc.if_else(short, pc.utf8_lower(vocabulary), looks)
 
 
 def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of the vocabulary, and one for each form; a last form stands for a word that repeats the one before."""
-    forms = np.array(["form " + _form(w) for w in words.vocabulary.to_pylist()] + ["form again"], dtype=object)
-    return words.hashes(), pd.util.hash_array(forms, categorize=False)
+    forms = _forms(words.vocabulary).dictionary_encode()
+    names = np.array([f"form {f}" for f in forms.dictionary.to_pylist()] + ["form again"], dtype=object)
+    each = pd.util.hash_array(names, categorize=False)
+    return words.hashes(), each[np.append(forms.indices.to_numpy(), len(names) - 1)]
 
 
 def _form_codes(words: Words) -> np.ndarray:
@@ -77,7 +82,7 @@ def _surroundings(window: int):
                     one, two = codes[step:][near], codes[:-step][near]
                     for a, b in ((one, two), (two, one)):
                         for j in range(SPARSE):
-                            total += np.bincount(start[a] + place[b, j], weights=sign[b, j], minlength=ROWS * DIMS)
+                            np.add.at(total, start[a] + place[b, j], sign[b, j])
         yield from _packed(dict(enumerate(total.astype(np.int64).reshape(-1, BLOCK * DIMS))))
 
     return run
