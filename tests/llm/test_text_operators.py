@@ -177,6 +177,22 @@ def test_mixing_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == len(rows)
 
 
+def test_mixing_meets_its_targets_in_tokens(spark, vocabulary):
+    """The domains are no languages, and a record has many more tokens for each word than a story."""
+    rng = random.Random(8)
+    story = "the river ran past an old stone house and the people there told of green hills".split()
+    record = lambda: f"id={rng.randrange(10**9)};x{rng.randrange(10**6)}/{rng.randrange(10**6)}"
+    rows = [(i, " ".join(rng.choices(story, k=50) if i % 3 else (record() for _ in range(20)))) for i in range(600)] + [(1000, None), (1001, "")]
+    docs = frame(spark, rows)
+    labelled = docs.where("doc_id < 200").select("doc_id", F.when(F.col("doc_id") % 3 == 0, "records").otherwise("stories").alias("domain"))
+    mix, members = mixing.fit(docs, labelled, {"records": 0.3, "stories": 0.7}, vocabulary=vocabulary)
+    rates = {r.doc_id: r.rate for r in members.select("doc_id", mix.rate().alias("rate")).collect()}
+    tokens = {i: rates[i] * len(expected_ids(vocabulary, text)) for i, text in rows}
+    assert sum(n for i, n in tokens.items() if i % 3 == 0 and i < 600) / sum(tokens.values()) == pytest.approx(0.3, abs=0.03)
+    empty, _ = mixing.fit(frame(spark, []), labelled.limit(0), {"records": 1, "stories": 1}, vocabulary=vocabulary)
+    assert empty.steps == ()
+
+
 def test_quality_rules_keep_good_documents(spark):
     assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05 ** 0.01, abs=1e-6)
     good = [(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(600)]
