@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import random
@@ -44,10 +45,15 @@ def vocabulary():
     return os.path.join(folder, "byte_bpe_50k.json")
 
 
-def expected_ids(path, text):
+@functools.lru_cache
+def tokenizer(path):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path)
+
+
+def expected_ids(path, text):
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_near_duplicates_equal_brute_force(spark):
