@@ -1,8 +1,8 @@
 """Mixing documents to target weights by soft domain membership, with DataFrame functions only.
 
-A sample of the labelled documents shows which letter groups tell the domains
+The words of all labelled documents show which letter groups tell the domains
 apart, and how many tokens a domain's texts have for each byte.  A classifier on
-these letter groups, built from all labelled documents, gives every document a
+these letter groups, built from the same documents, gives every document a
 probability for each domain.  Each document then gets a nonnegative rate (how often it is
 repeated), such that the expected tokens of every domain match its target.  The
 rates come from projected gradient steps on the squared error: a step needs one
@@ -12,6 +12,7 @@ sum for each domain over all documents, and nothing else leaves the executors.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from farewise.llm.piece_counts import byte_symbols
 from farewise.llm.words import grown, work_table
 
-#: Most labelled documents from which letter groups and token rates are learned, taken by a hash of their id.
-SAMPLE = 2000
 #: Letter groups learned for each domain.
 MARKERS = 4
 #: Levels of a marker's frequency: doublings of its occurrences in a thousand bytes.
 LEVELS = 9
+#: Words cut into pieces together, so that the long pattern of a vocabulary is looked up once for all of them.
+TOGETHER = 1000
 #: Target weights of the registered mix.
 WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
@@ -42,10 +43,10 @@ def levels(markers: tuple[str, ...], text: str = "text") -> Column:
     return F.array(*[F.least(F.lit(LEVELS - 1), F.log2(1 + 1000 * n / F.greatest(F.octet_length(whole), F.lit(1))).cast("int")) for n in found]).cast("array<int>")
 
 
-def sampled_words(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``(domain, word, n)``: how often each word stands in the sampled texts of each domain."""
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
+def word_counts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``(domain, word, n)``: how often each word stands in the labelled texts of each domain."""
+    # Only the short rows of labels are held in memory, a part at a time; texts need no sorting.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labelled.hint("shuffle_hash"), "doc_id")
     words = texts.select("domain", F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where("word <> ''")
     return work_table(words.groupBy("domain", "word").agg(F.count("*").alias("n")))
 
@@ -54,9 +55,10 @@ def learned_markers(words: DataFrame, domains: tuple[str, ...]) -> tuple[str, ..
     """The groups of two to four letters that are much more frequent in one domain than in any other."""
     spaced = words.select("domain", "n", F.concat(F.lit(" "), "word", F.lit(" ")).alias("w"))
     starts = spaced.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("w") - 1)))
-    groups = starts.withColumn("size", F.explode(F.array(F.lit(2), F.lit(3), F.lit(4)))).where("at + size <= length(w) + 1")
-    counts = groups.groupBy(F.expr("substring(w, at, size)").alias("marker")).agg(*[F.sum(F.when(F.col("domain") == d, F.col("n")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains)])
-    counts = work_table(counts)
+    # Shorter groups are counted as the beginnings of the longest.
+    longest = starts.groupBy(F.expr("substring(w, at, 4)").alias("g")).agg(*[F.sum(F.when(F.col("domain") == d, F.col("n")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains)])
+    groups = longest.withColumn("size", F.explode(F.sequence(F.lit(2), F.length("g"))))
+    counts = work_table(groups.groupBy(F.expr("substring(g, 1, size)").alias("marker")).agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(domains))]))
     totals = counts.agg(*[F.greatest(F.sum(f"n{i}"), F.lit(1)) for i in range(len(domains))]).first()
     shares = [F.col(f"n{i}") / (t or 1) for i, t in enumerate(totals)]
     found: set[str] = set()
@@ -67,30 +69,46 @@ def learned_markers(words: DataFrame, domains: tuple[str, ...]) -> tuple[str, ..
     return tuple(sorted(found))
 
 
+def longest_piece(pieces: list[str]) -> str:
+    """A regular expression for the longest of ``pieces`` at a place, or else one character of a line.
+
+    Pieces with the same beginning share it, so that a match reads each character about once.
+    """
+    tree: dict = {}
+    for piece in pieces:
+        node = tree
+        for c in piece:
+            node = node.setdefault(c, {})
+        node[""] = {}
+
+    def written(node: dict) -> str:
+        ways = [re.escape(c) + written(after) for c, after in node.items() if c]
+        if not ways:
+            return ""
+        return f"(?:{'|'.join(ways)})" + ("?" if "" in node else "")
+
+    return "|".join(re.escape(c) + written(after) for c, after in tree.items() if c) + "|."
+
+
 def token_rates(words: DataFrame, domains: tuple[str, ...], vocabulary: str | None) -> tuple[float, ...]:
     """Tokens for each byte of a domain's texts: words cut greedily into the longest pieces of a byte-level vocabulary file.
 
-    Without ``vocabulary`` a word is one token.  A domain without sampled texts has the rate of all.
+    Without ``vocabulary`` a word is one token.  A domain without labelled texts has the rate of all.
     """
-    if vocabulary is None:
-        counted = words.withColumn("pieces", F.lit(1))
-    else:
+    sizes = words.groupBy("domain").agg(F.sum("n").alias("tokens"), F.sum(F.expr("n * (octet_length(word) + 1)")).alias("bytes"), F.count("*").alias("words")).collect()
+    tokens = {r["domain"]: r["tokens"] for r in sizes}
+    if vocabulary is not None and sizes:
         known = F.from_json(F.get_json_object("value", "$.model.vocab"), "map<string,int>")
-        pieces = words.sparkSession.read.text(vocabulary, wholetext=True).select(F.explode(known).alias("piece", "id")).select("piece")
-        longest = pieces.agg(F.max(F.length("piece"))).first()[0]
+        # A vocabulary does not grow with the texts.  Its first merged pieces are the most frequent, so they are tried first.
+        pieces = words.sparkSession.read.text(vocabulary, wholetext=True).select(F.explode(known).alias("piece", "id")).orderBy(F.length("piece") == 1, "id").collect()
         symbols = {chr(b): c for c, b in byte_symbols().items() if chr(b) != c}
         as_bytes = F.decode(F.encode(F.concat(F.lit(" "), "word"), "UTF-8"), "ISO-8859-1")
-        places = words.select("word").distinct().withColumn("w", F.translate(as_bytes, "".join(symbols), "".join(symbols.values())))
-        places = places.withColumn("at", F.explode(F.expr("sequence(1, length(w))")))
-        places = places.withColumn("size", F.explode(F.expr(f"sequence(1, least({longest}, length(w) - at + 1))")))
-        # A vocabulary does not grow with the texts.
-        fits = places.withColumn("piece", F.expr("substring(w, at, size)")).join(F.broadcast(pieces.withColumn("fits", F.lit(True))), "piece", "left")
-        best = fits.groupBy("word", "at").agg(F.max(F.when(F.col("fits"), F.col("size")).otherwise(1)).alias("size"))
-        cut = "aggregate(places, struct(1 as next, 0 as n), (s, p) -> if(p.at = s.next, struct(p.at + p.size as next, s.n + 1 as n), s), s -> s.n)"
-        counted = words.join(best.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("at", "size"))).alias("places")).select("word", F.expr(cut).alias("pieces")), "word")
-    sums = {r["domain"]: (r["tokens"], r["bytes"]) for r in counted.groupBy("domain").agg(F.sum(F.expr("n * pieces")).alias("tokens"), F.sum(F.expr("n * (octet_length(word) + 1)")).alias("bytes")).collect()}
-    every = sum(t for t, _ in sums.values()) / max(1, sum(b for _, b in sums.values())) or 1.0
-    return tuple(sums[d][0] / sums[d][1] if d in sums else every for d in domains)
+        lines = words.select("domain", F.struct(F.translate(as_bytes, "".join(symbols), "".join(symbols.values())).alias("w"), "n").alias("line"), F.pmod(F.xxhash64("word"), F.lit(sum(r["words"] for r in sizes) // TOGETHER + 1)).alias("part"))
+        cut = lines.groupBy("domain", "part").agg(F.collect_list("line").alias("lines")).withColumn("cut", F.regexp_replace(F.array_join("lines.w", "\n"), F.lit(longest_piece([r["piece"] for r in pieces])), F.lit("-")))
+        counted = cut.select("domain", F.expr(r"aggregate(zip_with(split(cut, '\n'), lines, (c, l) -> length(c) * l.n), 0L, (s, x) -> s + x)").alias("tokens"))
+        tokens = {r["domain"]: r["tokens"] for r in counted.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
+    every = sum(tokens.values()) / max(1, sum(r["bytes"] for r in sizes)) or 1.0
+    return tuple({r["domain"]: tokens[r["domain"]] / r["bytes"] for r in sizes}.get(d, every) for d in domains)
 
 
 def _numbers(values) -> str:
@@ -152,7 +170,7 @@ def fit(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total:
     domains = tuple(sorted(weights))
     share = [weights[d] / sum(weights.values()) for d in domains]
     labelled = work_table(labelled.where(F.col("domain").isin(*domains)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("domain").alias("domain")))
-    words = sampled_words(docs, labelled)
+    words = word_counts(docs, labelled)
     markers, token_rate = learned_markers(words, domains), token_rates(words, domains, vocabulary)
     members = work_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), size().alias("size"), levels(markers).alias("levels")))
     posterior = classifier(members.join(grown(labelled), "doc_id"), domains, markers)

@@ -9,6 +9,7 @@ import functools
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -199,6 +200,23 @@ def test_mixing_meets_its_targets_in_tokens(spark, vocabulary):
     assert empty.steps == ()
 
 
+def test_mixing_learns_from_every_labelled_document(spark):
+    """Whichever few labelled texts are unlike the others, their words and tokens count."""
+    rows = [(i, f"plain words here item{i}") for i in range(2500)]
+    docs = frame(spark, rows)
+    labelled = docs.select("doc_id", F.lit("a").alias("domain"))
+    words = mixing.word_counts(docs, labelled)
+    counts = {r.word: r.n for r in words.collect()}
+    assert counts["plain"] == 2500 and all(counts[f"item{i}"] == 1 for i in range(2500))
+    sizes = [len(w) + 1 for w in counts for _ in range(counts[w])]
+    assert mixing.token_rates(words, ("a", "b"), None) == (pytest.approx(len(sizes) / sum(sizes)),) * 2
+
+
+def test_longest_pieces():
+    pattern = mixing.longest_piece(["a", "b", "ab", "abcd", "c", "(", "b("])
+    assert re.findall(pattern, "abcabcd(b(zab") == ["ab", "c", "abcd", "(", "b(", "z", "ab"]
+
+
 def test_quality_rules_keep_good_documents(spark):
     assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05 ** 0.01, abs=1e-6)
     good = [(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(600)]
