@@ -149,18 +149,17 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"token": _signed(pairs[:, 0] | BAND), "set_a": _signed(np.ascontiguousarray(pairs[:, 1]))})
 
 
-def _wanted_sets(size: int, bits: np.ndarray):
+def _wanted_sets(size: int, bits: np.ndarray, kind: type):
+    """The sets of the documents in a filter, each shingle as a number of ``kind``: its whole hash, or the first bits of it."""
+    cut = np.uint64(64 - 8 * np.dtype(kind).itemsize)
+
     def run(batches):
         for part in text_slices(batches):
             at = part.column("doc_id").to_numpy() % FILTER_BITS
             part = part.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
             if part.num_rows:
                 sets = shingle_sets(part.column("text"), size)
-                quarter = [s >> np.uint64(62) == 0 for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s[q].tobytes() for s, q in zip(sets, quarter)], pa.binary()), pa.array([s[~q].tobytes() for s, q in zip(sets, quarter)], pa.binary()),
-                ], ["id", "n", "quarter", "rest"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([(s >> cut).astype(kind).tobytes() for s in sets], pa.binary())], ["id", "s"])
 
     return run
 
@@ -187,25 +186,19 @@ def _point_pairs(percent: int):
     return run
 
 
-_COMPARED = "a long, b long, total long, both long"
-
-
-def _may_link(percent: int):
-    """Adds the shingles that ``sa`` and ``sb`` share to ``both``; keeps pairs that link if all of ``unseen`` is shared too."""
+def _similar(percent: int, kind: type):
+    """Keeps pairs whose sets ``sa`` and ``sb`` are similar enough; short numbers that only look equal count as shared."""
 
     def run(batches):
         for batch in batches:
-            both = batch.column("both").to_numpy().copy()
-            for i, (x, y) in enumerate(zip(batch.column("sa"), batch.column("sb"))):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                if len(x) > len(y):
-                    x, y = y, x
-                at = np.searchsorted(y, x)
-                at[at == len(y)] = 0
-                both[i] += (y[at] == x).sum()
-            total, most = batch.column("total").to_numpy(), both + batch.column("unseen").to_numpy()
-            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("total"), pa.array(both)], ["a", "b", "total", "both"])
-            yield out.filter(pa.array(100 * most >= percent * (total - most)))
+            ok = []
+            for x, y in zip(batch.column("sa"), batch.column("sb")):
+                x, y = (np.frombuffer(v.as_buffer(), dtype=kind) for v in (x, y))
+                (u, nu), (v, nv) = (np.unique(z, return_counts=True) for z in (x, y))
+                _, i, j = np.intersect1d(u, v, assume_unique=True, return_indices=True)
+                both = int(np.minimum(nu[i], nv[j]).sum())
+                ok.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     return run
 
@@ -269,23 +262,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     def verified(pairs: DataFrame) -> DataFrame:
         """Of ``pairs(a, b)``, those whose full sets are similar enough; texts of other documents are only scanned.
 
-        A quarter of both sets shows most pairs to be too different; only the others are compared in full.
+        Two bytes of each shingle's hash show nearly all other pairs to be too different, so only links need the full sets.
         """
-        pairs = work_table(pairs)
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = work_table(docs.where("doc_id is not null").mapInArrow(_wanted_sets(size, _id_filter(ids)), "id long, n long, quarter binary, rest binary"))
-
-        def with_sets(pairs: DataFrame, part: str) -> DataFrame:
-            for side in ("a", "b"):
-                pairs = pairs.join(grown(sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col(part).alias(f"s{side}"))), side)
-            return pairs
-
-        unseen = "least(na - octet_length(sa) div 8, nb - octet_length(sb) div 8) as unseen"
-        some = with_sets(pairs, "quarter").selectExpr("a", "b", "na + nb as total", "0L as both", unseen, "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
-        some = work_table(some)
-        sets = sets.join(grown(some.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
-        full = with_sets(some, "rest").selectExpr("a", "b", "total", "both", "0L as unseen", "sa", "sb").mapInArrow(_may_link(percent), _COMPARED)
-        return work_table(full.select("a", "b"))
+        for kind in (np.uint16, np.uint64):
+            pairs = work_table(pairs)
+            bits = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+            sets = grown(docs.where("doc_id is not null").mapInArrow(_wanted_sets(size, bits, kind), "id long, s binary"))
+            compared = pairs.join(sets.selectExpr("id as a", "s as sa"), "a").join(sets.selectExpr("id as b", "s as sb"), "b")
+            pairs = compared.select("a", "b", "sa", "sb").mapInArrow(_similar(percent, kind), "a long, b long")
+        return work_table(pairs.distinct())
 
     # One document of each shared shingle against all others: the one that shares most, as an original does with its copies.
     sizes = shared.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")

@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +174,21 @@ def test_url_rules_and_templates(spark):
     assert found[4][1:] == ("example.org/en/1", "block") and found[6][1:] == (None, "allow") and found[100][1:] == (None, "block")
 
 
+@pytest.mark.parametrize("shared, links", [(460, True), (445, True), (444, False), (375, False)])
+def test_short_hashes_tell_links_from_other_pairs(shared, links):
+    """A quarter of a shingle's hash loses no link, and leaves hardly any other pair whose full sets must be fetched."""
+    rng = np.random.default_rng(4)
+    for kind in (np.uint16, np.uint64):
+        n_kept = 0
+        for _ in range(50):
+            every = rng.integers(0, 1 << 64, 1000, dtype=np.uint64)
+            cut = np.uint64(64 - 8 * np.dtype(kind).itemsize)
+            sides = [(np.sort(x) >> cut).astype(kind).tobytes() for x in (every[:500], every[500 - shared : 1000 - shared])]
+            batch = pa.RecordBatch.from_pydict({"a": [1], "b": [2], "sa": sides[:1], "sb": sides[1:]})
+            n_kept += sum(out.num_rows for out in jaccard_join._similar(80, kind)([batch]))
+        assert n_kept == 50 if links else n_kept <= (10 if kind is np.uint16 else 0)
+
+
 def test_mixing_meets_its_targets(spark):
     english, german = "the thing that they thought of then ", "über schöne Bäche ziehen Schüler täglich "
     rows = [(i, english * 5 if i % 4 else german * 5) for i in range(400)] + [(1000, None), (1001, "")]
