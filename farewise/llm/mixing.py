@@ -15,6 +15,7 @@ import os
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,11 +101,14 @@ def token_rates(words: DataFrame, domains: tuple[str, ...], vocabulary: str | No
     if vocabulary is not None and sizes:
         known = F.from_json(F.get_json_object("value", "$.model.vocab"), "map<string,int>")
         # A vocabulary does not grow with the texts.  Its first merged pieces are the most frequent, so they are tried first.
-        pieces = words.sparkSession.read.text(vocabulary, wholetext=True).select(F.explode(known).alias("piece", "id")).orderBy(F.length("piece") == 1, "id").collect()
+        pieces = words.sparkSession.read.text(vocabulary, wholetext=True).select(F.explode(known).alias("piece", "id")).orderBy(F.length("piece") == 1, "id").select("piece").toArrow()["piece"].to_pylist()
+        # The expression is hundreds of kilobytes long: as a row it stays out of query plans, which Spark copies and prints many times.
+        longest = words.sparkSession.createDataFrame(pa.table({"longest": [longest_piece(pieces)]}))
         symbols = {chr(b): c for c, b in byte_symbols().items() if chr(b) != c}
         as_bytes = F.decode(F.encode(F.concat(F.lit(" "), "word"), "UTF-8"), "ISO-8859-1")
         lines = words.select("domain", F.struct(F.translate(as_bytes, "".join(symbols), "".join(symbols.values())).alias("w"), "n").alias("line"), F.pmod(F.xxhash64("word"), F.lit(sum(r["words"] for r in sizes) // TOGETHER + 1)).alias("part"))
-        cut = lines.groupBy("domain", "part").agg(F.collect_list("line").alias("lines")).withColumn("cut", F.regexp_replace(F.array_join("lines.w", "\n"), F.lit(longest_piece([r["piece"] for r in pieces])), F.lit("-")))
+        together = lines.groupBy("domain", "part").agg(F.collect_list("line").alias("lines")).crossJoin(F.broadcast(longest))
+        cut = together.withColumn("cut", F.regexp_replace(F.array_join("lines.w", "\n"), F.col("longest"), F.lit("-")))
         counted = cut.select("domain", F.expr(r"aggregate(zip_with(split(cut, '\n'), lines, (c, l) -> length(c) * l.n), 0L, (s, x) -> s + x)").alias("tokens"))
         tokens = {r["domain"]: r["tokens"] for r in counted.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
     every = sum(tokens.values()) / max(1, sum(r["bytes"] for r in sizes)) or 1.0
